@@ -1,0 +1,20 @@
+"""Size-checked broadcast joins.
+
+A side is broadcast only after its row count is measured to be under a limit; otherwise the join
+is left to Spark's planner (sort-merge or shuffle-hash, re-planned at runtime by adaptive
+execution). Counting a dimension table is one cheap job and proves the bound at the time of use.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a dimension is broadcast to every executor.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``limit`` rows, else return it unchanged."""
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
