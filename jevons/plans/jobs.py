@@ -8,8 +8,13 @@ only read the tables they need and hand them to the DataFrame-level plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jevons import DEFAULT_END, DEFAULT_START
+from jevons.operators import archive, cleaning, quality, taxonomy
+from jevons.operators import basket as basket_ops
+from jevons.operators import prices as prices_ops
+from jevons.operators import tree as tree_ops
 from jevons.plans import indexes
 from jevons.sources import tables as t
 
@@ -112,3 +117,217 @@ def basket_coverage_by_leaf(spark: SparkSession, root: str, start=DEFAULT_START)
 def approx_leaf_median_price(spark: SparkSession, root: str) -> DataFrame:
     """Per leaf and month, an approximate median of basket daily prices."""
     return indexes.approx_leaf_median_price(*_inputs(spark, root))
+
+
+# --- Prices and basket -------------------------------------------------------------------------
+
+
+def first_daily_price(spark: SparkSession, root: str) -> DataFrame:
+    """One price per product and day: the first-loaded non-missing price."""
+    return prices_ops.first_daily_price(t.price_records(spark, root).select("seq", "date", "product_id", "price"))
+
+
+def forward_fill_prices(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Daily panel of carried prices per product."""
+    return prices_ops.forward_fill_prices(t.price_records(spark, root), start, end)
+
+
+def product_daily_relatives(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Consecutive-day price relatives of the filled panel."""
+    return prices_ops.product_daily_relatives(t.price_records(spark, root), start, end)
+
+
+def two_date_prices(spark: SparkSession, root: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
+    """Highest price per product on each of two dates."""
+    return prices_ops.two_date_prices(t.price_records(spark, root), start_date, end_date)
+
+
+def price_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Product x date grid for the first three days of the calendar, without filling."""
+    return prices_ops.price_matrix(t.price_records(spark, root))
+
+
+def product_lifespans(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: first and last priced day, frequency and last price."""
+    return prices_ops.product_lifespans(t.price_records(spark, root))
+
+
+def daily_entrants_exits(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per day: first-time, last-time and all priced products."""
+    return prices_ops.daily_entrants_exits(t.price_records(spark, root), start, end)
+
+
+def leaf_by_level(spark: SparkSession, root: str, leaf_level: int = 3) -> DataFrame:
+    """Leaves of the daily indexes: categories at ``leaf_level``."""
+    return basket_ops.leaves_by_level(t.categories(spark, root), leaf_level)
+
+
+def leaf_by_structure(spark: SparkSession, root: str) -> DataFrame:
+    """Leaves of the two-date index: childless categories."""
+    return basket_ops.leaves_by_structure(t.categories(spark, root))
+
+
+def leaf_rule_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Categories on which the two leaf rules disagree."""
+    return basket_ops.leaf_rule_diff(t.categories(spark, root))
+
+
+def product_basket(spark: SparkSession, root: str) -> DataFrame:
+    """Goods rows in level-3 leaves with the leaf weight."""
+    return basket_ops.product_basket(t.goods(spark, root), basket_ops.leaves_by_level(t.categories(spark, root)))
+
+
+def category_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Ancestry, depth and level check of every category."""
+    return tree_ops.category_paths(t.categories(spark, root))
+
+
+# --- Checks and monitoring ---------------------------------------------------------------------
+
+
+def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Violation count per declared constraint of the input tables."""
+    return quality.validate_inputs(t.categories(spark, root), t.goods(spark, root), t.price_records(spark, root))
+
+
+def level_weight_check(spark: SparkSession, root: str) -> DataFrame:
+    """Weight total per level of the tree."""
+    return quality.level_weight_check(t.categories(spark, root))
+
+
+def leaf_weight_check(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf weight total; logs a warning when it is not close to 1 and returns the check row."""
+    check = quality.leaf_weight_check(t.categories(spark, root))
+    quality.warn_if_unbalanced(check)
+    return check
+
+
+def duplicate_price_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Product-days carrying more than one price row."""
+    return quality.duplicate_price_keys(t.price_records(spark, root))
+
+
+def category_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Price rows whose recorded category disagrees with goods."""
+    return quality.category_mismatch(t.price_records(spark, root), t.goods(spark, root))
+
+
+def orphan_price_products(spark: SparkSession, root: str) -> DataFrame:
+    """Priced products missing from goods."""
+    return quality.orphan_price_products(t.price_records(spark, root), t.goods(spark, root))
+
+
+def gap_days(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Calendar days without any price observation."""
+    return quality.gap_days(t.price_records(spark, root), start, end)
+
+
+def observed_day_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct products per observation day."""
+    return quality.observed_day_counts(t.price_records(spark, root))
+
+
+def approx_daily_products(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct priced products per day."""
+    return quality.approx_daily_products(t.price_records(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Late-loaded rows per observation day."""
+    return quality.late_arrivals(t.price_records(spark, root))
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf and category counts with cleaned, rejected and ignored line counts."""
+    categories = t.categories(spark, root)
+    cats = categories.agg(
+        F.count_if(F.col("hierarchy") == 3).cast("bigint").alias("leaf_categories"),
+        F.count(F.lit(1)).cast("bigint").alias("all_categories"),
+    ).withColumn("_one", F.lit(1))
+    lines = cleaning.line_counts(t.raw_price_lines(spark, root)).withColumn("_one", F.lit(1))
+    return cats.join(lines, "_one").select(
+        "leaf_categories",
+        "all_categories",
+        *[F.col(c).cast("bigint").alias(c) for c in ("clean_lines", "rejected_lines", "ignored_lines")],
+    )
+
+
+# --- Cleaning ----------------------------------------------------------------------------------
+
+
+def clean_price_files(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, filtered price table from the landed price lines (repeats kept)."""
+    return cleaning.clean_price_lines(t.raw_price_lines(spark, root))
+
+
+def reject_price_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every dropped .csv line with its first failing check."""
+    return cleaning.reject_price_lines(t.raw_price_lines(spark, root))
+
+
+def clean_category_file(spark: SparkSession, root: str) -> DataFrame:
+    """Category table with every NULL replaced by -1."""
+    return cleaning.fill_category_nulls(t.categories(spark, root))
+
+
+def transcode_goods_file(spark: SparkSession, root: str) -> DataFrame:
+    """Product table with every column as text, values unchanged."""
+    return cleaning.as_text(t.goods(spark, root))
+
+
+def merge_price_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert of cleaned file lines into the price table on (date, product_id)."""
+    cleaned = cleaning.clean_price_lines(t.raw_price_lines(spark, root))
+    return cleaning.merge_price_batches(t.price_records(spark, root), cleaned)
+
+
+# --- Saved series ------------------------------------------------------------------------------
+
+
+def read_index_series(spark: SparkSession, root: str) -> DataFrame:
+    """Saved rows with a defined value."""
+    return archive.defined_rows(t.index_archive(spark, root))
+
+
+def chain_saved_links(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative indexes chained from saved day-over-day runs."""
+    return archive.chain_saved_links(t.index_archive(spark, root))
+
+
+def rebase_saved_series(spark: SparkSession, root: str, base_day="2026-01-01") -> DataFrame:
+    """Saved fixed-base runs re-expressed against ``base_day``."""
+    return archive.rebase_saved_series(t.index_archive(spark, root), base_day)
+
+
+def index_series_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Span, undefined days, first/last values and extremes of each saved run."""
+    return archive.index_series_summary(t.index_archive(spark, root))
+
+
+# --- Catalogue ---------------------------------------------------------------------------------
+
+
+def parse_taxonomy(spark: SparkSession, root: str) -> DataFrame:
+    """Category rows extracted from the catalogue documents."""
+    return taxonomy.parse_taxonomy(t.taxonomy_docs(spark, root))
+
+
+def taxonomy_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue rows below the top level without a parent."""
+    return taxonomy.taxonomy_orphans(taxonomy.parse_taxonomy(t.taxonomy_docs(spark, root)))
+
+
+def taxonomy_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Codes named differently across catalogue rows."""
+    return taxonomy.taxonomy_code_conflicts(taxonomy.parse_taxonomy(t.taxonomy_docs(spark, root)))
+
+
+def taxonomy_level_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed rows and orphans per document and level."""
+    return taxonomy.taxonomy_level_counts(taxonomy.parse_taxonomy(t.taxonomy_docs(spark, root)))
+
+
+def taxonomy_vs_category_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue codes against the weighted category table."""
+    parsed = taxonomy.parse_taxonomy(t.taxonomy_docs(spark, root))
+    return taxonomy.taxonomy_vs_category_tree(parsed, t.categories(spark, root))
