@@ -22,12 +22,16 @@ def first_daily_price(prices: DataFrame) -> DataFrame:
     """One row per product and day: the price of the lowest (seq, price) row, ignoring NULL prices.
 
     ``n_prices`` counts that product-day's rows with a price, repeated loads included.
+
+    Rows sharing a ``seq`` are copies of one load, so the lowest ``seq`` alone fixes the price;
+    ``min_by`` keeps only fixed-width buffers and therefore runs as a hash aggregation with a
+    map-side partial step, where a minimum over a struct would need a sort of every input row.
     """
     return (
         prices.where(F.col("price").isNotNull())
         .groupBy("product_id", "date")
-        .agg(F.min(F.struct("seq", "price")).alias("_first"), F.count(F.lit(1)).alias("n_prices"))
-        .select("product_id", "date", F.col("_first.price").alias("price"), "n_prices")
+        .agg(F.min_by("price", "seq").alias("price"), F.count(F.lit(1)).alias("n_prices"))
+        .select("product_id", "date", "price", "n_prices")
     )
 
 

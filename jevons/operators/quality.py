@@ -137,7 +137,7 @@ def duplicate_price_keys(prices: DataFrame) -> DataFrame:
         F.count_distinct("price").alias("n_prices"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.min(F.when(F.col("price").isNotNull(), F.struct("seq", "price"))).alias("_first"),
+        F.min_by("price", F.when(F.col("price").isNotNull(), F.col("seq"))).alias("chosen_price"),
     )
     return per.where(F.col("n_rows") >= 2).select(
         "product_id",
@@ -146,7 +146,7 @@ def duplicate_price_keys(prices: DataFrame) -> DataFrame:
         F.col("n_prices").cast("bigint").alias("n_prices"),
         "min_price",
         "max_price",
-        F.col("_first.price").alias("chosen_price"),
+        "chosen_price",
     )
 
 
@@ -199,11 +199,15 @@ def observed_day_counts(prices: DataFrame) -> DataFrame:
 
 
 def approx_daily_products(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per date with a priced row: approximate distinct priced products (HyperLogLog++)."""
+    """Per date with a priced row: approximate distinct priced products (HyperLogLog++).
+
+    Ids are hashed with xxhash64 before they reach the sketch: dense runs of numeric ids otherwise
+    collide in its registers noticeably more often than the nominal error suggests.
+    """
     return (
         prices.where(F.col("price").isNotNull())
         .groupBy("date")
-        .agg(F.approx_count_distinct("product_id", rsd).cast("bigint").alias("products"))
+        .agg(F.approx_count_distinct(F.xxhash64("product_id"), rsd).cast("bigint").alias("products"))
     )
 
 

@@ -2,7 +2,9 @@
 
 A side is broadcast only after its row count is measured to be under a limit; otherwise the join
 is left to Spark's planner (sort-merge or shuffle-hash, re-planned at runtime by adaptive
-execution). Counting a dimension table is one cheap job and proves the bound at the time of use.
+execution). Counting a dimension table is one cheap job and proves the bound at the time of use;
+the answer is remembered per logical plan, so a job that joins the same dimension several times
+counts it once.
 """
 
 from __future__ import annotations
@@ -13,8 +15,14 @@ from pyspark.sql import functions as F
 # Rows up to which a dimension is broadcast to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 
+_checked: dict[tuple[int, int, str], bool] = {}
+
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``limit`` rows, else return it unchanged."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    key = (df.semanticHash(), limit, df.sparkSession.sparkContext.applicationId)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(limit + 1).count() <= limit
+        _checked[key] = small
+    return F.broadcast(df) if small else df

@@ -282,3 +282,18 @@ def approx_leaf_median_price(prices, goods, categories, accuracy: int = 10000) -
         F.count(F.lit(1)).alias("n_prices"),
         F.percentile_approx("price", 0.5, accuracy).cast("decimal(12,2)").alias("median_price"),
     )
+
+
+def timely_rows(prices: DataFrame) -> DataFrame:
+    """Rows loaded before midnight UTC two days after their date (no later than the next day)."""
+    return prices.where(F.unix_seconds("loaded_at") < (F.unix_date("date") + 2).cast("bigint") * 86400)
+
+
+def late_row_restatement(prices, goods, categories, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Days whose day-over-day value changes once late-loaded rows are included (NULL is a value)."""
+    timely = daily_link_index(timely_rows(prices), goods, categories, start, end).withColumnRenamed("cpi", "cpi_timely")
+    final = daily_link_index(prices, goods, categories, start, end).withColumnRenamed("cpi", "cpi_final")
+    both = timely.join(final, "date")
+    return both.where(~F.col("cpi_timely").eqNullSafe(F.col("cpi_final"))).select(
+        "date", "cpi_timely", "cpi_final", (F.col("cpi_final") - F.col("cpi_timely")).alias("changed_by")
+    )

@@ -331,3 +331,8 @@ def taxonomy_vs_category_tree(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue codes against the weighted category table."""
     parsed = taxonomy.parse_taxonomy(t.taxonomy_docs(spark, root))
     return taxonomy.taxonomy_vs_category_tree(parsed, t.categories(spark, root))
+
+
+def late_row_restatement(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Days on which late-loaded rows change the published day-over-day index."""
+    return indexes.late_row_restatement(*_inputs(spark, root), start, end)
