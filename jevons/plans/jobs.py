@@ -7,6 +7,8 @@ only read the tables they need and hand them to the DataFrame-level plans.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from jevons.operators import archive, cleaning, quality, taxonomy
 from jevons.operators import basket as basket_ops
 from jevons.operators import prices as prices_ops
 from jevons.operators import tree as tree_ops
-from jevons.plans import indexes
+from jevons.plans import flows, indexes
+from jevons.session import work_path
+from jevons.sources import files
 from jevons.sources import tables as t
 
 
@@ -260,21 +264,6 @@ def clean_price_files(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_price_lines(t.raw_price_lines(spark, root))
 
 
-def reject_price_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every dropped .csv line with its first failing check."""
-    return cleaning.reject_price_lines(t.raw_price_lines(spark, root))
-
-
-def clean_category_file(spark: SparkSession, root: str) -> DataFrame:
-    """Category table with every NULL replaced by -1."""
-    return cleaning.fill_category_nulls(t.categories(spark, root))
-
-
-def transcode_goods_file(spark: SparkSession, root: str) -> DataFrame:
-    """Product table with every column as text, values unchanged."""
-    return cleaning.as_text(t.goods(spark, root))
-
-
 def merge_price_batches(spark: SparkSession, root: str) -> DataFrame:
     """Upsert of cleaned file lines into the price table on (date, product_id)."""
     cleaned = cleaning.clean_price_lines(t.raw_price_lines(spark, root))
@@ -336,3 +325,53 @@ def taxonomy_vs_category_tree(spark: SparkSession, root: str) -> DataFrame:
 def late_row_restatement(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Days on which late-loaded rows change the published day-over-day index."""
     return indexes.late_row_restatement(*_inputs(spark, root), start, end)
+
+
+# --- Jobs that write files ---------------------------------------------------------------------
+# Their outputs go to a fresh folder under the shared checkpoint folder unless ``out`` is given.
+
+
+def _out(spark: SparkSession, name: str, out):
+    return out if out is not None else work_path(spark, name)
+
+
+def daily_cpi_run(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, out=None) -> DataFrame:
+    """Fixed-base, day-over-day and chained series for the range, each saved as a CSV series."""
+    return flows.daily_cpi_run(*_inputs(spark, root), _out(spark, "daily_cpi_run", out), start, end)
+
+
+def export_index_series(spark: SparkSession, root: str, out=None) -> DataFrame:
+    """Every saved run written as its own CSV series and read back."""
+    return flows.export_index_series(t.index_archive(spark, root), _out(spark, "export_index_series", out))
+
+
+def export_taxonomy_csv(spark: SparkSession, root: str, out=None) -> DataFrame:
+    """The parsed catalogue written as GBK CSV with the catalogue headers."""
+    return flows.export_taxonomy_csv(t.taxonomy_docs(spark, root), _out(spark, "export_taxonomy_csv", out))
+
+
+def publish_tables(spark: SparkSession, root: str, out=None) -> DataFrame:
+    """Products, categories and prices published as Parquet tables (prices by date) and registered."""
+    tables = {"products": t.goods(spark, root), "categories": t.categories(spark, root),
+              "prices": t.price_records(spark, root)}
+    return flows.publish_tables(tables, _out(spark, "publish_tables", out), partition_by={"prices": "date"})
+
+
+def clean_category_file(spark: SparkSession, root: str, out=None) -> DataFrame:
+    """Category table with every NULL replaced by -1, also written as UTF-8 CSV with a byte-order mark."""
+    path = os.path.join(_out(spark, "clean_category_file", out), "categories.csv")
+    return flows.write_clean_categories(t.categories(spark, root), path, source_path=os.path.join(root, "category_tree.parquet"))
+
+
+def transcode_goods_file(spark: SparkSession, root: str, out=None) -> DataFrame:
+    """Product table as text, also written as UTF-8 CSV with a byte-order mark named utf8_goods.csv."""
+    text = cleaning.as_text(t.goods(spark, root))
+    files.write_csv(text, os.path.join(_out(spark, "transcode_goods_file", out), "utf8_goods.csv"), bom=True)
+    return text
+
+
+def reject_price_lines(spark: SparkSession, root: str, out=None) -> DataFrame:
+    """Every dropped .csv line with its first failing check, also written to a quarantine table."""
+    lines = t.raw_price_lines(spark, root)
+    flows.write_quarantine(lines, os.path.join(_out(spark, "reject_price_lines", out), "quarantine"))
+    return cleaning.reject_price_lines(lines)

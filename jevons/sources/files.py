@@ -63,28 +63,43 @@ def read_csv(spark: SparkSession, path: str, schema, *, encoding: str = "UTF-8",
     )
 
 
+CSV_TEXT_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_FILE_COLUMNS)])
+
+
+def csv_fields(rows: DataFrame) -> DataFrame:
+    """A CSV scan read with ``CSV_TEXT_SCHEMA`` as (file_name, block, fields array)."""
+    return rows.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.array(*[F.col(f"_c{i}") for i in range(MAX_FILE_COLUMNS)]).alias("fields"),
+    )
+
+
 def read_price_folder(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """Lines of every ``*.csv`` file directly in ``folder`` (not its subfolders), all as text.
 
     Columns are matched by header name per file, so files with reordered columns read correctly.
-    ``line_no`` numbers the file's lines from the header (line 1); it is derived from each split's
-    start offset and the row order within the split, so large files are still read in parallel.
     Output: file_name, line_no and the price-file columns (NULL when a file lacks one).
     """
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_FILE_COLUMNS)])
     raw = (
-        spark.read.schema(schema)
+        spark.read.schema(CSV_TEXT_SCHEMA)
         .option("header", False)
         .option("encoding", _charset(spark, encoding))
         .option("mode", "PERMISSIVE")
         .csv(os.path.join(folder, "*.csv"))
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("_id"),
-            F.array(*[F.col(f"_c{i}") for i in range(MAX_FILE_COLUMNS)]).alias("fields"),
-        )
     )
+    return number_lines(csv_fields(raw))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number the rows of each file and map fields to columns by the file's header line.
+
+    ``line_no`` counts the file's lines from the header (line 1). It is derived from each split's
+    start offset and the row order within the split (``monotonically_increasing_id`` is
+    increasing within a task), so large files are still read in parallel. ``raw`` must come
+    straight from a file scan, as ``csv_fields`` gives it.
+    """
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     # Position of each row inside its split, then the number of rows of earlier splits of the file.
     in_block = Window.partitionBy("file_name", "block").orderBy("_id")
     rows = raw.withColumn("pos", F.row_number().over(in_block))
