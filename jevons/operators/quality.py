@@ -53,38 +53,38 @@ def validate_inputs(categories: DataFrame, goods: DataFrame, prices: DataFrame)
         _rule(
             "goods_key_repeated",
             goods.groupBy("product_id").count().where(F.col("count") > 1).agg(F.sum("count").alias("n")),
-        ),
-        _rule(
-            "price_key_repeated",
-            prices.groupBy("date", "product_id").count().where(F.col("count") > 1).agg(F.sum("count").alias("n")),
-        ),
+        )
     ]
-    simple = prices.agg(
+    # Two passes over the price table: per product-day (keys and products) and per category
+    # (categories and the row-level rules), each pre-aggregated before any join.
+    per_key = prices.groupBy("date", "product_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_product = per_key.groupBy("product_id").agg(F.sum("rows").alias("rows"))
+    per_category = prices.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("date").isNull() | F.col("product_id").isNull() | F.col("category_id").isNull()).alias("f"),
         F.count_if(F.col("price") < 0).alias("neg"),
         F.count_if(F.length("name") > NAME_MAX_CHARS).alias("long"),
     )
-    rules += [_rule("price_field_null", simple, "f")]
-    per_product = prices.groupBy("product_id").agg(F.count(F.lit(1)).alias("rows"))
-    rules.append(
+    simple = per_category.agg(F.sum("f").alias("f"), F.sum("neg").alias("neg"), F.sum("long").alias("long"))
+    leaves = broadcast_if_small(leaves_by_structure(categories).select("category_id"))
+    rules += [
+        _rule("price_key_repeated", per_key.where(F.col("rows") > 1).agg(F.sum("rows").alias("n"))),
+        _rule("price_field_null", simple, "f"),
         _rule(
             "price_product_missing",
             per_product.join(goods.select("product_id").distinct(), "product_id", "left_anti").agg(
                 F.sum("rows").alias("n")
             ),
-        )
-    )
-    per_category = prices.where(F.col("category_id").isNotNull()).groupBy("category_id").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    leaves = broadcast_if_small(leaves_by_structure(categories).select("category_id"))
-    rules.append(
+        ),
         _rule(
             "price_category_not_leaf",
-            per_category.join(leaves, "category_id", "left_anti").agg(F.sum("rows").alias("n")),
-        )
-    )
-    rules += [_rule("price_negative", simple, "neg"), _rule("name_too_long", simple, "long")]
+            per_category.where(F.col("category_id").isNotNull())
+            .join(leaves, "category_id", "left_anti")
+            .agg(F.sum("rows").alias("n")),
+        ),
+        _rule("price_negative", simple, "neg"),
+        _rule("name_too_long", simple, "long"),
+    ]
     out = rules[0]
     for r in rules[1:]:
         out = out.unionByName(r)

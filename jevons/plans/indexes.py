@@ -25,7 +25,7 @@ from jevons.operators.index import (
     running_product,
     weighted_total,
 )
-from jevons.operators.prices import daily_prices, date_spine, observations, observed_dates, two_date_prices
+from jevons.operators.prices import daily_prices, date_spine, observations, two_date_prices
 from jevons.operators.sizing import broadcast_if_small
 from jevons.sources.tables import as_date
 
@@ -68,11 +68,14 @@ def daily_link_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT
         raise ValueError(f"gaps must be 'skip' or 'carry', not {gaps!r}")
     spark = prices.sparkSession
     leaves, basket = _basket(goods, categories)
-    leaf_days = link_leaf_days(daily_prices(prices, start, end), basket, start, end)
+    daily = daily_prices(prices, start, end)
+    leaf_days = link_leaf_days(daily, basket, start, end)
     index = rounded_index(weighted_total(leaf_days, leaves, spark, start, end))
     if gaps == "carry":
         return index
-    return mask_empty_days(index, observed_dates(prices, start, end), spark, start, end)
+    # Observed days come from the product-day table the index already shuffles (its exchange is
+    # reused), not from a second scan of the facts.
+    return mask_empty_days(index, daily.select("date").distinct(), spark, start, end)
 
 
 def chained_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT_END, gaps: str = "skip") -> DataFrame:
