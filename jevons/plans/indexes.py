@@ -300,3 +300,46 @@ def late_row_restatement(prices, goods, categories, start=DEFAULT_START, end=DEF
     return both.where(~F.col("cpi_timely").eqNullSafe(F.col("cpi_final"))).select(
         "date", "cpi_timely", "cpi_final", (F.col("cpi_final") - F.col("cpi_timely")).alias("changed_by")
     )
+
+
+def sub_index_by_level(prices, goods, categories, level: int = 2, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Fixed-base sub-index for every category at ``level``, from the leaves below it.
+
+    A leaf belongs to its nearest ancestor (itself included) stored at ``level``, found on its
+    parent path. Per category and day: ``sum(weight x GM over its leaves with a valid pair) /
+    sum(non-NULL weights of all its leaves)``; NULL when no leaf has a valid pair or the weights
+    sum to 0. This is the branch-normalised view of the total index.
+    """
+    from jevons.operators.tree import category_paths
+
+    leaves, basket = _basket(goods, categories)
+    levels = broadcast_if_small(categories.select(F.col("category_id").alias("node"), F.col("hierarchy").alias("node_level")))
+    paths = category_paths(categories).where(~F.col("broken")).select(
+        "category_id", F.posexplode("path").alias("pos", "node")
+    )
+    nearest = Window.partitionBy("category_id").orderBy(F.col("pos").desc())
+    owner = (
+        paths.join(levels, "node")
+        .where(F.col("node_level") == level)
+        .withColumn("_rank", F.row_number().over(nearest))
+        .where(F.col("_rank") == 1)
+        .select("category_id", F.col("node").alias("owner_id"))
+    )
+    leaf_owner = broadcast_if_small(
+        leaves.join(owner, "category_id").select("category_id", "owner_id", F.col("weight").cast("double").alias("w"))
+    )
+    den = leaf_owner.groupBy("owner_id").agg(F.sum("w").alias("den"))
+    leaf_days = fixed_base_leaf_days(daily_prices(prices, start, end), basket, start, end)
+    num = leaf_days.join(leaf_owner, "category_id").groupBy("owner_id", "date").agg(
+        F.sum(F.col("price_index") * F.col("w")).alias("num"), F.count(F.lit(1)).alias("n")
+    )
+    owners = categories.where(F.col("hierarchy") == level).select(F.col("category_id").alias("owner_id"))
+    grid = owners.select("owner_id", F.explode(F.sequence(as_date(start), as_date(end))).alias("date"))
+    out = grid.join(den, "owner_id", "left").join(num, ["owner_id", "date"], "left")
+    return out.select(
+        F.col("owner_id").alias("category_id"),
+        "date",
+        F.when((F.col("n") > 0) & (F.col("den") != 0), F.coalesce("num", F.lit(0.0)) / F.col("den")).alias(
+            "price_index"
+        ),
+    )

@@ -375,3 +375,9 @@ def reject_price_lines(spark: SparkSession, root: str, out=None) -> DataFrame:
     lines = t.raw_price_lines(spark, root)
     flows.write_quarantine(lines, os.path.join(_out(spark, "reject_price_lines", out), "quarantine"))
     return cleaning.reject_price_lines(lines)
+
+
+def sub_index_by_level(spark: SparkSession, root: str, level: int = 2, start=DEFAULT_START,
+                       end=DEFAULT_END) -> DataFrame:
+    """Fixed-base sub-index per category of ``level`` (default 2), normalised within its branch."""
+    return indexes.sub_index_by_level(*_inputs(spark, root), level, start, end)
