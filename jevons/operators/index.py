@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jevons.functions.columns import round4
-from jevons.operators.basket import product_basket
 from jevons.operators.prices import _run_end, date_spine, observations
 from jevons.operators.sizing import broadcast_if_small
 from jevons.sources.tables import as_date
@@ -144,20 +143,34 @@ def link_leaf_days(daily: DataFrame, basket: DataFrame, start, end) -> DataFrame
     return out.where((F.col("n_pairs") > 0) & (F.col("date") > as_date(start)))
 
 
-def weighted_total(leaf_days: DataFrame, leaves: DataFrame, spark, start, end) -> DataFrame:
+def weighted_total(leaf_days: DataFrame, leaves: DataFrame, spark, start, end, observed: DataFrame | None = None
+                   ) -> DataFrame:
     """Per calendar day: the sum of weight x leaf index over leaves with a valid pair.
 
     Not divided by the weights present, so a leaf without valid pairs lowers the total. NULL
     weights add nothing. ``n_leaves`` counts leaves with a valid pair (0 on days without any).
+    With ``observed`` (distinct observed days), ``seen`` tells whether the day had any price.
+
+    The calendar and the observed days are unioned into the same per-day aggregation instead of
+    being joined, so the whole daily total is one shuffle of at most leaves x days rows.
     """
     w = broadcast_if_small(leaves.select("category_id", F.col("weight").cast("double").alias("w")))
-    per_day = leaf_days.join(w, "category_id").groupBy("date").agg(
-        F.sum(F.col("price_index") * F.col("w")).alias("total"),
-        F.count(F.lit(1)).alias("n_leaves"),
+    parts = leaf_days.join(w, "category_id").select(
+        "date", (F.col("price_index") * F.col("w")).alias("v"), F.lit(1).alias("k"), F.lit(0).alias("seen")
+    )
+    parts = parts.unionByName(
+        date_spine(spark, start, end).select(
+            "date", F.lit(None).cast("double").alias("v"), F.lit(0).alias("k"), F.lit(0).alias("seen")
+        )
     )
-    return date_spine(spark, start, end).join(per_day, "date", "left").select(
-        "date", F.coalesce("total", F.lit(0.0)).alias("total"), F.coalesce("n_leaves", F.lit(0)).alias("n_leaves")
+    if observed is not None:
+        parts = parts.unionByName(
+            observed.select("date", F.lit(None).cast("double").alias("v"), F.lit(0).alias("k"), F.lit(1).alias("seen"))
+        )
+    per_day = parts.groupBy("date").agg(
+        F.coalesce(F.sum("v"), F.lit(0.0)).alias("total"), F.sum("k").alias("n_leaves"), F.max("seen").alias("seen")
     )
+    return per_day.where(F.col("date").between(as_date(start), as_date(end)))
 
 
 def rounded_index(totals: DataFrame) -> DataFrame:
@@ -165,21 +178,19 @@ def rounded_index(totals: DataFrame) -> DataFrame:
     return totals.select("date", F.when(F.col("n_leaves") > 0, round4("total")).alias("cpi"))
 
 
-def mask_empty_days(index: DataFrame, observed: DataFrame, spark, start, end) -> DataFrame:
-    """Set cpi to NULL on ``start``, on days without any observation and on the day after one."""
-    flags = date_spine(spark, start, end).join(observed.withColumn("seen", F.lit(True)), "date", "left")
+def mask_empty_days(totals: DataFrame, start) -> DataFrame:
+    """(date, cpi) with cpi NULL on ``start``, on days without any observation and the day after one.
+
+    ``totals`` comes from ``weighted_total`` with ``observed``; the window runs over one row per day.
+    """
     w = Window.orderBy("date")
-    flags = flags.select(
-        "date",
-        F.col("seen").isNull().alias("empty"),
-        F.coalesce(F.lag(F.col("seen").isNull()).over(w), F.lit(False)).alias("after_empty"),
+    empty = F.col("seen") == 0
+    flagged = totals.select(
+        "date", "total", "n_leaves", empty.alias("empty"), F.coalesce(F.lag(empty).over(w), F.lit(False)).alias("after")
     )
-    return index.join(flags, "date").select(
-        "date",
-        F.when(F.col("empty") | F.col("after_empty") | (F.col("date") == as_date(start)), F.lit(None))
-        .otherwise(F.col("cpi"))
-        .cast("double")
-        .alias("cpi"),
+    masked = F.col("empty") | F.col("after") | (F.col("date") == as_date(start))
+    return flagged.select(
+        "date", F.when(~masked & (F.col("n_leaves") > 0), round4("total")).cast("double").alias("cpi")
     )
 
 
@@ -193,7 +204,3 @@ def running_product(series: DataFrame, value: str = "cpi", order: str = "date",
     cols = ([partition] if partition else []) + [order]
     return series.where(F.col(value).isNotNull()).select(*cols, F.product(value).over(w).alias(value))
 
-
-def basket_for(goods: DataFrame, leaves: DataFrame) -> DataFrame:
-    """The basket of ``goods`` rows in ``leaves``."""
-    return product_basket(goods, leaves)

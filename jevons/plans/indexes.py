@@ -70,12 +70,12 @@ def daily_link_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT
     leaves, basket = _basket(goods, categories)
     daily = daily_prices(prices, start, end)
     leaf_days = link_leaf_days(daily, basket, start, end)
-    index = rounded_index(weighted_total(leaf_days, leaves, spark, start, end))
     if gaps == "carry":
-        return index
+        return rounded_index(weighted_total(leaf_days, leaves, spark, start, end))
     # Observed days come from the product-day table the index already shuffles (its exchange is
     # reused), not from a second scan of the facts.
-    return mask_empty_days(index, daily.select("date").distinct(), spark, start, end)
+    totals = weighted_total(leaf_days, leaves, spark, start, end, observed=daily.select("date").distinct())
+    return mask_empty_days(totals, start)
 
 
 def chained_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT_END, gaps: str = "skip") -> DataFrame:
