@@ -119,11 +119,14 @@ def write_quarantine(lines: DataFrame, path: str) -> DataFrame:
 
 
 def publish_tables(tables: dict[str, DataFrame], root: str, partition_by: dict[str, str] | None = None,
-                   register: bool = True) -> DataFrame:
+                   register: bool = True, persistent: bool = False) -> DataFrame:
     """Write each table as Parquet under ``root/<name>``, replacing earlier copies, and register it.
 
-    ``partition_by`` maps a table name to its partition column (prices by date). Returns one row
-    per table with the number of rows written, counted while writing.
+    ``partition_by`` maps a table name to its partition column (prices by date). Each stored copy
+    is registered under its name as a view of the session, or with ``persistent=True`` as an
+    external catalog table; an existing catalog table of that name is only replaced when it
+    already points at the same location. Returns one row per table with the number of rows
+    written, counted while writing.
     """
     partition_by = partition_by or {}
     spark = next(iter(tables.values())).sparkSession
@@ -133,21 +136,36 @@ def publish_tables(tables: dict[str, DataFrame], root: str, partition_by: dict[s
         observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
         if name in partition_by:
             # Contiguous ranges of the partition column per task: each folder gets few, large files.
-            observed = observed.repartitionByRange(partition_by[name])
+            # The explicit count keeps the write spread over the configured shuffle partitions.
+            parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            observed = observed.repartitionByRange(parts, partition_by[name])
         writer = observed.write.mode("overwrite")
         if name in partition_by:
             writer = writer.partitionBy(partition_by[name])
         path = os.path.join(root, name)
         writer.parquet(path)
         counts.append((name, int(seen.get["rows"])))
-        if register:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            spark.catalog.createTable(name, path=path, source="parquet")
-            if name in partition_by:
-                spark.catalog.recoverPartitions(name)
+        if register and not persistent:
+            spark.read.parquet(path).createOrReplaceTempView(name)
+        elif register:
+            _register_table(spark, name, path, partitioned=name in partition_by)
     return spark.createDataFrame(counts, "table STRING, rows BIGINT")
 
 
+def _register_table(spark: SparkSession, name: str, path: str, partitioned: bool) -> None:
+    """Create (or refresh) an external Parquet table ``name`` over ``path``."""
+    if spark.catalog.tableExists(name):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
+        location = rows[0]["data_type"] if rows else ""
+        if not _same_path(location, path):
+            raise ValueError(f"table {name} already exists at {location}; not replacing it")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
+    if partitioned:
+        spark.catalog.recoverPartitions(name)
+
+
 def merge_into_price_table(table_root: str, source: DataFrame) -> DataFrame:
     """Upsert cleaned file lines into the versioned price table at ``table_root``.
 
