@@ -343,3 +343,53 @@ def sub_index_by_level(prices, goods, categories, level: int = 2, start=DEFAULT_
             "price_index"
         ),
     )
+
+
+# --- Dense forms, computed from the filled panel --------------------------------------------------
+# They state the definitions literally (panel, base or previous-day price, valid pairs, geometric
+# mean per leaf) and serve as a cross-check of the sparse plans above. Their cost grows with
+# products x days.
+
+
+def _panel(prices, start, end) -> DataFrame:
+    from jevons.operators.prices import forward_fill_prices
+
+    return forward_fill_prices(prices, start, end).select("product_id", "date", F.col("price").cast("double").alias("p"))
+
+
+def _leaf_means(pairs: DataFrame) -> DataFrame:
+    ratio = F.col("p") / F.col("base")
+    return pairs.groupBy("category_id", "date").agg(
+        F.when(F.max((F.col("p") == 0).cast("int")) == 1, F.lit(0.0))
+        .otherwise(F.exp(F.avg(F.when(F.col("p") > 0, F.ln(ratio)))))
+        .alias("price_index"),
+        F.count(F.lit(1)).alias("n_pairs"),
+    )
+
+
+def dense_fixed_base_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """``fixed_base_index`` from the filled panel joined to each product's price on ``start``."""
+    leaves, basket = _basket(goods, categories)
+    panel = _panel(prices, start, end)
+    base = panel.where(F.col("date") == as_date(start)).select("product_id", F.col("p").alias("base"))
+    pairs = panel.join(base.where(F.col("base") > 0), "product_id").join(basket, "product_id")
+    return rounded_index(weighted_total(_leaf_means(pairs), leaves, prices.sparkSession, start, end))
+
+
+def dense_daily_link_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT_END,
+                           gaps: str = "skip") -> DataFrame:
+    """``daily_link_index`` from the filled panel and each product's previous-day filled price."""
+    leaves, basket = _basket(goods, categories)
+    panel = _panel(prices, start, end)
+    w = Window.partitionBy("product_id").orderBy("date")
+    pairs = (
+        panel.withColumn("base", F.lag("p").over(w))
+        .where(F.col("base") > 0)
+        .join(basket, "product_id")
+    )
+    spark = prices.sparkSession
+    leaf_days = _leaf_means(pairs)
+    if gaps == "carry":
+        return rounded_index(weighted_total(leaf_days, leaves, spark, start, end))
+    observed = daily_prices(prices, start, end).select("date").distinct()
+    return mask_empty_days(weighted_total(leaf_days, leaves, spark, start, end, observed=observed), start)

@@ -175,3 +175,19 @@ def transcode_table_file(spark: SparkSession, src: str, dest_folder: str, schema
     dest = os.path.join(dest_folder, "utf8_" + os.path.basename(src.rstrip("/")))
     write_csv(df, dest, bom=True)
     return dest
+
+
+def register_csv_table(spark: SparkSession, name: str, path: str, schema, encoding: str = "UTF-8") -> DataFrame:
+    """Make stored CSV files queryable by SQL under ``name`` (a session view with an explicit schema)."""
+    df = read_csv(spark, path, schema, encoding=encoding)
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def union_price_batches(batches) -> DataFrame:
+    """Append price batches by column name, keeping duplicates; a column a batch lacks is NULL."""
+    batches = list(batches)
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

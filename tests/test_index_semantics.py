@@ -124,3 +124,21 @@ def test_ragged_tree_leaf_rules(spark):
 def test_dates_are_calendar_days(spark):
     got = indexes.fixed_base_index(*frames(spark), START, END).collect()
     assert sorted(r["date"] for r in got) == [dt.date(2025, 5, d) for d in range(17, 23)]
+
+
+def test_dense_forms_equal_sparse_forms(spark, data_dir):
+    from jevons.sources import tables
+
+    root = str(data_dir / "odd")
+    args = (tables.price_records(spark, root), tables.goods(spark, root), tables.categories(spark, root),
+            "2025-05-17", "2025-12-31")
+    for sparse, dense in [(indexes.fixed_base_index, indexes.dense_fixed_base_index),
+                          (indexes.daily_link_index, indexes.dense_daily_link_index)]:
+        a = {r["date"]: r["cpi"] for r in sparse(*args).collect()}
+        b = {r["date"]: r["cpi"] for r in dense(*args).collect()}
+        assert a == b
+
+
+def test_dense_fixture_values(spark):
+    _check(_by_day(indexes.dense_fixed_base_index(*frames(spark), START, END)), 0, 4)
+    _check(_by_day(indexes.dense_daily_link_index(*frames(spark), START, END, gaps="carry")), 3, 4)
