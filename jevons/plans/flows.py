@@ -133,13 +133,13 @@ def publish_tables(tables: dict[str, DataFrame], root: str, partition_by: dict[s
     counts = []
     for name, df in tables.items():
         seen = Observation(f"publish_{name}")
-        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
         if name in partition_by:
             # Contiguous ranges of the partition column per task: each folder gets few, large files.
             # The explicit count keeps the write spread over the configured shuffle partitions.
             parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            observed = observed.repartitionByRange(parts, partition_by[name])
-        writer = observed.write.mode("overwrite")
+            df = df.repartitionByRange(parts, partition_by[name])
+        # Observed above the range shuffle, so the sampling pass of the range bounds is not counted.
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if name in partition_by:
             writer = writer.partitionBy(partition_by[name])
         path = os.path.join(root, name)

@@ -94,20 +94,24 @@ def read_price_folder(spark: SparkSession, folder: str, encoding: str = "UTF-8")
 def number_lines(raw: DataFrame) -> DataFrame:
     """Number the rows of each file and map fields to columns by the file's header line.
 
-    ``line_no`` counts the file's lines from the header (line 1). It is derived from each split's
-    start offset and the row order within the split (``monotonically_increasing_id`` is
-    increasing within a task), so large files are still read in parallel. ``raw`` must come
-    straight from a file scan, as ``csv_fields`` gives it.
+    ``line_no`` counts the file's lines from the header (line 1). A split of a file is read by one
+    task in order, and ``monotonically_increasing_id`` increases by one per row within a task, so a
+    row's place in its split is its id minus the split's smallest id. Only the per-split minimum
+    and row count (one row per split) are aggregated and broadcast back, so the lines themselves
+    are never shuffled. ``raw`` must come straight from a file scan, as ``csv_fields`` gives it.
     """
-    raw = raw.withColumn("_id", F.monotonically_increasing_id())
-    # Position of each row inside its split, then the number of rows of earlier splits of the file.
-    in_block = Window.partitionBy("file_name", "block").orderBy("_id")
-    rows = raw.withColumn("pos", F.row_number().over(in_block))
-    blocks = rows.groupBy("file_name", "block").agg(F.max("pos").alias("n"))
+    rows = raw.withColumn("_id", F.monotonically_increasing_id())
+    blocks = rows.groupBy("file_name", "block").agg(
+        F.min("_id").alias("first_id"), F.count(F.lit(1)).alias("n")
+    )
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("file_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    offsets = blocks.select(
+        "file_name", "block", "first_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
+    )
     numbered = rows.join(broadcast_if_small(offsets), ["file_name", "block"]).select(
-        "file_name", (F.col("offset") + F.col("pos")).cast("bigint").alias("line_no"), "fields"
+        "file_name",
+        (F.col("offset") + F.col("_id") - F.col("first_id") + 1).cast("bigint").alias("line_no"),
+        "fields",
     )
     headers = numbered.where(F.col("line_no") == 1).select(
         "file_name",
