@@ -1,9 +1,10 @@
 """Jobs that read and write files: the daily run, cleaning of landed files, publishing and exports.
 
-Every writer goes through Spark's data source API and writes in parallel. Outputs that must be
-replaced atomically (the merged price table) are written as a new version folder and then made
-current by replacing one small pointer file, so a failed run leaves the previous version in
-place. Counts that jobs report are taken with ``DataFrame.observe`` during the write, without a
+Every writer goes through Spark's data source API, writes in parallel and only ever creates new
+folders; nothing is overwritten or deleted. Outputs that replace earlier ones (the merged price
+table, published copies) are written to a new folder and become current only once complete (a
+commit marker, or the registration of the new folder), so a failed run leaves the previous
+version in place. Counts that jobs report are taken with ``DataFrame.observe`` during the write, without a
 second pass over the data.
 """
 
@@ -19,7 +20,7 @@ from jevons.operators import cleaning, quality, taxonomy
 from jevons.operators.basket import leaves_by_level, product_basket
 from jevons.operators.index import fixed_base_leaf_days, rounded_index, running_product, weighted_total
 from jevons.plans import indexes
-from jevons.sources import files
+from jevons.sources import files, versions
 from jevons.sources.tables import prices_between
 
 SERIES_SCHEMA = "date DATE, cpi DOUBLE"
@@ -101,7 +102,7 @@ def clean_landed_files(spark: SparkSession, landing: str, out_path: str, encodin
     files.write_csv(cleaned.observe(seen, F.count(F.lit(1)).alias("rows")), out_path, bom=True)
     kept = seen.get["rows"]
     if quarantine_path is not None:
-        cleaning.reject_price_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+        cleaning.reject_price_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
     back = files.read_csv(
         spark,
         out_path,
@@ -114,7 +115,7 @@ def clean_landed_files(spark: SparkSession, landing: str, out_path: str, encodin
 def write_quarantine(lines: DataFrame, path: str) -> DataFrame:
     """Write the rejected ``.csv`` lines with their reason as a Parquet table and return them."""
     rejected = cleaning.reject_price_lines(lines)
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.mode("errorifexists").parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 
@@ -130,6 +131,7 @@ def publish_tables(tables: dict[str, DataFrame], root: str, partition_by: dict[s
     """
     partition_by = partition_by or {}
     spark = next(iter(tables.values())).sparkSession
+    release = versions.new_id()
     counts = []
     for name, df in tables.items():
         seen = Observation(f"publish_{name}")
@@ -139,10 +141,11 @@ def publish_tables(tables: dict[str, DataFrame], root: str, partition_by: dict[s
             parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
             df = df.repartitionByRange(parts, partition_by[name])
         # Observed above the range shuffle, so the sampling pass of the range bounds is not counted.
-        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if name in partition_by:
             writer = writer.partitionBy(partition_by[name])
-        path = os.path.join(root, name)
+        # Each publication is a new folder; registering it is what replaces the earlier copy.
+        path = os.path.join(root, name, release)
         writer.parquet(path)
         counts.append((name, int(seen.get["rows"])))
         if register and not persistent:
@@ -153,12 +156,9 @@ def publish_tables(tables: dict[str, DataFrame], root: str, partition_by: dict[s
 
 
 def _register_table(spark: SparkSession, name: str, path: str, partitioned: bool) -> None:
-    """Create (or refresh) an external Parquet table ``name`` over ``path``."""
+    """Create an external Parquet table ``name`` over ``path``, or point the existing one there."""
     if spark.catalog.tableExists(name):
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
-        location = rows[0]["data_type"] if rows else ""
-        if not _same_path(location, path):
-            raise ValueError(f"table {name} already exists at {location}; not replacing it")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=path, source="parquet")
@@ -169,18 +169,19 @@ def _register_table(spark: SparkSession, name: str, path: str, partitioned: bool
 def merge_into_price_table(table_root: str, source: DataFrame) -> DataFrame:
     """Upsert cleaned file lines into the versioned price table at ``table_root``.
 
-    The table is a set of version folders and a ``_CURRENT`` pointer naming the live one. The
-    merge reads the live version, writes the merged rows to a new version and only then moves the
-    pointer, so a failure midway leaves the table unchanged.
+    The table is a set of write-once version folders; the committed one with the highest number
+    is current. The merge reads it, writes the merged rows to a new folder and commits that
+    folder only after the write has finished, so a failure midway leaves the table unchanged.
     """
     spark = source.sparkSession
-    current = current_version(table_root)
-    existing = spark.read.parquet(os.path.join(table_root, current))
+    current = versions.latest(spark, table_root, order="number")
+    existing = spark.read.parquet(os.path.join(table_root, current["key"]))
     merged = cleaning.merge_price_batches(_as_price_rows(existing), source)
-    version = f"v{int(current[1:]) + 1:06d}"
-    merged.write.mode("errorifexists").parquet(os.path.join(table_root, version))
-    _set_current(table_root, version)
-    return spark.read.parquet(os.path.join(table_root, version))
+    number = int(current["number"]) + 1
+    key = f"v{number:06d}-{versions.new_id()}"
+    merged.write.mode("errorifexists").parquet(os.path.join(table_root, key))
+    versions.commit(spark, table_root, key, number=f"{number:06d}")
+    return spark.read.parquet(os.path.join(table_root, key))
 
 
 def _as_price_rows(existing: DataFrame) -> DataFrame:
@@ -193,22 +194,16 @@ def _as_price_rows(existing: DataFrame) -> DataFrame:
 
 
 def init_price_table(table_root: str, prices: DataFrame) -> str:
-    """Create the versioned price table from ``prices`` as version v000000."""
-    prices.write.mode("errorifexists").parquet(os.path.join(table_root, "v000000"))
-    _set_current(table_root, "v000000")
+    """Create the versioned price table with ``prices`` as its first committed version."""
+    key = f"v{0:06d}-{versions.new_id()}"
+    prices.write.mode("errorifexists").parquet(os.path.join(table_root, key))
+    versions.commit(prices.sparkSession, table_root, key, number=f"{0:06d}")
     return table_root
 
 
-def current_version(table_root: str) -> str:
-    with open(os.path.join(table_root, "_CURRENT"), encoding="utf-8") as fh:
-        return fh.read().strip()
-
-
-def _set_current(table_root: str, version: str) -> None:
-    tmp = os.path.join(table_root, f"._CURRENT.{version}")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        fh.write(version)
-    os.replace(tmp, os.path.join(table_root, "_CURRENT"))
+def current_version(spark: SparkSession, table_root: str) -> str:
+    """Folder name of the current (latest committed) version."""
+    return versions.latest(spark, table_root, order="number")["key"]
 
 
 def file_prices(cleaned: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ def _charset(spark: SparkSession, encoding: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str, *, bom: bool = False, encoding: str = "UTF-8", single_file: bool = False,
-              header: bool = True, mode: str = "overwrite", partition_by=None) -> None:
-    """Write ``df`` as CSV with a header; NULL becomes an empty field."""
+              header: bool = True, mode: str = "errorifexists", partition_by=None) -> None:
+    """Write ``df`` as CSV with a header to a new ``path``; NULL becomes an empty field."""
     out = df
     if bom and header:
         first = out.columns[0]
@@ -131,7 +131,7 @@ def write_index_series(series: DataFrame, path: str, value: str = "cpi", order:
     A series has one row per day, so the single part is bounded by the calendar.
     """
     out = series.select(F.col(order).alias("date"), F.col(value).alias("cpi"))
-    out.coalesce(1).sortWithinPartitions("date").write.mode("overwrite").option("header", True).csv(path)
+    out.coalesce(1).sortWithinPartitions("date").write.mode("errorifexists").option("header", True).csv(path)
 
 
 def read_index_series(spark: SparkSession, path: str) -> DataFrame:
@@ -150,7 +150,7 @@ def write_series_per_run(archive: DataFrame, folder: str) -> None:
     (
         out.repartition("run_id")
         .sortWithinPartitions("run_id", "date")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .partitionBy("run_id")
         .csv(folder)

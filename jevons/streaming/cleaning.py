@@ -1,10 +1,11 @@
 """Cleaning landed price files as they arrive, with Structured Streaming.
 
 The landing folder is a file stream source; each micro-batch holds whole new files. A batch is
-numbered and cleaned like a batch read and written to ``<out>/batch_id=<n>`` with overwrite
-mode. Spark's checkpoint records which files belong to which batch and which batches were
-committed, so a query stopped at any point and started again re-runs an unfinished batch with
-the same files and rewrites the same folder: no line is lost or written twice.
+numbered and cleaned like a batch read, written to a new folder
+``<out>/batch_id=<n>/attempt=<id>`` and then committed with a marker. Spark's checkpoint records
+which files belong to which batch, so a query stopped at any point and started again re-runs an
+unfinished batch with the same files; readers take one committed attempt per batch, so no line
+is lost or read twice, and nothing written earlier is ever deleted.
 
 ``run_clean_stream`` processes everything that has landed and stops (a scheduled, incremental
 run); ``start_clean_stream`` keeps running and picks files up as they land.
@@ -13,14 +14,15 @@ run); ``start_clean_stream`` keeps running and picks files up as they land.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jevons.operators.cleaning import clean_price_lines
-from jevons.sources import files
+from jevons.sources import files, versions
 
 CLEAN_SCHEMA = (
     "file_name STRING, line_no BIGINT, product_id STRING, category_id STRING, name STRING, "
-    "price DECIMAL(12,2), date DATE, batch_id BIGINT"
+    "price DECIMAL(12,2), date DATE, batch_id BIGINT, attempt STRING"
 )
 
 
@@ -41,11 +43,30 @@ def price_file_stream(spark: SparkSession, landing: str, encoding: str = "UTF-8"
 def _clean_batch(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_price_lines(files.number_lines(batch))
-        cleaned.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        write_batch(cleaned, out, batch_id)
 
     return handle
 
 
+def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as a new attempt folder and commit it."""
+    attempt = versions.new_id()
+    df.write.mode("errorifexists").parquet(f"{out}/batch_id={batch_id}/attempt={attempt}")
+    versions.commit(df.sparkSession, out, f"{batch_id}-{attempt}", batch_id=batch_id, attempt=attempt)
+
+
+def committed_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """Rows of ``out`` from one committed attempt per batch, with their ``batch_id``."""
+    markers = versions.commits(spark, out)
+    data = spark.read.schema(schema).parquet(out)
+    if markers is None:
+        return data.limit(0).drop("attempt")
+    chosen = markers.groupBy(F.col("batch_id").cast("bigint").alias("batch_id")).agg(
+        F.max("attempt").alias("attempt")
+    )
+    return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def _query(spark, landing, out, checkpoint, encoding, max_files_per_trigger):
     stream = price_file_stream(spark, landing, encoding, max_files_per_trigger)
     return stream.writeStream.foreachBatch(_clean_batch(out)).option("checkpointLocation", checkpoint)
@@ -71,4 +92,4 @@ def start_clean_stream(spark: SparkSession, landing: str, out: str, checkpoint:
 
 def cleaned_table(spark: SparkSession, out: str) -> DataFrame:
     """The cleaned lines appended so far, without the batch column."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(out).drop("batch_id")
+    return committed_batches(spark, out, CLEAN_SCHEMA).drop("batch_id")

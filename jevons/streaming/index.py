@@ -5,18 +5,18 @@ can change (their own date and every later day, since carried prices reach forwa
 published again.
 
 * ``run_link_stream`` reads price rows as a file stream (landed in load order), appends each
-  micro-batch to ``<state>/prices/batch_id=<n>`` and publishes the revised days of the
-  day-over-day index to ``<out>/batch_id=<n>``. The current series keeps, per day, the value of
-  the latest batch that published it. Overwrite-per-batch folders make a re-run batch idempotent
-  and the streaming checkpoint makes the whole job restartable.
+  micro-batch to ``<state>/prices`` and publishes the revised days of the day-over-day index to
+  ``<out>``, both as committed write-once attempts per batch. The current series keeps, per day,
+  the value of the latest batch that published it. A re-run batch writes a new attempt and
+  readers take one committed attempt per batch; the streaming checkpoint makes the whole job
+  restartable.
 * ``extend_chained_index`` is the scheduled form for the chained index: each run resumes from the
   stored series, recomputes from the earliest day touched by rows loaded since the previous run,
-  and stores a new version of the series, made current by replacing a pointer file.
+  and stores a new write-once version of the series, committed when complete.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from jevons.operators.index import running_product
 from jevons.plans import indexes
+from jevons.sources import versions
+from jevons.streaming.cleaning import committed_batches, write_batch
 
 PRICE_SCHEMA = (
     "seq BIGINT, date DATE, product_id BIGINT, category_id BIGINT, name STRING, price DECIMAL(12,2), "
@@ -34,14 +36,13 @@ PRICE_SCHEMA = (
 def _revise(goods: DataFrame, categories: DataFrame, state: str, out: str, start, end):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{state}/prices/batch_id={batch_id}")
+        write_batch(batch, f"{state}/prices", batch_id)
         first = batch.agg(F.min("date")).first()[0]
         if first is None:
             return
-        prices = spark.read.schema(PRICE_SCHEMA + ", batch_id BIGINT").parquet(f"{state}/prices").drop("batch_id")
-        series = indexes.daily_link_index(prices, goods, categories, start, end, gaps="skip")
-        revised = series.where(F.col("date") >= F.lit(first))
-        revised.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        prices = committed_batches(spark, f"{state}/prices", PRICE_SCHEMA + ", batch_id BIGINT, attempt STRING")
+        series = indexes.daily_link_index(prices.drop("batch_id"), goods, categories, start, end, gaps="skip")
+        write_batch(series.where(F.col("date") >= F.lit(first)), out, batch_id)
 
     return handle
 
@@ -66,7 +67,7 @@ def run_link_stream(spark: SparkSession, landing: str, goods: DataFrame, categor
 
 def current_series(spark: SparkSession, out: str) -> DataFrame:
     """Per day, the value published by the latest batch."""
-    published = spark.read.schema("date DATE, cpi DOUBLE, batch_id BIGINT").parquet(out)
+    published = committed_batches(spark, out, "date DATE, cpi DOUBLE, batch_id BIGINT, attempt STRING")
     latest = Window.partitionBy("date").orderBy(F.col("batch_id").desc())
     return (
         published.withColumn("_rank", F.row_number().over(latest))
@@ -78,27 +79,10 @@ def current_series(spark: SparkSession, out: str) -> DataFrame:
 # --- Scheduled extension of the chained index ---------------------------------------------------
 
 
-def _read_pointer(store: str):
-    path = os.path.join(store, "_CURRENT")
-    if not os.path.exists(path):
-        return None
-    with open(path, encoding="utf-8") as fh:
-        return json.load(fh)
-
-
-def _write_pointer(store: str, pointer: dict) -> None:
-    tmp = os.path.join(store, f"._CURRENT.{pointer['version']}")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump(pointer, fh)
-    os.replace(tmp, os.path.join(store, "_CURRENT"))
-
-
 def stored_chain(spark: SparkSession, store: str) -> DataFrame | None:
     """The current stored chained series, or None before the first run."""
-    pointer = _read_pointer(store)
-    if pointer is None:
-        return None
-    return spark.read.parquet(os.path.join(store, pointer["version"]))
+    current = versions.latest(spark, store, order="number")
+    return None if current is None else spark.read.parquet(os.path.join(store, current["key"]))
 
 
 def extend_chained_index(prices: DataFrame, goods: DataFrame, categories: DataFrame, store: str,
@@ -110,9 +94,8 @@ def extend_chained_index(prices: DataFrame, goods: DataFrame, categories: DataFr
     the earliest such date (or from the day after the stored series ends, if later rows are all
     new) and keeps the stored values before it.
     """
-    os.makedirs(store, exist_ok=True)
     spark = prices.sparkSession
-    pointer = _read_pointer(store)
+    pointer = versions.latest(spark, store, order="number")
     cut = F.lit(loaded_before).cast("timestamp")
     loaded = prices.where(F.col("loaded_at") < cut)
     if pointer is None:
@@ -124,8 +107,8 @@ def extend_chained_index(prices: DataFrame, goods: DataFrame, categories: DataFr
         fresh = loaded.where(F.col("loaded_at") >= prev_cut).agg(F.min("date")).first()[0]
         last_day = F.date_add(F.lit(pointer["last_day"]).cast("date"), 1)
         resume = last_day if fresh is None else F.least(F.lit(fresh).cast("date"), last_day)
-        version = pointer["number"] + 1
-        old = spark.read.parquet(os.path.join(store, pointer["version"]))
+        version = int(pointer["number"]) + 1
+        old = spark.read.parquet(os.path.join(store, pointer["key"]))
     link = indexes.daily_link_index(loaded, goods, categories, start, as_of_day, gaps="skip")
     if old is None:
         series = running_product(link)
@@ -136,8 +119,7 @@ def extend_chained_index(prices: DataFrame, goods: DataFrame, categories: DataFr
         last = kept.orderBy(F.col("date").desc()).limit(1)
         tail = running_product(last.unionByName(link.where((F.col("date") >= resume) & F.col("cpi").isNotNull())))
         series = kept.unionByName(tail.where(F.col("date") >= resume))
-    name = f"v{version:06d}"
-    series.write.mode("errorifexists").parquet(os.path.join(store, name))
-    _write_pointer(store, {"version": name, "number": version, "last_day": str(as_of_day),
-                           "loaded_before": str(loaded_before)})
-    return spark.read.parquet(os.path.join(store, name))
+    key = f"v{version:06d}-{versions.new_id()}"
+    series.write.mode("errorifexists").parquet(os.path.join(store, key))
+    versions.commit(spark, store, key, number=f"{version:06d}", last_day=as_of_day, loaded_before=loaded_before)
+    return spark.read.parquet(os.path.join(store, key))

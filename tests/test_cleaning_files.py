@@ -112,11 +112,12 @@ def test_merge_keeps_table_rows_and_survives_a_failed_write(spark, tmp_path):
     flows.init_price_table(root, prices)
     merged = {r["product_id"]: (r["price"], r["origin"]) for r in flows.merge_into_price_table(root, lines).collect()}
     assert merged == {7: (Decimal("1.00"), "table"), 8: (Decimal("2.00"), "file")}
-    assert flows.current_version(root) == "v000001"
+    first = flows.current_version(spark, root)
+    assert first.startswith("v000001-")
     broken = lines.withColumn("price", F.when(F.col("line_no") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("price")))
     with pytest.raises(Exception):
         flows.merge_into_price_table(root, broken)
-    assert flows.current_version(root) == "v000001"
+    assert flows.current_version(spark, root) == first
 
 
 def test_transcode_keeps_values(spark, tmp_path):

@@ -14,7 +14,9 @@ def test_published_copies_are_exact_and_partitioned(spark, tmp_path):
         {"products": goods, "categories": cats, "prices": prices}, root, partition_by={"prices": "date"}
     ).collect()}
     assert counts == {"products": goods.count(), "categories": cats.count(), "prices": prices.count()}
-    assert sorted(d for d in os.listdir(os.path.join(root, "prices")) if d.startswith("date="))[0] == "date=2025-05-16"
+    (release,) = os.listdir(os.path.join(root, "prices"))
+    folders = sorted(d for d in os.listdir(os.path.join(root, "prices", release)) if d.startswith("date="))
+    assert folders[0] == "date=2025-05-16" and len(folders) == 6
     back = spark.sql("SELECT seq, date, product_id, category_id, name, price, loaded_at FROM prices")
     assert back.exceptAll(prices).count() == 0 and prices.exceptAll(back).count() == 0
     assert spark.sql("SELECT count(*) FROM prices WHERE date = DATE '2025-05-18'").first()[0] == 4
