@@ -6,7 +6,10 @@ published again.
 
 * ``run_link_stream`` reads price rows as a file stream (landed in load order), appends each
   micro-batch to ``<state>/prices`` and publishes the revised days of the day-over-day index to
-  ``<out>``, both as committed write-once attempts per batch. The current series keeps, per day,
+  ``<out>``, both as committed write-once attempts per batch. Days older than the usual lateness
+  are summarised in a per-product snapshot (last price on or before a fence day), so a batch of
+  recent rows recomputes only the days after the fence; rows dated at or before the fence fall
+  back to a full recompute. The current series keeps, per day,
   the value of the latest batch that published it. A re-run batch writes a new attempt and
   readers take one committed attempt per batch; the streaming checkpoint makes the whole job
   restartable.
@@ -17,12 +20,15 @@ published again.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jevons.operators.index import running_product
+from jevons.operators.basket import leaves_by_level, product_basket
+from jevons.operators.index import link_leaf_days, mask_empty_days, running_product, weighted_total
+from jevons.operators.prices import daily_prices
 from jevons.plans import indexes
 from jevons.sources import versions
 from jevons.streaming.cleaning import committed_batches, write_batch
@@ -33,28 +39,90 @@ PRICE_SCHEMA = (
 )
 
 
-def _revise(goods: DataFrame, categories: DataFrame, state: str, out: str, start, end):
+def _revise(goods: DataFrame, categories: DataFrame, state: str, out: str, start, end, lateness_days: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(batch, f"{state}/prices", batch_id)
-        first = batch.agg(F.min("date")).first()[0]
+        first, last = batch.agg(F.min("date"), F.max("date")).first()
         if first is None:
             return
-        prices = committed_batches(spark, f"{state}/prices", PRICE_SCHEMA + ", batch_id BIGINT, attempt STRING")
-        series = indexes.daily_link_index(prices.drop("batch_id"), goods, categories, start, end, gaps="skip")
+        prices = committed_batches(spark, f"{state}/prices", PRICE_SCHEMA + ", batch_id BIGINT, attempt STRING").drop(
+            "batch_id"
+        )
+        snap = versions.latest(spark, f"{state}/snapshot", order="number")
+        fence = None if snap is None else dt.date.fromisoformat(snap["fence"])
+        if fence is None or first <= fence:
+            # Rows at or before the fence: recompute the whole range.
+            series = indexes.daily_link_index(prices, goods, categories, start, end, gaps="skip")
+            snapshot, fence_seen = None, None
+        else:
+            snapshot = spark.read.parquet(os.path.join(state, "snapshot", snap["key"]))
+            fence_seen = snap["seen"] == "True"
+            series = link_after_fence(prices, snapshot, fence, fence_seen, goods, categories, end)
         write_batch(series.where(F.col("date") >= F.lit(first)), out, batch_id)
+        _advance_fence(prices, snap, snapshot, fence, fence_seen, start, end, last, lateness_days, state)
 
     return handle
 
 
+def link_after_fence(prices: DataFrame, snapshot: DataFrame, fence, fence_seen: bool, goods: DataFrame,
+                     categories: DataFrame, end) -> DataFrame:
+    """The day-over-day index for days after ``fence`` from a per-product snapshot and newer rows.
+
+    ``snapshot`` holds each product's last daily price on or before the fence; it stands in for
+    the whole history, so only rows dated after the fence are aggregated and windowed.
+    """
+    spark = prices.sparkSession
+    newer = daily_prices(prices, F.date_add(F.lit(fence), 1), end)
+    carried = snapshot.select("product_id", F.lit(fence).cast("date").alias("date"), "price", F.lit(1).alias("n_prices"))
+    daily = carried.unionByName(newer)
+    leaves = leaves_by_level(categories)
+    basket = product_basket(goods, leaves)
+    leaf_days = link_leaf_days(daily, basket, fence, end)
+    observed = newer.select("date").distinct()
+    if fence_seen:
+        observed = observed.unionByName(spark.range(1).select(F.lit(fence).cast("date").alias("date")))
+    return mask_empty_days(weighted_total(leaf_days, leaves, spark, fence, end, observed=observed), fence)
+
+
+def _advance_fence(prices, snap, snapshot, fence, fence_seen, start, end, last, lateness_days, state) -> None:
+    """Move the fence to ``last - lateness_days`` and store the per-product snapshot at it.
+
+    Rows dated at or before the fence that still arrive later are handled by a full recompute, so
+    the fence only bounds the work, never the correctness.
+    """
+    spark = prices.sparkSession
+    target = min(last - dt.timedelta(days=lateness_days), dt.date.fromisoformat(str(end)))
+    if target < dt.date.fromisoformat(str(start)) or (fence is not None and target <= fence):
+        return
+    if snapshot is None:
+        base, lo = None, start
+    else:
+        base, lo = snapshot, F.date_add(F.lit(fence), 1)
+    rows = daily_prices(prices, lo, target).select("product_id", "date", "price")
+    if base is not None:
+        rows = base.select("product_id", F.lit(fence).cast("date").alias("date"), "price").unionByName(rows)
+    fresh = rows.groupBy("product_id").agg(F.max_by("price", "date").alias("price"))
+    seen = prices.where((F.col("date") == F.lit(target)) & F.col("price").isNotNull()).limit(1).count() > 0
+    number = 0 if snap is None else int(snap["number"]) + 1
+    key = f"s{number:06d}-{versions.new_id()}"
+    fresh.write.mode("errorifexists").parquet(os.path.join(state, "snapshot", key))
+    versions.commit(spark, os.path.join(state, "snapshot"), key, number=f"{number:06d}", fence=target, seen=seen)
+
+
 def run_link_stream(spark: SparkSession, landing: str, goods: DataFrame, categories: DataFrame, state: str,
-                    out: str, checkpoint: str, start, end, max_files_per_trigger: int = 1) -> DataFrame:
-    """Process every price file landed so far (in arrival order) and return the current series."""
+                    out: str, checkpoint: str, start, end, max_files_per_trigger: int = 1,
+                    lateness_days: int = 45) -> DataFrame:
+    """Process every price file landed so far (in arrival order) and return the current series.
+
+    ``lateness_days`` is how late rows normally arrive; days further back are summarised in a
+    per-product snapshot so that a batch of recent rows only recomputes the days after it.
+    """
     stream = (
         spark.readStream.schema(PRICE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
     )
     query = (
-        stream.writeStream.foreachBatch(_revise(goods, categories, state, out, start, end))
+        stream.writeStream.foreachBatch(_revise(goods, categories, state, out, start, end, lateness_days))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

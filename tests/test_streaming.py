@@ -75,3 +75,20 @@ def test_chain_extension_with_late_rows(spark, tmp_path):
     w = {r["date"]: r["cpi"] for r in want.collect()}
     assert g.keys() == w.keys()
     assert all(abs(g[k] - w[k]) < 1e-12 for k in w)
+
+
+def test_link_stream_fence_path_and_late_fallback(spark, tmp_path):
+    prices, goods, cats = frames(spark)
+    late = spark.createDataFrame(
+        [(99, dt.date(2025, 5, 18), 2, None, None, Decimal("21"), dt.datetime(2025, 5, 23))], prices.schema
+    )
+    landing = str(tmp_path / "landing")
+    for day in range(16, 23):
+        prices.where(prices.date == dt.date(2025, 5, day)).write.mode("append").parquet(landing)
+    late.write.mode("append").parquet(landing)
+    got = stream_index.run_link_stream(spark, landing, goods, cats, str(tmp_path / "state"), str(tmp_path / "out"),
+                                       str(tmp_path / "ckpt"), START, END, lateness_days=1)
+    want = indexes.daily_link_index(prices.unionByName(late), goods, cats, START, END)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    # The fence moved forward while the days landed in order.
+    assert os.listdir(str(tmp_path / "state" / "snapshot"))
