@@ -49,18 +49,15 @@ def _revise(goods: DataFrame, categories: DataFrame, state: str, out: str, start
         prices = committed_batches(spark, f"{state}/prices", PRICE_SCHEMA + ", batch_id BIGINT, attempt STRING").drop(
             "batch_id"
         )
-        snap = versions.latest(spark, f"{state}/snapshot", order="number")
-        fence = None if snap is None else dt.date.fromisoformat(snap["fence"])
+        snap, snapshot, fence, fence_seen = _current_snapshot(spark, state)
         if fence is None or first <= fence:
-            # Rows at or before the fence: recompute the whole range.
+            # No snapshot, or rows at or before the fence: recompute the whole range.
             series = indexes.daily_link_index(prices, goods, categories, start, end, gaps="skip")
-            snapshot, fence_seen = None, None
+            snapshot = None
         else:
-            snapshot = spark.read.parquet(os.path.join(state, "snapshot", snap["key"]))
-            fence_seen = snap["seen"] == "True"
             series = link_after_fence(prices, snapshot, fence, fence_seen, goods, categories, end)
         write_batch(series.where(F.col("date") >= F.lit(first)), out, batch_id)
-        _advance_fence(prices, snap, snapshot, fence, fence_seen, start, end, last, lateness_days, state)
+        _advance_fence(prices, snap, snapshot, fence, start, end, last, lateness_days, state)
 
     return handle
 
@@ -85,29 +82,51 @@ def link_after_fence(prices: DataFrame, snapshot: DataFrame, fence, fence_seen:
     return mask_empty_days(weighted_total(leaf_days, leaves, spark, fence, end, observed=observed), fence)
 
 
-def _advance_fence(prices, snap, snapshot, fence, fence_seen, start, end, last, lateness_days, state) -> None:
+def _advance_fence(prices, snap, snapshot, fence, start, end, last, lateness_days, state) -> None:
     """Move the fence to ``last - lateness_days`` and store the per-product snapshot at it.
 
-    Rows dated at or before the fence that still arrive later are handled by a full recompute, so
-    the fence only bounds the work, never the correctness.
+    ``snapshot`` is the current snapshot when it is still valid, or None after rows dated at or
+    before the fence arrived; then the snapshot is rebuilt from all rows (or withdrawn when the
+    fence would fall before ``start``). Rows that still arrive at or before the fence later are
+    handled by a full recompute, so the fence only bounds the work, never the correctness.
     """
     spark = prices.sparkSession
-    target = min(last - dt.timedelta(days=lateness_days), dt.date.fromisoformat(str(end)))
-    if target < dt.date.fromisoformat(str(start)) or (fence is not None and target <= fence):
+    root = os.path.join(state, "snapshot")
+    stale = snap is not None and snapshot is None and fence is not None
+    target = min(last - dt.timedelta(days=lateness_days), _as_date(end))
+    if stale:
+        target = max(target, fence)
+    elif fence is not None and target <= fence:
+        return
+    number = 0 if snap is None else int(snap["number"]) + 1
+    if target < _as_date(start):
+        if stale:
+            versions.commit(spark, root, f"s{number:06d}-{versions.new_id()}", number=f"{number:06d}", fence="")
         return
     if snapshot is None:
-        base, lo = None, start
+        rows = daily_prices(prices, start, target).select("product_id", "date", "price")
     else:
-        base, lo = snapshot, F.date_add(F.lit(fence), 1)
-    rows = daily_prices(prices, lo, target).select("product_id", "date", "price")
-    if base is not None:
-        rows = base.select("product_id", F.lit(fence).cast("date").alias("date"), "price").unionByName(rows)
+        carried = snapshot.select("product_id", F.lit(fence).cast("date").alias("date"), "price")
+        rows = carried.unionByName(daily_prices(prices, F.date_add(F.lit(fence), 1), target).select(
+            "product_id", "date", "price"))
     fresh = rows.groupBy("product_id").agg(F.max_by("price", "date").alias("price"))
     seen = prices.where((F.col("date") == F.lit(target)) & F.col("price").isNotNull()).limit(1).count() > 0
-    number = 0 if snap is None else int(snap["number"]) + 1
     key = f"s{number:06d}-{versions.new_id()}"
-    fresh.write.mode("errorifexists").parquet(os.path.join(state, "snapshot", key))
-    versions.commit(spark, os.path.join(state, "snapshot"), key, number=f"{number:06d}", fence=target, seen=seen)
+    fresh.write.mode("errorifexists").parquet(os.path.join(root, key))
+    versions.commit(spark, root, key, number=f"{number:06d}", fence=target, seen=seen)
+
+
+def _as_date(value) -> dt.date:
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
+def _current_snapshot(spark, state):
+    """(marker, snapshot DataFrame, fence, seen) of the valid snapshot, or (marker, None, None, None)."""
+    snap = versions.latest(spark, os.path.join(state, "snapshot"), order="number")
+    if snap is None or not snap["fence"]:
+        return snap, None, None, None
+    frame = spark.read.parquet(os.path.join(state, "snapshot", snap["key"]))
+    return snap, frame, dt.date.fromisoformat(snap["fence"]), snap["seen"] == "True"
 
 
 def run_link_stream(spark: SparkSession, landing: str, goods: DataFrame, categories: DataFrame, state: str,
@@ -154,40 +173,46 @@ def stored_chain(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def extend_chained_index(prices: DataFrame, goods: DataFrame, categories: DataFrame, store: str,
-                         start, as_of_day, loaded_before) -> DataFrame:
+                         start, as_of_day, loaded_before, lateness_days: int = 45) -> DataFrame:
     """One scheduled run: extend the stored chained series through ``as_of_day``.
 
     ``prices`` are all rows loaded so far; ``loaded_before`` is the load-time cut of this run.
     Rows loaded since the previous run's cut may be dated in the past; the run recomputes from
     the earliest such date (or from the day after the stored series ends, if later rows are all
-    new) and keeps the stored values before it.
+    new) and keeps the stored values before it. When that day lies after the snapshot fence
+    (``as_of_day`` of an earlier run minus ``lateness_days``), only rows after the fence are read
+    into the day-over-day computation; otherwise the whole range is recomputed.
     """
     spark = prices.sparkSession
     pointer = versions.latest(spark, store, order="number")
-    cut = F.lit(loaded_before).cast("timestamp")
-    loaded = prices.where(F.col("loaded_at") < cut)
+    loaded = prices.where(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp"))
     if pointer is None:
-        resume = F.lit(start).cast("date")
-        version = 0
-        old = None
+        resume, version, old = _as_date(start), 0, None
     else:
         prev_cut = F.lit(pointer["loaded_before"]).cast("timestamp")
         fresh = loaded.where(F.col("loaded_at") >= prev_cut).agg(F.min("date")).first()[0]
-        last_day = F.date_add(F.lit(pointer["last_day"]).cast("date"), 1)
-        resume = last_day if fresh is None else F.least(F.lit(fresh).cast("date"), last_day)
+        last_day = dt.date.fromisoformat(pointer["last_day"]) + dt.timedelta(days=1)
+        resume = last_day if fresh is None else min(fresh, last_day)
         version = int(pointer["number"]) + 1
         old = spark.read.parquet(os.path.join(store, pointer["key"]))
-    link = indexes.daily_link_index(loaded, goods, categories, start, as_of_day, gaps="skip")
+    snap, snapshot, fence, fence_seen = _current_snapshot(spark, store)
+    if fence is not None and resume > fence:
+        link = link_after_fence(loaded, snapshot, fence, fence_seen, goods, categories, as_of_day)
+    else:
+        link = indexes.daily_link_index(loaded, goods, categories, start, as_of_day, gaps="skip")
+        snapshot = None
     if old is None:
         series = running_product(link)
     else:
-        kept = old.where(F.col("date") < resume)
+        kept = old.where(F.col("date") < F.lit(resume))
         # The last kept value leads the new links, so the running product multiplies in the same
         # order as a run over the whole history would.
         last = kept.orderBy(F.col("date").desc()).limit(1)
-        tail = running_product(last.unionByName(link.where((F.col("date") >= resume) & F.col("cpi").isNotNull())))
-        series = kept.unionByName(tail.where(F.col("date") >= resume))
+        newer = link.where((F.col("date") >= F.lit(resume)) & F.col("cpi").isNotNull())
+        tail = running_product(last.unionByName(newer))
+        series = kept.unionByName(tail.where(F.col("date") >= F.lit(resume)))
     key = f"v{version:06d}-{versions.new_id()}"
     series.write.mode("errorifexists").parquet(os.path.join(store, key))
     versions.commit(spark, store, key, number=f"{version:06d}", last_day=as_of_day, loaded_before=loaded_before)
+    _advance_fence(loaded, snap, snapshot, fence, start, as_of_day, _as_date(as_of_day), lateness_days, store)
     return spark.read.parquet(os.path.join(store, key))

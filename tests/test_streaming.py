@@ -92,3 +92,20 @@ def test_link_stream_fence_path_and_late_fallback(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     # The fence moved forward while the days landed in order.
     assert os.listdir(str(tmp_path / "state" / "snapshot"))
+
+
+def test_chain_extension_uses_the_fence(spark, tmp_path):
+    prices, goods, cats = frames(spark)
+    late = spark.createDataFrame(
+        [(99, dt.date(2025, 5, 18), 2, None, None, Decimal("21"), dt.datetime(2025, 5, 21, 12))], prices.schema
+    )
+    all_rows = prices.unionByName(late)
+    store = str(tmp_path / "chain")
+    for day in range(18, 23):
+        cut = dt.datetime(2025, 5, day + 1) if day < 22 else dt.datetime(2030, 1, 1)
+        got = stream_index.extend_chained_index(all_rows, goods, cats, store, START, dt.date(2025, 5, day), cut,
+                                                lateness_days=1)
+    want = {r["date"]: r["cpi"] for r in indexes.chained_index(all_rows, goods, cats, START, END).collect()}
+    g = {r["date"]: r["cpi"] for r in got.collect()}
+    assert g.keys() == want.keys()
+    assert all(abs(g[k] - want[k]) < 1e-12 for k in want)
