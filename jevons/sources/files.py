@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jevons.operators.sizing import broadcast_if_small
 
 BOM = "﻿"
 # Columns of a landed daily price file, looked up by header name.
@@ -98,7 +97,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     task in order, and ``monotonically_increasing_id`` increases by one per row within a task, so a
     row's place in its split is its id minus the split's smallest id. Only the per-split minimum
     and row count (one row per split) are aggregated and broadcast back, so the lines themselves
-    are never shuffled. ``raw`` must come straight from a file scan, as ``csv_fields`` gives it.
+    are never shuffled (with adaptive execution on, which turns these joins into broadcasts).
+    ``raw`` must come straight from a file scan, as ``csv_fields`` gives it.
     """
     rows = raw.withColumn("_id", F.monotonically_increasing_id())
     blocks = rows.groupBy("file_name", "block").agg(
@@ -108,7 +108,9 @@ def number_lines(raw: DataFrame) -> DataFrame:
     offsets = blocks.select(
         "file_name", "block", "first_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
     )
-    numbered = rows.join(broadcast_if_small(offsets), ["file_name", "block"]).select(
+    # One row per split: adaptive execution broadcasts it once its size is known, without the
+    # extra pass over the lines that counting it up front would cost.
+    numbered = rows.join(offsets, ["file_name", "block"]).select(
         "file_name",
         (F.col("offset") + F.col("_id") - F.col("first_id") + 1).cast("bigint").alias("line_no"),
         "fields",
@@ -117,7 +119,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
         "file_name",
         F.transform("fields", lambda h: F.lower(F.trim(F.regexp_replace(h, BOM, "")))).alias("header"),
     )
-    body = numbered.where(F.col("line_no") > 1).join(broadcast_if_small(headers), "file_name")
+    body = numbered.where(F.col("line_no") > 1).join(headers, "file_name")
     cols = []
     for name in PRICE_FILE_COLUMNS:
         pos = F.array_position("header", name)
