@@ -72,12 +72,15 @@ def daily_link_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT
     leaf_days = link_leaf_days(daily, basket, start, end)
     if gaps == "carry":
         return rounded_index(weighted_total(leaf_days, leaves, spark, start, end))
-    # Observed days come from the product-day table the index already shuffles (its exchange is
-    # reused), not from a second scan of the facts.
-    totals = weighted_total(leaf_days, leaves, spark, start, end, observed=daily.select("date").distinct())
+    totals = weighted_total(leaf_days, leaves, spark, start, end, observed=_observed_days(daily))
     return mask_empty_days(totals, start)
 
 
+def _observed_days(daily: DataFrame) -> DataFrame:
+    """Days with at least one daily price, from the product-day table (already reduced per day)."""
+    return daily.select("date").distinct()
+
+
 def chained_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT_END, gaps: str = "skip") -> DataFrame:
     """Running product of the rounded day-over-day values, undefined days dropped; not rounded."""
     return running_product(daily_link_index(prices, goods, categories, start, end, gaps))
