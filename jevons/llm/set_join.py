@@ -18,7 +18,8 @@ A group of near copies thus costs about as many comparisons as it has members.
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ from jevons.llm.components import connected_components
 from jevons.llm.rows import SLICE, map_rows, saved
 
 #: Most frequent shingles whose counts order the sets; a summary of fixed size, whatever the input.
-FREQUENT = 1 << 17
-FREQUENT_PER_TASK = 1 << 15
+FREQUENT = 1 << 18
+FREQUENT_PER_TASK = 1 << 16
+SLOTS = 1 << 24  # of the bit map that picks texts to compare
 FOLD_AT = 1 << 21  # shingles a task holds before it sums them up
 
 BASE = 0x9E3779B97F4A7C15
@@ -161,17 +163,49 @@ def _band(size: Column, percent: int) -> Column:
     return F.floor(F.log(size.cast("double")) / float(np.log(100 / percent)) + 1e-9)
 
 
-def _similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact (a, b, shared, total) of pairs: sizes of intersection and union."""
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bit map of fixed size in which the (hashed) slot of every id is set."""
+    def mark(batches):
+        found = np.zeros(SLOTS, bool)
+        for batch in batches:
+            found[batch.column(0).to_numpy()] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(found).tobytes()], pa.binary())], ["bits"])
+
+    parts = ids.select(_slot("doc_id")).repartition(4).mapInArrow(mark, "bits BINARY").collect()
+    return np.bitwise_or.reduce([np.zeros(SLOTS // 8, np.uint8), *(np.frombuffer(p["bits"], np.uint8) for p in parts)])
+
+
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(SLOTS))
+
+
+def _similarity(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """Exact (a, b, shared, total) of pairs of classes: sizes of intersection and union.
+
+    Only the texts that stand for a class in ``pairs`` are read into sets. They are picked by a bit
+    map while the texts are scanned, so that texts are not shuffled; what it lets through in excess
+    finds no pair.
+    """
+    needed = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+    bits = np.unpackbits(_marked(needed.join(classes, "set_key"))).view(bool)
+
+    def pack(texts):
+        for slot, text in texts:
+            if bits[slot]:
+                found = shingles(text or "", width)
+                yield _set_key(found), found.tobytes()
+
     def overlap(rows):
         for a, b, left, right in rows:
             x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
             shared = len(np.intersect1d(x, y, assume_unique=True))
             yield a, b, shared, len(x) + len(y) - shared
 
+    sets = saved(map_rows(docs.select(_slot("doc_id"), "text"), pack, "id BIGINT, shingles BINARY"), "sets")
     both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a"))
-    return map_rows(both.select("a", "b", "left", "right"), overlap, "a BIGINT, b BIGINT, shared BIGINT, total BIGINT")
+    schema = "a BIGINT, b BIGINT, shared BIGINT, total BIGINT"
+    return saved(map_rows(both.select("a", "b", "left", "right"), overlap, schema), "compared").distinct()
 
 
 def _can_link(a: str, b: str, percent: int) -> Column:
@@ -180,8 +214,8 @@ def _can_link(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * left >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def _linked_classes(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of the classes that are linked to others."""
+def _linked_classes(index: DataFrame, similarity: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """(node, component) of the classes that are linked to others; ``similarity`` compares pairs."""
     size, left = F.col("size"), F.col("size") - F.col("position")
     reach = F.least(F.floor(size * 100 / percent), F.floor((100 + percent) * left / percent) - size)
     lowest = _band(F.ceil(size * percent / 100), percent)
@@ -194,7 +228,7 @@ def _linked_classes(index: DataFrame, sets: DataFrame, percent: int) -> DataFram
     led = probes.alias("p").join(leaders.select("shingle", "band", "l.*").alias("l"), ["shingle", "band"])
     first = led.where((F.col("p.id") != F.col("l.id")) & _can_link("p", "l", percent)).select(
         F.least("p.id", "l.id").alias("a"), F.greatest("p.id", "l.id").alias("b")).distinct()
-    compared = saved(_similarity(first, sets), "compared")
+    compared = similarity(saved(first, "pairs"))
     is_link = F.col("shared") * 100 >= F.col("total") * percent
     links = compared.where(is_link).select("a", "b")
     groups = connected_components(links)
@@ -222,7 +256,7 @@ def _linked_classes(index: DataFrame, sets: DataFrame, percent: int) -> DataFram
             & (F.col("p.id") != F.col("q.leader")) & (F.col("q.id") != F.col("q.leader"))
         ).select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b"))
         others = found if others is None else others.union(found)
-    more = _similarity(others.distinct(), sets).where(is_link).select("a", "b")
+    more = similarity(saved(others.distinct(), "pairs")).where(is_link).select("a", "b")
     return connected_components(links.union(more))
 
 
@@ -251,17 +285,7 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     shared = entries.withColumns({"least": keys[0], "most": keys[1]}).where("least <> most").distinct()
     index = saved(shared.select("shingle", F.col("set_key").alias("id"), "size", "position"), "index")
 
-    def pack(texts):
-        for (text,) in texts:
-            found = shingles(text or "", width)
-            yield _set_key(found), found.tobytes()
-
-    needed = index.select(F.col("id").alias("set_key")).distinct().join(classes, "set_key").select(
-        F.col("doc_id").alias("needed_id"))
-    texts = docs.select("doc_id", "text").join(needed, F.expr("doc_id <=> needed_id"), "left_semi").select("text")
-    found = map_rows(texts, pack, "id BIGINT, shingles BINARY")
-    sets = saved(found.dropDuplicates(["id"]), "sets")
-    groups = _linked_classes(index, sets, percent)
+    groups = _linked_classes(index, partial(_similarity, docs=docs, classes=classes, width=width), percent)
     grouped = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
