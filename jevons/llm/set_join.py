@@ -7,10 +7,8 @@ first few, so only those are indexed. Two relations between sets then save work:
 * Lists are cut into blocks by set size. From its position in a set, a shingle tells how much can
   still be shared after it, hence how large a partner may be; blocks beyond that are skipped.
 * Sets in a block are first compared with one leader. Sets similar to the leader already belong
-  together and are not compared with each other. The others are compared with the rest of the
-  block only where their similarity to the leader allows it: by the triangle inequality of the
-  Jaccard distance, two sets whose similarities to the leader differ by more than the threshold's
-  distance cannot be linked.
+  together and are not compared with each other. For the others, what they share with the leader
+  bounds what they can share with the rest, and only pairs within that bound are compared.
 
 A group of near copies thus costs about as many comparisons as it has members.
 """
@@ -233,31 +231,51 @@ def _linked_classes(index: DataFrame, similarity: Callable[[DataFrame], DataFram
     links = compared.where(is_link).select("a", "b")
     groups = connected_components(links)
 
-    distance = 1 - F.col("shared") / F.col("total")
-    to_leader = compared.select("a", "b", distance.alias("distance")).union(compared.select("b", "a", distance))
+    own = groups.select(F.col("node").alias("id"), F.col("component").alias("own"))
+    more = similarity(saved(_open_pairs(blocks, probes, leaders, compared, own, percent), "pairs"))
+    return connected_components(links.union(more.where(is_link).select("a", "b")))
+
+
+def _open_pairs(blocks: DataFrame, probes: DataFrame, leaders: DataFrame, compared: DataFrame, own: DataFrame,
+                percent: int) -> DataFrame:
+    """Pairs in a common block that the comparisons with leaders leave undecided.
+
+    Such a pair lies in different groups, so at least one of the two is not in the leader's group. If
+    both share most of their shingles with the leader, they meet once under that leader, and what
+    they can have in common follows from the counts known already: at most the smaller part shared
+    with the leader and the smaller part outside it. All other pairs meet in their blocks.
+    """
+    size = (F.col("total") + F.col("shared")) / 2  # mean size of the two sets: enough to tell a large share
+    known = compared.withColumn("close", F.col("shared") >= 0.6 * size)
+    sides = known.select("a", "b", "shared", "close").union(known.select("b", "a", "shared", "close"))
+    lead = leaders.select("shingle", "band", F.col("l.id").alias("leader"))
+    group = own.select(F.col("id").alias("leader"), F.col("own").alias("led"))
 
     def placed(entries: DataFrame) -> DataFrame:
-        """Entries with their group, that of the block's leader, and the distance to the leader."""
-        own = groups.select(F.col("node").alias("id"), F.col("component").alias("own"))
-        lead = leaders.select("shingle", "band", F.col("l.id").alias("leader"))
-        out = entries.join(lead, ["shingle", "band"]).join(own, "id", "left").join(
-            own.select(F.col("id").alias("leader"), F.col("own").alias("led")), "leader", "left").join(
-            to_leader.select(F.col("a").alias("id"), F.col("b").alias("leader"), "distance"), ["id", "leader"], "left")
-        return out.withColumns({
-            "own": F.coalesce("own", "id"), "led": F.coalesce("led", "leader"),
-            "distance": F.when(F.col("id") == F.col("leader"), 0.0).otherwise(F.col("distance"))})
+        """Entries with their group, the leader's group, and what they share with the leader."""
+        return (entries.join(lead, ["shingle", "band"]).join(own, "id", "left").join(group, "leader", "left")
+                .join(sides.select(F.col("a").alias("id"), F.col("b").alias("leader"), "shared", "close"),
+                      ["id", "leader"], "left").where("id <> leader")
+                .withColumns({"own": F.coalesce("own", "id"), "led": F.coalesce("led", "leader"),
+                              "close": F.coalesce("close", F.lit(False))}))
+
+    def met(left: DataFrame, right: DataFrame, keys: list[str], condition: Column) -> DataFrame:
+        """Pairs of different groups, at least one of them outside the leader's."""
+        found = None
+        for p, q in ((left.where("own <> led"), right), (left.where("own = led"), right.where("own <> led"))):
+            part = p.alias("p").join(q.alias("q"), keys).where((F.col("p.own") != F.col("q.own")) & condition).select(
+                F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b"))
+            found = part if found is None else found.union(part)
+        return found
 
     all_blocks, all_probes = saved(placed(blocks), "blocks"), saved(placed(probes), "probes")
-    apart = F.coalesce(F.abs(F.col("p.distance") - F.col("q.distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-    others = None
-    for p, q in ((all_probes.where("own <> led"), all_blocks), (all_probes, all_blocks.where("own <> led"))):
-        found = p.alias("p").join(q.alias("q"), ["shingle", "band"]).where(
-            (F.col("p.own") != F.col("q.own")) & _can_link("p", "q", percent) & apart
-            & (F.col("p.id") != F.col("q.leader")) & (F.col("q.id") != F.col("q.leader"))
-        ).select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b"))
-        others = found if others is None else others.union(found)
-    more = similarity(saved(others.distinct(), "pairs")).where(is_link).select("a", "b")
-    return connected_components(links.union(more))
+    members = saved(all_blocks.union(all_probes).where("close").select(
+        "leader", "id", "own", "led", "size", "shared").distinct(), "members")
+    possible = F.least("p.shared", "q.shared") + F.least(F.col("p.size") - F.col("p.shared"), F.col("q.size") - F.col("q.shared"))
+    under_leader = met(members, members, ["leader"], (100 + percent) * possible >= percent * (F.col("p.size") + F.col("q.size")))
+    in_block = met(all_probes, all_blocks, ["shingle", "band"],
+                   _can_link("p", "q", percent) & ~(F.col("p.close") & F.col("q.close")))
+    return under_leader.union(in_block).distinct()
 
 
 def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
