@@ -1,5 +1,5 @@
 """Column expressions shared by the jobs."""
 
-from jevons.functions.columns import log_or_zero, parse_date, parse_price, round4, unix_day, utc_date
+from jevons.functions.columns import is_positive_number, parse_date, parse_price, round4, unix_day
 
-__all__ = ["log_or_zero", "parse_date", "parse_price", "round4", "unix_day", "utc_date"]
+__all__ = ["is_positive_number", "parse_date", "parse_price", "round4", "unix_day"]

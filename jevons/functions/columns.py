@@ -43,27 +43,23 @@ def trim_ws(c) -> Column:
 def parse_price(c, precision: int = 12, scale: int = 2) -> Column:
     """The price written in ``c`` as a decimal, NULL when it is not a plain decimal number."""
     t = trim_ws(c)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(f"decimal({precision + 8},{scale + 6})")).try_cast(
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)")).try_cast(
         f"decimal({precision},{scale})"
     )
 
 
+def is_positive_number(c) -> Column:
+    """Whether ``c`` is written as a plain decimal number above 0, however small or large."""
+    t = trim_ws(c)
+    return F.coalesce(t.rlike(DECIMAL_TEXT) & ~t.startswith("-") & t.rlike("[1-9]"), F.lit(False))
+
+
 def round4(c) -> Column:
     """Round half to even at four decimals the way NumPy does: rint(x * 1e4) / 1e4."""
     return F.rint(_col(c) * F.lit(1e4)) / F.lit(1e4)
 
 
-def log_or_zero(price) -> Column:
-    """ln(price) for a positive price and 0.0 for a zero price (tracked separately by the caller)."""
-    p = _col(price).cast("double")
-    return F.when(p > 0, F.ln(p)).otherwise(F.lit(0.0))
-
-
 def unix_day(ts) -> Column:
     """Days since 1970-01-01 of the UTC calendar date of an instant, independent of session time zone."""
     return F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int")
 
-
-def utc_date(ts) -> Column:
-    """The UTC calendar date of a timestamp, independent of the session time zone."""
-    return F.date_from_unix_date(unix_day(ts))

@@ -63,8 +63,3 @@ def index_series_summary(archive: DataFrame) -> DataFrame:
         F.col("_high.day").alias("max_day"),
     )
 
-
-def series_for_export(archive: DataFrame) -> DataFrame:
-    """Saved rows (run_id, day, cpi) with NULL values kept, ready to be written per run."""
-    return archive.select("run_id", "day", "cpi")
-

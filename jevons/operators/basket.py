@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jevons.operators.sizing import broadcast_if_small
 
 LEAF_LEVEL = 3
 
@@ -31,14 +30,14 @@ def leaves_by_level(categories: DataFrame, leaf_level: int = LEAF_LEVEL) -> Data
 
 def leaves_by_structure(categories: DataFrame) -> DataFrame:
     """Categories that no row names as parent, at any level, with hierarchy and weight."""
-    return categories.join(broadcast_if_small(_parents(categories)), "category_id", "left_anti").select(
+    return categories.join(_parents(categories), "category_id", "left_anti").select(
         "category_id", "hierarchy", "weight"
     )
 
 
 def leaf_rule_diff(categories: DataFrame, leaf_level: int = LEAF_LEVEL) -> DataFrame:
     """Categories that are a leaf under exactly one of the two rules."""
-    parents = broadcast_if_small(_parents(categories).withColumn("is_parent", F.lit(True)))
+    parents = _parents(categories).withColumn("is_parent", F.lit(True))
     flagged = categories.join(parents, "category_id", "left").select(
         "category_id",
         "hierarchy",
@@ -55,5 +54,5 @@ def product_basket(goods: DataFrame, leaves: DataFrame) -> DataFrame:
     bounded by the size of the category tree and is broadcast after a size check.
     """
     return goods.select("product_id", "category_id").join(
-        broadcast_if_small(leaves.select("category_id", "weight")), "category_id"
+        leaves.select("category_id", "weight"), "category_id"
     ).select("product_id", "category_id", "weight")

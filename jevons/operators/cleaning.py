@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jevons.functions.columns import parse_date, parse_price, trim_ws
+from jevons.functions.columns import is_positive_number, parse_date, parse_price, trim_ws
 
 CLEAN_COLUMNS = ("file_name", "line_no", "product_id", "category_id", "name", "price", "date")
 
@@ -36,9 +36,10 @@ def _checked(lines: DataFrame) -> DataFrame:
 def _reason() -> F.Column:
     return (
         F.when(F.col("_date").isNull(), F.lit("bad_date"))
-        .when(F.col("_price").isNull() | (F.col("_price") <= 0), F.lit("bad_price"))
+        .when(~is_positive_number("price"), F.lit("bad_price"))
         .when(~_present("product_id"), F.lit("missing_product"))
         .when(~_present("category_id"), F.lit("missing_category"))
+        .when(F.col("_price").isNull(), F.lit("price_too_large"))
     )
 
 

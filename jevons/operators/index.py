@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from jevons.functions.columns import round4
 from jevons.operators.prices import _run_end, date_spine, observations
-from jevons.operators.sizing import broadcast_if_small
 from jevons.sources.tables import as_date
 
 
@@ -34,10 +33,9 @@ def _is_zero(c) -> F.Column:
     return (F.col(c) == 0).cast("int")
 
 
-def _checked(price_col: str) -> F.Column:
-    """The price as double, raising an error inside the plan if it is negative."""
-    p = F.col(price_col)
-    return F.when(p < 0, F.raise_error(F.lit("negative price in index input"))).otherwise(p).cast("double")
+def _usable(daily: DataFrame) -> DataFrame:
+    """Daily prices without negative ones, which count as not observed; ``validate_inputs`` counts them."""
+    return daily.where(F.col("price") >= 0)
 
 
 def _leaf_state(events: DataFrame, basket: DataFrame) -> DataFrame:
@@ -63,8 +61,8 @@ def fixed_base_leaf_days(daily: DataFrame, basket: DataFrame, start, end) -> Dat
     valid pairs is fixed for the whole range.
     """
     s = as_date(start)
-    obs = observations(daily).where((F.col("first_date") == s) & (F.col("first_price") > 0))
-    price, prev = _checked("price"), F.col("prev_price").cast("double")
+    obs = observations(_usable(daily)).where((F.col("first_date") == s) & (F.col("first_price") > 0))
+    price, prev = F.col("price").cast("double"), F.col("prev_price").cast("double")
     base = F.col("first_price").cast("double")
     rel_now = F.when(price > 0, F.ln(price / base)).otherwise(F.lit(0.0))
     rel_prev = F.when(prev > 0, F.ln(prev / base)).otherwise(F.lit(0.0))
@@ -102,8 +100,8 @@ def link_leaf_days(daily: DataFrame, basket: DataFrame, start, end) -> DataFrame
     after its first observation. Days without a member observation have GM 1 while any pair is
     valid. Empty days are not masked here.
     """
-    obs = observations(daily)
-    price, prev = _checked("price"), F.col("prev_price").cast("double")
+    obs = observations(_usable(daily))
+    price, prev = F.col("price").cast("double"), F.col("prev_price").cast("double")
     valid_prev = F.col("prev_price").isNotNull() & (prev > 0)
     events = obs.select(
         "product_id",
@@ -154,7 +152,7 @@ def weighted_total(leaf_days: DataFrame, leaves: DataFrame, spark, start, end, o
     The calendar and the observed days are unioned into the same per-day aggregation instead of
     being joined, so the whole daily total is one shuffle of at most leaves x days rows.
     """
-    w = broadcast_if_small(leaves.select("category_id", F.col("weight").cast("double").alias("w")))
+    w = leaves.select("category_id", F.col("weight").cast("double").alias("w"))
     parts = leaf_days.join(w, "category_id").select(
         "date", (F.col("price_index") * F.col("w")).alias("v"), F.lit(1).alias("k"), F.lit(0).alias("seen")
     )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from jevons.functions.columns import unix_day
 from jevons.operators.basket import leaves_by_level, leaves_by_structure
 from jevons.operators.prices import date_spine, observed_dates
-from jevons.operators.sizing import broadcast_if_small
 from jevons.sources.tables import as_date
 
 log = logging.getLogger("jevons.quality")
@@ -46,7 +45,7 @@ def validate_inputs(categories: DataFrame, goods: DataFrame, prices: DataFrame)
         _rule(
             "category_parent_missing",
             categories.where(F.col("parent").isNotNull() & (F.col("parent") != -1))
-            .join(broadcast_if_small(cat_ids.withColumnRenamed("category_id", "parent")), "parent", "left_anti")
+            .join(cat_ids.withColumnRenamed("category_id", "parent"), "parent", "left_anti")
             .agg(F.count(F.lit(1)).alias("n")),
         ),
         _rule("category_weight_negative", categories.agg(F.count_if(F.col("weight") < 0).alias("n"))),
@@ -66,7 +65,7 @@ def validate_inputs(categories: DataFrame, goods: DataFrame, prices: DataFrame)
         F.count_if(F.length("name") > NAME_MAX_CHARS).alias("long"),
     )
     simple = per_category.agg(F.sum("f").alias("f"), F.sum("neg").alias("neg"), F.sum("long").alias("long"))
-    leaves = broadcast_if_small(leaves_by_structure(categories).select("category_id"))
+    leaves = leaves_by_structure(categories).select("category_id")
     rules += [
         _rule("price_key_repeated", per_key.where(F.col("rows") > 1).agg(F.sum("rows").alias("n"))),
         _rule("price_field_null", simple, "f"),

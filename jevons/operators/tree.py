@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jevons.operators.sizing import broadcast_if_small
 from jevons.session import checkpoint_root
 
 
@@ -26,7 +25,7 @@ def category_paths(categories: DataFrame) -> DataFrame:
     the path; ``root_id`` is then NULL. ``level_ok`` holds when the path is whole and its length
     equals the stored hierarchy.
     """
-    links = broadcast_if_small(
+    links = (
         categories.select(F.col("category_id").alias("cur"), F.col("parent").alias("next_parent")).dropDuplicates(["cur"])
     )
     state = categories.select(

@@ -12,6 +12,8 @@ parameters, and returns a DataFrame; nothing is collected to the driver. Shared
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,6 @@ from jevons.operators.index import (
     weighted_total,
 )
 from jevons.operators.prices import daily_prices, date_spine, observations, two_date_prices
-from jevons.operators.sizing import broadcast_if_small
 from jevons.sources.tables import as_date
 
 
@@ -78,7 +79,8 @@ def daily_link_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT
 
 def _observed_days(daily: DataFrame) -> DataFrame:
     """Days with at least one daily price, from the product-day table (already reduced per day)."""
-    return daily.select("date").distinct()
+    # Naming all columns keeps this branch equal to the index's, so Spark reduces the prices only once.
+    return daily.where("product_id IS NOT NULL AND price IS NOT NULL").select("date").distinct()
 
 
 def chained_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT_END, gaps: str = "skip") -> DataFrame:
@@ -114,7 +116,7 @@ def category_chain_index(prices, goods, categories, start=DEFAULT_START, end=DEF
 def normalized_chain_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Weight-normalised average of the chained leaf indexes present each day; not rounded."""
     chains = category_chain_index(prices, goods, categories, start, end)
-    w = broadcast_if_small(
+    w = (
         leaves_by_level(categories).where(F.col("weight").isNotNull()).select(
             "category_id", F.col("weight").cast("double").alias("w")
         )
@@ -141,7 +143,7 @@ def two_date_category_index(prices, goods, categories, start_date=DEFAULT_START,
         F.avg(F.ln(ratio)).alias("mean_log"),
         F.count(F.lit(1)).alias("n_pairs"),
     )
-    return per_leaf.join(broadcast_if_small(leaves.select("category_id", "weight")), "category_id").select(
+    return per_leaf.join(leaves.select("category_id", "weight"), "category_id").select(
         "category_id",
         F.when(F.col("any_zero") == 1, F.lit(0.0)).otherwise(F.exp("mean_log")).alias("price_index"),
         F.col("n_pairs").cast("bigint").alias("n_pairs"),
@@ -158,9 +160,15 @@ def two_date_index(prices, goods, categories, start_date=DEFAULT_START, end_date
     )
 
 
+def as_date_value(day) -> dt.date:
+    return day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+
+
 def price_index(prices, goods, categories, method: str = "chain", start=DEFAULT_START, end=DEFAULT_END,
                 base_date=None) -> DataFrame:
     """Single entry point: ``method='fixed'`` (base ``base_date``, default ``start``) or ``'chain'``."""
+    if base_date is not None and as_date_value(base_date) > as_date_value(start):
+        raise ValueError("base_date must not be after start")
     if method == "fixed":
         base = start if base_date is None else base_date
         series = fixed_base_index(prices, goods, categories, base, end)
@@ -182,7 +190,7 @@ def weight_coverage(prices, goods, categories, start=DEFAULT_START, end=DEFAULT_
     """Per day: leaf count, leaves with a valid fixed-base pair and their total weight."""
     leaves, basket = _basket(goods, categories)
     leaf_days = fixed_base_leaf_days(daily_prices(prices, start, end), basket, start, end)
-    w = broadcast_if_small(leaves.select("category_id", "weight"))
+    w = leaves.select("category_id", "weight")
     per_day = leaf_days.join(w, "category_id").groupBy("date").agg(
         F.count(F.lit(1)).alias("leaves_covered"), F.sum("weight").alias("covered_weight")
     )
@@ -208,7 +216,6 @@ def top_level_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT_
     leaf_root = leaves.join(paths, "category_id").join(roots, "root_id").select(
         "category_id", "root_id", F.col("weight").cast("double").alias("w")
     )
-    leaf_root = broadcast_if_small(leaf_root)
     den = leaf_root.groupBy("root_id").agg(F.sum("w").alias("den"))
     leaf_days = fixed_base_leaf_days(daily_prices(prices, start, end), basket, start, end)
     num = leaf_days.join(leaf_root, "category_id").groupBy("root_id", "date").agg(
@@ -316,7 +323,7 @@ def sub_index_by_level(prices, goods, categories, level: int = 2, start=DEFAULT_
     from jevons.operators.tree import category_paths
 
     leaves, basket = _basket(goods, categories)
-    levels = broadcast_if_small(categories.select(F.col("category_id").alias("node"), F.col("hierarchy").alias("node_level")))
+    levels = categories.select(F.col("category_id").alias("node"), F.col("hierarchy").alias("node_level"))
     paths = category_paths(categories).where(~F.col("broken")).select(
         "category_id", F.posexplode("path").alias("pos", "node")
     )
@@ -328,7 +335,7 @@ def sub_index_by_level(prices, goods, categories, level: int = 2, start=DEFAULT_
         .where(F.col("_rank") == 1)
         .select("category_id", F.col("node").alias("owner_id"))
     )
-    leaf_owner = broadcast_if_small(
+    leaf_owner = (
         leaves.join(owner, "category_id").select("category_id", "owner_id", F.col("weight").cast("double").alias("w"))
     )
     den = leaf_owner.groupBy("owner_id").agg(F.sum("w").alias("den"))

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from jevons import DEFAULT_END, DEFAULT_START
 
 
+def price_slices(start, end, partitions: int) -> dict[str, str]:
+    """JDBC options that read a date range in parallel slices; date bounds must be given as text."""
+    return {"partitionColumn": "date", "lowerBound": str(start), "upperBound": str(end), "numPartitions": str(partitions)}
+
+
 def read_database_tables(spark: SparkSession, url: str, properties: dict, start=DEFAULT_START, end=DEFAULT_END,
                          partitions: int = 32, categories_table: str = "categories", products_table: str = "products",
                          prices_table: str = "prices") -> dict[str, DataFrame]:
@@ -21,13 +26,6 @@ def read_database_tables(spark: SparkSession, url: str, properties: dict, start=
         "category_id", "name", "weight", "hierarchy", "parent"
     )
     products = spark.read.jdbc(url, products_table, properties=properties)
-    prices = spark.read.jdbc(
-        url,
-        prices_table,
-        column="date",
-        lowerBound=str(start),
-        upperBound=str(end),
-        numPartitions=partitions,
-        properties=properties,
-    ).where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    slices = price_slices(start, end, partitions)
+    prices = spark.read.format("jdbc").options(url=url, dbtable=prices_table, **slices, **properties).load().where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     return {"categories": categories, "products": products, "prices": prices}

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 BOM = "﻿"
 # Columns of a landed daily price file, looked up by header name.
 PRICE_FILE_COLUMNS = ("product_id", "category_id", "name", "price", "change_date", "shop")
-# Widest landed file accepted, in columns.
-MAX_FILE_COLUMNS = 32
+# Quotes inside a quoted field are doubled, as other CSV tools write and read them.
+QUOTING = {"quote": '"', "escape": '"'}
 
 
 def _charset(spark: SparkSession, encoding: str) -> str:
@@ -45,6 +45,7 @@ def write_csv(df: DataFrame, path: str, *, bom: bool = False, encoding: str = "U
         .option("encoding", _charset(df.sparkSession, encoding))
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .options(**QUOTING)
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -52,26 +53,27 @@ def write_csv(df: DataFrame, path: str, *, bom: bool = False, encoding: str = "U
 
 
 def read_csv(spark: SparkSession, path: str, schema, *, encoding: str = "UTF-8", header: bool = True) -> DataFrame:
-    """Read CSV with an explicit schema (no inference); a leading byte-order mark is dropped."""
+    """Read CSV with an explicit schema (no inference); a leading byte-order mark is dropped.
+
+    Quoted fields may hold commas, doubled quotes and line breaks.
+    """
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("encoding", _charset(spark, encoding))
         .option("enforceSchema", True)
+        .option("multiLine", True)
+        .options(**QUOTING)
         .csv(path)
     )
 
 
-CSV_TEXT_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_FILE_COLUMNS)])
-
-
-def csv_fields(rows: DataFrame) -> DataFrame:
-    """A CSV scan read with ``CSV_TEXT_SCHEMA`` as (file_name, block, fields array)."""
-    return rows.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.array(*[F.col(f"_c{i}") for i in range(MAX_FILE_COLUMNS)]).alias("fields"),
-    )
+def header_width(spark: SparkSession, paths: str | list[str]) -> int:
+    """Columns of the widest header line, a line that names a price-file column, among the files."""
+    line = F.lower(F.col("value"))
+    is_header = line.contains(PRICE_FILE_COLUMNS[0]) & line.contains(PRICE_FILE_COLUMNS[3])
+    widest = spark.read.text(paths).where(is_header).agg(F.max(F.size(F.split("value", ",")))).first()[0]
+    return widest or len(PRICE_FILE_COLUMNS)
 
 
 def read_price_folder(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
@@ -80,14 +82,29 @@ def read_price_folder(spark: SparkSession, folder: str, encoding: str = "UTF-8")
     Columns are matched by header name per file, so files with reordered columns read correctly.
     Output: file_name, line_no and the price-file columns (NULL when a file lacks one).
     """
+    return read_price_files(spark, os.path.join(folder, "*.csv"), encoding)
+
+
+def read_price_files(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """Lines of the named price files, of any width, as ``read_price_folder`` returns them.
+
+    Fields may hold line breaks, so each file is read by one task; daily files are small.
+    """
+    names = [f"_c{i}" for i in range(header_width(spark, paths))]
     raw = (
-        spark.read.schema(CSV_TEXT_SCHEMA)
+        spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names]))
         .option("header", False)
         .option("encoding", _charset(spark, encoding))
         .option("mode", "PERMISSIVE")
-        .csv(os.path.join(folder, "*.csv"))
+        .option("multiLine", True)
+        .options(**QUOTING)
+        .csv(paths)
     )
-    return number_lines(csv_fields(raw))
+    return number_lines(raw.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.array(*names).alias("fields"),
+    ))
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
@@ -98,7 +115,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     row's place in its split is its id minus the split's smallest id. Only the per-split minimum
     and row count (one row per split) are aggregated and broadcast back, so the lines themselves
     are never shuffled (with adaptive execution on, which turns these joins into broadcasts).
-    ``raw`` must come straight from a file scan, as ``csv_fields`` gives it.
+    ``raw`` must come straight from a file scan.
     """
     rows = raw.withColumn("_id", F.monotonically_increasing_id())
     blocks = rows.groupBy("file_name", "block").agg(
@@ -189,11 +206,3 @@ def register_csv_table(spark: SparkSession, name: str, path: str, schema, encodi
     df.createOrReplaceTempView(name)
     return df
 
-
-def union_price_batches(batches) -> DataFrame:
-    """Append price batches by column name, keeping duplicates; a column a batch lacks is NULL."""
-    batches = list(batches)
-    out = batches[0]
-    for b in batches[1:]:
-        out = out.unionByName(b, allowMissingColumns=True)
-    return out

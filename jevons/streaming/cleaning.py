@@ -26,24 +26,24 @@ CLEAN_SCHEMA = (
 )
 
 
-def price_file_stream(spark: SparkSession, landing: str, encoding: str = "UTF-8",
+def price_file_stream(spark: SparkSession, landing: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the ``*.csv`` files landing directly in ``landing``, as raw CSV fields."""
+    """A stream of the paths of ``*.csv`` files landing directly in ``landing``; contents are not read."""
     reader = (
-        spark.readStream.schema(files.CSV_TEXT_SCHEMA)
-        .option("header", False)
-        .option("encoding", files._charset(spark, encoding))
+        spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .option("pathGlobFilter", "*.csv")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return files.csv_fields(reader.csv(landing))
+    return reader.load(landing).select("path")
 
 
-def _clean_batch(out: str):
+def _clean_batch(out: str, encoding: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_price_lines(files.number_lines(batch))
-        write_batch(cleaned, out, batch_id)
+        paths = [r["path"] for r in batch.collect()]  # names of the files new in this batch
+        if paths:
+            write_batch(clean_price_lines(files.read_price_files(batch.sparkSession, paths, encoding)), out, batch_id)
 
     return handle
 
@@ -68,8 +68,8 @@ def committed_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
 
 
 def _query(spark, landing, out, checkpoint, encoding, max_files_per_trigger):
-    stream = price_file_stream(spark, landing, encoding, max_files_per_trigger)
-    return stream.writeStream.foreachBatch(_clean_batch(out)).option("checkpointLocation", checkpoint)
+    stream = price_file_stream(spark, landing, max_files_per_trigger)
+    return stream.writeStream.foreachBatch(_clean_batch(out, encoding)).option("checkpointLocation", checkpoint)
 
 
 def run_clean_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, encoding: str = "UTF-8",

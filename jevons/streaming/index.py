@@ -185,11 +185,14 @@ def extend_chained_index(prices: DataFrame, goods: DataFrame, categories: DataFr
     """
     spark = prices.sparkSession
     pointer = versions.latest(spark, store, order="number")
-    loaded = prices.where(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp"))
+    # The cut is read in the session's time zone, whatever zone this Python process is in, and kept as an instant.
+    cut = F.lit(str(loaded_before)).cast("timestamp")
+    cut_micros = spark.range(1).select(F.unix_micros(cut)).first()[0]
+    loaded = prices.where(F.col("loaded_at") < cut)
     if pointer is None:
         resume, version, old = _as_date(start), 0, None
     else:
-        prev_cut = F.lit(pointer["loaded_before"]).cast("timestamp")
+        prev_cut = F.timestamp_micros(F.lit(int(pointer["loaded_before"])))
         fresh = loaded.where(F.col("loaded_at") >= prev_cut).agg(F.min("date")).first()[0]
         last_day = dt.date.fromisoformat(pointer["last_day"]) + dt.timedelta(days=1)
         resume = last_day if fresh is None else min(fresh, last_day)
@@ -213,6 +216,6 @@ def extend_chained_index(prices: DataFrame, goods: DataFrame, categories: DataFr
         series = kept.unionByName(tail.where(F.col("date") >= F.lit(resume)))
     key = f"v{version:06d}-{versions.new_id()}"
     series.write.mode("errorifexists").parquet(os.path.join(store, key))
-    versions.commit(spark, store, key, number=f"{version:06d}", last_day=as_of_day, loaded_before=loaded_before)
+    versions.commit(spark, store, key, number=f"{version:06d}", last_day=as_of_day, loaded_before=cut_micros)
     _advance_fence(loaded, snap, snapshot, fence, start, as_of_day, _as_date(as_of_day), lateness_days, store)
     return spark.read.parquet(os.path.join(store, key))

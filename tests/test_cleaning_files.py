@@ -132,21 +132,22 @@ def test_transcode_keeps_values(spark, tmp_path):
     assert tuple(row) == ("600000000001", "2101010000", "苹果　大号 ", None, "7.00")
 
 
-def test_line_numbers_survive_split_files(spark, tmp_path):
+def test_line_numbers_hold_for_files_spread_over_tasks(spark, tmp_path):
     landing = str(tmp_path / "big")
     os.makedirs(landing)
-    # A made-up file large enough to be read as many splits.
-    with open(os.path.join(landing, "daily_20250517_000.csv"), "w", encoding="utf-8") as fh:
-        fh.write(",".join(HEADER) + "\n")
-        for i in range(2, 6002):
-            fh.write(f"{i},111,item {i},{i % 97 + 1}.50,2025-05-17\n")
+    # Made-up files. Quoted fields may hold line breaks, so a file is never split, but files are read in parallel.
+    for day in range(17, 21):
+        with open(os.path.join(landing, f"daily_202505{day}_000.csv"), "w", encoding="utf-8") as fh:
+            fh.write(",".join(HEADER) + "\n")
+            for i in range(2, 6002):
+                fh.write(f"{i},111,item {i},{i % 97 + 1}.50,2025-05-{day}\n")
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
         lines = files.read_price_folder(spark, landing)
         assert lines.rdd.getNumPartitions() > 1
-        got = lines.select("line_no", "product_id").collect()
+        got = lines.select("file_name", "line_no", "product_id").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    assert len(got) == 6000
+    assert len({(r["file_name"], r["line_no"]) for r in got}) == len(got) == 4 * 6000
     assert all(int(r["product_id"]) == r["line_no"] for r in got)

@@ -65,10 +65,18 @@ def test_zero_current_price_zeroes_its_leaf(spark):
     assert got[21] == pytest.approx(1.2148, abs=5e-5)
 
 
-def test_negative_price_stops_the_index(spark):
-    rows = PRICE_ROWS + [(22, 4, "-1")]
-    with pytest.raises(Exception):
-        indexes.fixed_base_index(*frames(spark, rows=rows), "2025-05-18", END).collect()
+@pytest.mark.parametrize("product", [4, 999])  # in the basket, and unknown
+@pytest.mark.parametrize("index", [indexes.fixed_base_index, indexes.daily_link_index])
+def test_negative_price_counts_as_not_observed(spark, index, product):
+    rows = PRICE_ROWS + [(22, product, "-1")]
+    without = [r for r in rows if r[2] != "-1"] + [(22, 999, "5")]  # the day itself stays an observed one
+    got = index(*frames(spark, rows=rows), "2025-05-18", END).collect()
+    assert got == index(*frames(spark, rows=without), "2025-05-18", END).collect()
+
+
+def test_base_date_after_start_is_refused(spark):
+    with pytest.raises(ValueError):
+        indexes.price_index(*frames(spark), "fixed", START, END, base_date="2025-05-20")
 
 
 def test_category_chain_carries_over_days_without_links(spark):
