@@ -14,6 +14,11 @@ from jevons.session import work_path
 SLICE = 512  # rows turned into Python objects at a time
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in pieces that are small enough to be turned into Python objects."""
+    return (batch.slice(start, SLICE) for start in range(0, batch.num_rows, SLICE))
+
+
 def map_rows(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: str,
              setup: Callable[[], object] | None = None) -> DataFrame:
     """Run ``fn(rows)`` over slices of rows (tuples in column order); it yields output tuples.

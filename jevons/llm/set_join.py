@@ -7,17 +7,17 @@ first few, so only those are indexed. Two relations between sets then save work:
 * Lists are cut into blocks by set size. From its position in a set, a shingle tells how much can
   still be shared after it, hence how large a partner may be; blocks beyond that are skipped.
 * Sets in a block are first compared with one leader. Sets similar to the leader already belong
-  together and are not compared with each other. For the others, what they share with the leader
-  bounds what they can share with the rest, and only pairs within that bound are compared.
-
-A group of near copies thus costs about as many comparisons as it has members.
+  together and are not compared with each other. The others share much with the leader too, so what
+  they share with the rest follows from how each differs from the leader: only these few shingles
+  are kept and compared, block by block, and only links that join groups leave a block.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jevons.llm.components import connected_components
-from jevons.llm.rows import SLICE, map_rows, saved
+from jevons.llm.rows import SLICE, map_rows, saved, slices
 
 #: Most frequent shingles whose counts order the sets; a summary of fixed size, whatever the input.
 FREQUENT = 1 << 18
 FREQUENT_PER_TASK = 1 << 16
 SLOTS = 1 << 24  # of the bit map that picks texts to compare
 FOLD_AT = 1 << 21  # shingles a task holds before it sums them up
+TILE_SETS, TILE_SHINGLES = 256, 1 << 21  # about what one side of a block of comparisons holds
+CLOSE = 0.6  # share in common with a leader from which the differences from it are kept
 
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.zeros(256, bool)
@@ -178,7 +180,9 @@ def _slot(column: str) -> Column:
 
 
 def _similarity(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
-    """Exact (a, b, shared, total) of pairs of classes: sizes of intersection and union.
+    """Exact (a, b, shared, total, differing) of pairs of classes: sizes of intersection and union.
+
+    ``differing`` holds the shingles that only one of the two has, where they have much in common.
 
     Only the texts that stand for a class in ``pairs`` are read into sets. They are picked by a bit
     map while the texts are scanned, so that texts are not shuffled; what it lets through in excess
@@ -196,13 +200,15 @@ def _similarity(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: in
     def overlap(rows):
         for a, b, left, right in rows:
             x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            yield a, b, shared, len(x) + len(y) - shared
+            differing = np.setxor1d(x, y, assume_unique=True)
+            shared = (len(x) + len(y) - len(differing)) // 2
+            close = shared * 2 >= CLOSE * (len(x) + len(y))
+            yield a, b, shared, shared + len(differing), differing.tobytes() if close else None
 
     sets = saved(map_rows(docs.select(_slot("doc_id"), "text"), pack, "id BIGINT, shingles BINARY"), "sets")
     both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a"))
-    schema = "a BIGINT, b BIGINT, shared BIGINT, total BIGINT"
+    schema = "a BIGINT, b BIGINT, shared BIGINT, total BIGINT, differing BINARY"
     return saved(map_rows(both.select("a", "b", "left", "right"), overlap, schema), "compared").distinct()
 
 
@@ -232,50 +238,106 @@ def _linked_classes(index: DataFrame, similarity: Callable[[DataFrame], DataFram
     groups = connected_components(links)
 
     own = groups.select(F.col("node").alias("id"), F.col("component").alias("own"))
-    more = similarity(saved(_open_pairs(blocks, probes, leaders, compared, own, percent), "pairs"))
-    return connected_components(links.union(more.where(is_link).select("a", "b")))
+    led_links, open_pairs = _undecided(blocks, probes, leaders, compared, own, percent)
+    more = similarity(saved(open_pairs, "pairs")).where(is_link).select("a", "b")
+    return connected_components(links.union(led_links).union(more))
 
 
-def _open_pairs(blocks: DataFrame, probes: DataFrame, leaders: DataFrame, compared: DataFrame, own: DataFrame,
-                percent: int) -> DataFrame:
-    """Pairs in a common block that the comparisons with leaders leave undecided.
+def _undecided(blocks: DataFrame, probes: DataFrame, leaders: DataFrame, compared: DataFrame, own: DataFrame,
+               percent: int) -> tuple[DataFrame, DataFrame]:
+    """What the comparisons with leaders leave undecided: further links, and pairs still to compare.
 
-    Such a pair lies in different groups, so at least one of the two is not in the leader's group. If
-    both share most of their shingles with the leader, they meet once under that leader, and what
-    they can have in common follows from the counts known already: at most the smaller part shared
-    with the leader and the smaller part outside it. All other pairs meet in their blocks.
+    Undecided pairs of a block lie in different groups, so at least one of the two is not in the
+    leader's group. If both have much in common with the leader, they meet once under that leader
+    and their differences from it decide. All other pairs are returned for comparison.
     """
-    size = (F.col("total") + F.col("shared")) / 2  # mean size of the two sets: enough to tell a large share
-    known = compared.withColumn("close", F.col("shared") >= 0.6 * size)
-    sides = known.select("a", "b", "shared", "close").union(known.select("b", "a", "shared", "close"))
+    close = F.col("differing").isNotNull()
+    sides = compared.select("a", "b", close.alias("close")).union(compared.select("b", "a", close))
     lead = leaders.select("shingle", "band", F.col("l.id").alias("leader"))
     group = own.select(F.col("id").alias("leader"), F.col("own").alias("led"))
 
     def placed(entries: DataFrame) -> DataFrame:
-        """Entries with their group, the leader's group, and what they share with the leader."""
+        """Entries with their group, the leader's group, and whether they are close to the leader."""
         return (entries.join(lead, ["shingle", "band"]).join(own, "id", "left").join(group, "leader", "left")
-                .join(sides.select(F.col("a").alias("id"), F.col("b").alias("leader"), "shared", "close"),
+                .join(sides.select(F.col("a").alias("id"), F.col("b").alias("leader"), "close"),
                       ["id", "leader"], "left").where("id <> leader")
                 .withColumns({"own": F.coalesce("own", "id"), "led": F.coalesce("led", "leader"),
                               "close": F.coalesce("close", F.lit(False))}))
 
-    def met(left: DataFrame, right: DataFrame, keys: list[str], condition: Column) -> DataFrame:
-        """Pairs of different groups, at least one of them outside the leader's."""
-        found = None
-        for p, q in ((left.where("own <> led"), right), (left.where("own = led"), right.where("own <> led"))):
-            part = p.alias("p").join(q.alias("q"), keys).where((F.col("p.own") != F.col("q.own")) & condition).select(
-                F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b"))
-            found = part if found is None else found.union(part)
-        return found
-
     all_blocks, all_probes = saved(placed(blocks), "blocks"), saved(placed(probes), "probes")
-    members = saved(all_blocks.union(all_probes).where("close").select(
-        "leader", "id", "own", "led", "size", "shared").distinct(), "members")
-    possible = F.least("p.shared", "q.shared") + F.least(F.col("p.size") - F.col("p.shared"), F.col("q.size") - F.col("q.shared"))
-    under_leader = met(members, members, ["leader"], (100 + percent) * possible >= percent * (F.col("p.size") + F.col("q.size")))
-    in_block = met(all_probes, all_blocks, ["shingle", "band"],
-                   _can_link("p", "q", percent) & ~(F.col("p.close") & F.col("q.close")))
-    return under_leader.union(in_block).distinct()
+    pairs = None
+    for p, q in ((all_probes.where("own <> led"), all_blocks), (all_probes.where("own = led"), all_blocks.where("own <> led"))):
+        met = p.alias("p").join(q.alias("q"), ["shingle", "band"]).where(
+            (F.col("p.own") != F.col("q.own")) & _can_link("p", "q", percent) & ~(F.col("p.close") & F.col("q.close")))
+        met = met.select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b"))
+        pairs = met if pairs is None else pairs.union(met)
+
+    members = all_blocks.union(all_probes).where("close").select("leader", "id", "own", "led", "size").distinct()
+    differing = compared.where(close).select(F.col("a").alias("leader"), F.col("b").alias("id"), "differing")
+    differing = differing.union(differing.select("id", "leader", "differing"))
+    return _links_under_leaders(members, differing, percent), pairs.distinct()
+
+
+def _links_under_leaders(members: DataFrame, differing: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join different groups among the sets that are close to the same leader.
+
+    Two sets differ in exactly those shingles in which one of them, but not both, differs from the
+    leader. The members of a leader are dealt to tiles; each pair of tiles is one piece of work, and
+    its links form a forest, so it puts out fewer links than it has sets.
+    """
+    outside = F.col("own") != F.col("led")
+    tiles = members.groupBy("leader").agg(
+        F.count_if(outside).alias("open"),
+        F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("size") / TILE_SHINGLES)).alias("tiles")).where("open > 0")
+    dealt = saved(members.join(tiles, "leader").join(differing, ["leader", "id"])
+                  .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles")), "members")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
+    columns = ["leader", "left", "right", "side", "id", "own", "size", "differing"]
+    lefts = dealt.where(outside).withColumn("right", every).withColumns({"left": F.col("tile"), "side": F.lit(0)})
+    rights = dealt.withColumn("left", every).withColumns({"right": F.col("tile"), "side": F.lit(1)})
+
+    def join(batches):
+        rows = chain.from_iterable(zip(*(c.to_pylist() for c in part.columns), strict=True)
+                                   for batch in batches for part in slices(batch))
+        for _, work in groupby(rows, key=lambda r: r[:3]):
+            found = list(_joining_links([r[3:] for r in work], percent))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
+
+    work = lefts.select(columns).union(rights.select(columns)).repartition("leader", "left", "right")
+    return saved(work.sortWithinPartitions("leader", "left", "right").mapInArrow(join, "a BIGINT, b BIGINT"), "led_links")
+
+
+def _joining_links(rows: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between sets of side 0 and side 1, given as (side, id, group, size, differing).
+
+    Once a link joins two groups, they count as one and no second link between them is put out.
+    """
+    left, right = ([r for r in rows if r[0] == side] for side in (0, 1))
+    if not left or not right:
+        return
+    differing = [np.frombuffer(r[4], np.uint64) for r in left + right]
+    lengths = np.array([len(d) for d in differing])
+    codes = np.unique(np.concatenate(differing), return_inverse=True)[1]
+    ends = np.cumsum(lengths)
+    right_codes = codes[ends[len(left) - 1]:]
+    owners = np.repeat(np.arange(len(right)), lengths[len(left):])
+    group = np.array([r[2] for r in left + right])
+    sizes = np.array([r[3] for r in left + right])
+    marked = np.zeros(codes.max(initial=0) + 1, bool)
+    for i, (_, a, *_) in enumerate(left):
+        own = codes[ends[i] - lengths[i]:ends[i]]
+        marked[own] = True
+        common = np.bincount(owners[marked[right_codes]], minlength=len(right))
+        marked[own] = False
+        apart = lengths[i] + lengths[len(left):] - 2 * common
+        both = sizes[i] + sizes[len(left):]
+        linked = np.flatnonzero((both - apart) * 100 >= (both + apart) * percent)
+        for j in linked[np.unique(group[len(left) + linked], return_index=True)[1]]:
+            other = group[len(left) + j]
+            if other != group[i]:
+                yield a, right[j][1]
+                group[group == other] = group[i]
 
 
 def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -108,6 +108,20 @@ def test_similar_sets_are_grouped_as_by_comparing_all_pairs(spark, width, percen
     assert got == plain_groups(texts, width, percent)
 
 
+def test_near_copies_around_the_threshold_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "TILE_SETS", 16)
+    rng = random.Random(3)
+    source, texts = [f"w{i}" for i in range(100)], []
+    for _ in range(90):
+        copy = list(source)
+        for _ in range(rng.randint(0, 7)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randint(0, 40)}"
+        texts.append(" ".join(copy))
+    got = {tuple(r) for r in set_join.link_similar(documents(spark, texts), 4, 85).collect()}
+    assert got == plain_groups(texts, 4, 85)
+    assert len({group for _, _, group in got}) > 5
+
+
 def test_chat_text_reads_back_to_its_source(spark):
     marks = ["[INST]", "[/INST]", "<s>", "</s>", "<<SYS>>", "<</SYS>>", "[ROLE]", "[\\INST]", "<\\\\/s>", "\n", " ", "ok", "\\"]
     rng = random.Random(2)  # invented turns made of the template's own marks
