@@ -56,3 +56,21 @@ def product_basket(goods: DataFrame, leaves: DataFrame) -> DataFrame:
     return goods.select("product_id", "category_id").join(
         leaves.select("category_id", "weight"), "category_id"
     ).select("product_id", "category_id", "weight")
+
+
+def resolve_product_categories(goods: DataFrame, prices: DataFrame, categories: DataFrame) -> DataFrame:
+    """One row per product of ``goods`` or ``prices`` with its leaf category and where that came from.
+
+    The leaf that most of the product's goods rows name wins, then the one that more of its price
+    rows name, then the lowest id. Products whose goods rows name no leaf thus take it from prices.
+    """
+    key = ["product_id", "category_id"]
+    named = goods.groupBy(key).agg(F.count("*").alias("listed")).withColumn("priced", F.lit(0).cast("bigint")).unionByName(
+        prices.groupBy(key).agg(F.count("*").alias("priced")).withColumn("listed", F.lit(0).cast("bigint")))
+    leaves = leaves_by_level(categories).select("category_id", F.lit(True).alias("is_leaf"))
+    counted = named.groupBy(key).agg(F.sum("listed").alias("listed"), F.sum("priced").alias("priced"))
+    choice = F.when(F.col("is_leaf"), F.struct("listed", "priced", (-F.col("category_id")).alias("negated")))
+    best = counted.join(leaves, "category_id", "left").groupBy("product_id").agg(F.max(choice).alias("best"))
+    return best.select(
+        "product_id", (-F.col("best.negated")).alias("category_id"),
+        F.when(F.col("best.listed") > 0, "goods").when(F.col("best.priced") > 0, "prices").otherwise("none").alias("source"))

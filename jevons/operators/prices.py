@@ -153,12 +153,14 @@ def product_lifespans(prices: DataFrame) -> DataFrame:
 def daily_entrants_exits(prices: DataFrame, start, end) -> DataFrame:
     """Per calendar day: products priced for the first time, for the last time, and at all."""
     daily = daily_prices(prices, start, end)
-    spans = daily.groupBy("product_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    entrants = spans.groupBy(F.col("first").alias("date")).agg(F.count(F.lit(1)).alias("entrants"))
-    exits = spans.groupBy(F.col("last").alias("date")).agg(F.count(F.lit(1)).alias("exits"))
-    observed = daily.groupBy("date").agg(F.count(F.lit(1)).alias("observed"))
-    spine = date_spine(prices.sparkSession, start, end)
-    out = spine.join(entrants, "date", "left").join(exits, "date", "left").join(observed, "date", "left")
+    product = Window.partitionBy("product_id")
+    spans = daily.select("date", F.min("date").over(product).alias("first"), F.max("date").over(product).alias("last"))
+    counts = spans.groupBy("date").agg(
+        F.count_if(F.col("date") == F.col("first")).alias("entrants"),
+        F.count_if(F.col("date") == F.col("last")).alias("exits"),
+        F.count(F.lit(1)).alias("observed"),
+    )
+    out = date_spine(prices.sparkSession, start, end).join(counts, "date", "left")
     return out.select(
         "date",
         F.coalesce("entrants", F.lit(0)).cast("bigint").alias("entrants"),

@@ -76,6 +76,17 @@ def export_taxonomy_csv(docs: DataFrame, path: str, encoding: str = "GBK") -> Da
     return rows
 
 
+def query_taxonomy_csv(docs: DataFrame, path: str, name: str = "catalogue_csv") -> DataFrame:
+    """Store the parsed catalogue as CSV, make it the SQL table ``name`` and return what SQL reads from it.
+
+    Each run writes a new ``path`` and points the table to it. Empty texts stay empty, not NULL.
+    """
+    rows = taxonomy.parse_taxonomy(docs).select("code", "name", "unit", "required", "level", "parent_code")
+    files.write_taxonomy_csv(rows, path, taxonomy.EXPORT_HEADERS, encoding="UTF-8")
+    files.register_csv_table(docs.sparkSession, name, path, rows.schema, null_text="\0")
+    return docs.sparkSession.table(name)
+
+
 def write_clean_categories(categories: DataFrame, path: str, source_path: str | None = None) -> DataFrame:
     """Fill category NULLs with -1 and write them as UTF-8 CSV with a byte-order mark.
 

@@ -28,7 +28,7 @@ from jevons.operators.index import (
     weighted_total,
 )
 from jevons.operators.prices import daily_prices, date_spine, observations, two_date_prices
-from jevons.sources.tables import as_date
+from jevons.sources.tables import as_date, prices_between
 
 
 def _basket(goods: DataFrame, categories: DataFrame):
@@ -67,9 +67,13 @@ def daily_link_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT
     """
     if gaps not in ("skip", "carry"):
         raise ValueError(f"gaps must be 'skip' or 'carry', not {gaps!r}")
-    spark = prices.sparkSession
+    return _link_index(daily_prices(prices, start, end), goods, categories, start, end, gaps)
+
+
+def _link_index(daily: DataFrame, goods, categories, start, end, gaps: str = "skip") -> DataFrame:
+    """The day-over-day index from one price per product and day."""
+    spark = daily.sparkSession
     leaves, basket = _basket(goods, categories)
-    daily = daily_prices(prices, start, end)
     leaf_days = link_leaf_days(daily, basket, start, end)
     if gaps == "carry":
         return rounded_index(weighted_total(leaf_days, leaves, spark, start, end))
@@ -297,15 +301,24 @@ def approx_leaf_median_price(prices, goods, categories, accuracy: int = 10000) -
     )
 
 
-def timely_rows(prices: DataFrame) -> DataFrame:
-    """Rows loaded before midnight UTC two days after their date (no later than the next day)."""
-    return prices.where(F.unix_seconds("loaded_at") < (F.unix_date("date") + 2).cast("bigint") * 86400)
-
-
 def late_row_restatement(prices, goods, categories, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Days whose day-over-day value changes once late-loaded rows are included (NULL is a value)."""
-    timely = daily_link_index(timely_rows(prices), goods, categories, start, end).withColumnRenamed("cpi", "cpi_timely")
-    final = daily_link_index(prices, goods, categories, start, end).withColumnRenamed("cpi", "cpi_final")
+    """Days whose day-over-day value changes once late-loaded rows are included (NULL is a value).
+
+    Timely rows are those loaded before midnight UTC two days after their date. Both daily prices come
+    from one pass over the price table.
+    """
+    timely = F.unix_seconds("loaded_at") < (F.unix_date("date") + 2).cast("bigint") * 86400
+    daily = prices_between(prices, start, end).where("price IS NOT NULL").groupBy("product_id", "date").agg(
+        F.min_by("price", "seq").alias("final"),
+        F.min_by(F.when(timely, F.col("price")), F.when(timely, F.col("seq"))).alias("timely"))
+
+    def index(kind: str) -> DataFrame:
+        # Both filters name both prices, so that Spark shares the aggregation between the two indexes.
+        one = daily.where(F.col(kind).isNotNull() & F.coalesce("timely", "final").isNotNull() & F.col("final").isNotNull())
+        return _link_index(one.select("product_id", "date", F.col(kind).alias("price")), goods, categories, start, end
+                           ).withColumnRenamed("cpi", f"cpi_{kind}")
+
+    timely, final = index("timely"), index("final")
     both = timely.join(final, "date")
     return both.where(~F.col("cpi_timely").eqNullSafe(F.col("cpi_final"))).select(
         "date", "cpi_timely", "cpi_final", (F.col("cpi_final") - F.col("cpi_timely")).alias("changed_by")

@@ -17,7 +17,7 @@ from jevons.operators import archive, cleaning, quality, taxonomy
 from jevons.operators import basket as basket_ops
 from jevons.operators import prices as prices_ops
 from jevons.operators import tree as tree_ops
-from jevons.plans import flows, indexes
+from jevons.plans import flows, indexes, releases
 from jevons.session import work_path
 from jevons.sources import files
 from jevons.sources import tables as t
@@ -381,3 +381,24 @@ def sub_index_by_level(spark: SparkSession, root: str, level: int = 2, start=DEF
                        end=DEFAULT_END) -> DataFrame:
     """Fixed-base sub-index per category of ``level`` (default 2), normalised within its branch."""
     return indexes.sub_index_by_level(*_inputs(spark, root), level, start, end)
+
+
+def monthly_cpi_release(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Monthly index in total and per top-level category, with changes and contributions."""
+    return releases.monthly_cpi_release(*_inputs(spark, root), start, end)
+
+
+def price_relative_outliers(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, factor=3) -> DataFrame:
+    """Implausible day-over-day jumps among the scraped prices, with their effect on the leaf's mean."""
+    return releases.price_relative_outliers(
+        t.scraped_prices(spark, root), t.goods(spark, root), t.categories(spark, root), start, end, factor)
+
+
+def resolve_product_categories(spark: SparkSession, root: str) -> DataFrame:
+    """One leaf category per product, taken from its price rows where the product table names none."""
+    return basket_ops.resolve_product_categories(t.goods(spark, root), t.price_records(spark, root), t.categories(spark, root))
+
+
+def query_taxonomy_csv(spark: SparkSession, root: str, out=None) -> DataFrame:
+    """The parsed catalogue stored as CSV and read back by SQL from the table ``catalogue_csv``."""
+    return flows.query_taxonomy_csv(t.taxonomy_docs(spark, root), _out(spark, "query_taxonomy_csv", out))

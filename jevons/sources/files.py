@@ -52,13 +52,16 @@ def write_csv(df: DataFrame, path: str, *, bom: bool = False, encoding: str = "U
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema, *, encoding: str = "UTF-8", header: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema, *, encoding: str = "UTF-8", header: bool = True,
+             null_text: str = "") -> DataFrame:
     """Read CSV with an explicit schema (no inference); a leading byte-order mark is dropped.
 
-    Quoted fields may hold commas, doubled quotes and line breaks.
+    Quoted fields may hold commas, doubled quotes and line breaks. Empty fields are NULL; quoted empty
+    ones too, unless ``null_text`` names another text that stands for NULL.
     """
     return (
         spark.read.schema(schema)
+        .option("nullValue", null_text)
         .option("header", header)
         .option("encoding", _charset(spark, encoding))
         .option("enforceSchema", True)
@@ -200,9 +203,9 @@ def transcode_table_file(spark: SparkSession, src: str, dest_folder: str, schema
     return dest
 
 
-def register_csv_table(spark: SparkSession, name: str, path: str, schema, encoding: str = "UTF-8") -> DataFrame:
+def register_csv_table(spark: SparkSession, name: str, path: str, schema, encoding: str = "UTF-8", null_text: str = "") -> DataFrame:
     """Make stored CSV files queryable by SQL under ``name`` (a session view with an explicit schema)."""
-    df = read_csv(spark, path, schema, encoding=encoding)
+    df = read_csv(spark, path, schema, encoding=encoding, null_text=null_text)
     df.createOrReplaceTempView(name)
     return df
 

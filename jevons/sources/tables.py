@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLES = ("category_tree", "goods", "price_records", "raw_price_lines", "taxonomy_docs", "index_archive")
+TABLES = ("category_tree", "goods", "price_records", "raw_price_lines", "taxonomy_docs", "index_archive",
+          "scraped_prices")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,6 +50,11 @@ def index_archive(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "index_archive")
 
 
+def scraped_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Prices of further shops that wait for review: seq, date, product_id, price."""
+    return table(spark, root, "scraped_prices")
+
+
 def prices_between(prices: DataFrame, start, end) -> DataFrame:
     """Rows dated in [start, end]; the predicate reaches the Parquet scan."""
     return prices.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))

@@ -9,7 +9,8 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("category_tree", "goods", "price_records", "raw_price_lines", "taxonomy_docs", "index_archive")
+TABLES = ("category_tree", "goods", "price_records", "raw_price_lines", "taxonomy_docs", "index_archive",
+          "scraped_prices")
 SQL_DIR = Path(__file__).resolve().parent.parent / "jevons" / "plans"
 
 
