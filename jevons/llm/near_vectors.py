@@ -1,40 +1,33 @@
-"""Group embedding vectors that nearly point the same way, by nearest-neighbour descent.
+"""Group embedding vectors that nearly point the same way, by cells between random planes.
 
-A first neighbour graph comes from random projections: vectors sorted along them are compared in
-small blocks of neighbours. The graph is then refined by comparing the neighbours of each vector
-with one another, since they are likely to be neighbours too. A sample of vectors compared with all
-others audits how many links were found; until nearly all were, further projections are added.
+Random planes through the origin divide the vectors of a label into cells, and all vectors of a cell
+are compared with each other. The chance that a plane separates two vectors depends on their angle
+alone. The number of divisions that finds nearly every link therefore follows from the label's size,
+and a link between two vectors without other neighbours is found as surely as one in a large group.
+Labels that fit into one cell are compared completely.
 
-Lists of a fixed length would lose links in large groups. Vectors whose neighbours are links are
-therefore compared with their whole group, block by block, and only the numbers of links leave
-a block.
+Cells are compared block by block. The links of two blocks leave them as a forest, which joins the
+same vectors: so no list of neighbours can be too short for a link between groups, and the output
+stays small. Vectors are then compared with their whole group in the same way to count their links.
 """
 
 from __future__ import annotations
 
-import logging
+import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jevons.llm.components import connected_components
 from jevons.llm.rows import map_rows, saved
 
-logger = logging.getLogger(__name__)
-
-NEIGHBOURS = 12  # kept per vector while the graph is refined
-TREES = 6  # projections per round
-PLANES = 6  # whose sides order a projection
-BLOCK = 512  # vectors compared with each other at once
-OVERLAP = 32  # vectors that a block shares with the one before it
-AUDITED = 200  # vectors compared with all others to measure recall
-RECALL = 0.98
-MAX_ROUNDS = 5
-EDGES = "a BIGINT, b BIGINT, cosine DOUBLE"
+BLOCK = 2048  # vectors of a cell or group compared at once, and about the size of a cell
+RECALL = 0.995  # least chance that two vectors just within the threshold are compared
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -62,17 +55,6 @@ def _matrix(units: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(units)).reshape(len(units), -1)
 
 
-def _best_pairs(nodes: np.ndarray, x: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
-    """Each vector's most similar others among ``x``, as (smaller node, larger node, cosine)."""
-    cosines = x @ x.T
-    np.fill_diagonal(cosines, -1)
-    k = min(NEIGHBOURS, len(x) - 1)
-    for i in np.flatnonzero(cosines.max(1) >= least) if k > 0 else ():
-        for j in np.argpartition(-cosines[i], k - 1)[:k]:
-            if cosines[i, j] >= least:
-                yield int(min(nodes[i], nodes[j])), int(max(nodes[i], nodes[j])), float(cosines[i, j])
-
-
 def _by_group(df: DataFrame, keys: int, fn: Callable[[tuple, list], Iterator[tuple]], schema: str) -> DataFrame:
     """Run ``fn(key, rows)`` over runs of rows with equal first ``keys`` columns, in bounded groups."""
     def run(batches):
@@ -94,93 +76,84 @@ def _by_group(df: DataFrame, keys: int, fn: Callable[[tuple, list], Iterator[tup
     return df.mapInArrow(run, schema)
 
 
-def _projected_neighbours(nodes: DataFrame, seed: int, least: float) -> DataFrame:
-    """Neighbours among vectors that lie close together along random projections."""
-    def project(rows):
-        planes = None
-        for node, label, unit in rows:
+def _divisions(size: int, threshold: float) -> tuple[int, int]:
+    """How often to divide a label of ``size`` vectors into cells, and by how many planes each time."""
+    planes = max(0, math.ceil(math.log2(size / BLOCK)))
+    together = (1 - math.acos(threshold) / math.pi) ** planes
+    return (math.ceil(math.log(1 - RECALL) / math.log(1 - together)) if together < 1 else 1), planes
+
+
+@lru_cache(maxsize=64)
+def _planes(divisions: int, planes: int, width: int) -> np.ndarray:
+    return np.random.default_rng(7).normal(size=(divisions, planes, width))
+
+
+def _cells(nodes: DataFrame, threshold: float) -> DataFrame:
+    """(part, node, copies, unit): every vector once per division of its label, with its cell."""
+    sizes = nodes.groupBy("label", F.octet_length("unit").alias("bytes")).count().where(F.col("count") > BLOCK)
+    large = {(r["label"], r["bytes"]): _divisions(r["count"], threshold) for r in sizes.collect()}  # one per BLOCK vectors at most
+
+    def place(rows):
+        for node, label, copies, unit in rows:
             x = np.frombuffer(unit)
-            if planes is None or planes.shape[-1] != len(x):
-                planes = np.random.default_rng(seed).normal(size=(TREES, PLANES + 1, len(x)))
-            for tree, sides in enumerate(planes @ x):
-                code = int("".join("1" if s > 0 else "0" for s in sides[:-1]), 2)
-                yield len(x), label, tree, code, float(sides[-1]), node, unit
-
-    def compare(_, group):
-        held = []
-        for row in group:
-            held.append(row)
-            if len(held) == BLOCK:
-                yield from _best_pairs([r[5] for r in held], _matrix([r[6] for r in held]), least)
-                held = held[-OVERLAP:]
-        yield from _best_pairs([r[5] for r in held], _matrix([r[6] for r in held]), least)
-
-    order = ["size", "label", "tree", "code", "along", "node"]
-    rows = map_rows(nodes.select("node", "label", "unit"), project,
-                    "size INT, label BIGINT, tree INT, code INT, along DOUBLE, node BIGINT, unit BINARY")
-    return _by_group(rows.repartitionByRange(*order).sortWithinPartitions(*order), 3, compare, EDGES)
-
-
-def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
-    """Compare the nearest neighbours of every vector with one another."""
-    both = graph.select("a", "b", "cosine").union(graph.select("b", "a", "cosine"))
-    nearest = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    lists = both.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= NEIGHBOURS)
-    rows = lists.select(F.col("a").alias("middle"), F.col("b").alias("node")).join(nodes.select("node", "unit"), "node")
-
-    def compare(_, group):
-        _, found, units = zip(*group, strict=True)
-        yield from _best_pairs(found, _matrix(units), least)
-
-    ordered = rows.select("middle", "node", "unit").repartition("middle").sortWithinPartitions("middle")
-    return _by_group(ordered, 1, compare, EDGES)
-
-
-def _audited_links(nodes: DataFrame, threshold: float) -> DataFrame:
-    """All links of a sample of at most AUDITED vectors, found by comparing them with every vector."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "label", "unit").collect()
-
-    def compare(rows):
-        by_kind = {}
-        for r in sample:
-            by_kind.setdefault((r["label"], len(r["unit"])), []).append(r)
-        packed = {k: ([r["node"] for r in v], _matrix([r["unit"] for r in v])) for k, v in by_kind.items()}
-        for node, label, unit in rows:
-            names, x = packed.get((label, len(unit)), ((), None))
-            if names:
-                cosines = x @ np.frombuffer(unit)
-                for i in np.flatnonzero(cosines >= threshold):
-                    if names[i] != node:
-                        yield min(node, names[i]), max(node, names[i]), float(cosines[i])
-
-    return map_rows(nodes.select("node", "label", "unit"), compare, EDGES).distinct()
-
-
-def _count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """(node, linked): vectors within the threshold of each node, itself and copies included.
-
-    ``members`` has component, node, unit and copies. Groups are divided into blocks; every pair of
-    blocks is one piece of work.
+            divisions, planes = large.get((label, len(unit)), (1, 0))
+            sides = _planes(divisions, planes, len(x)) @ x > 0
+            for division, cell in enumerate((sides @ (1 << np.arange(planes))).tolist()):
+                yield label, len(unit), division, int(cell), node, copies, unit
+
+    placed = map_rows(nodes.select("node", "label", "copies", "unit"), place,
+                      "label BIGINT, bytes INT, division INT, cell BIGINT, node BIGINT, copies BIGINT, unit BINARY")
+    return placed.select(F.xxhash64("label", "bytes", "division", "cell").alias("part"), "node", "copies", "unit")
+
+
+def _compare_parts(members: DataFrame, threshold: float, report: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
+    """Compare all vectors that have the same ``part``; ``members`` has part, node, copies and unit.
+
+    Parts are divided into blocks, and every pair of blocks is one piece of work. ``report`` gets the
+    rows (node, copies, unit) of both, which of them are linked, and whether both are the same block.
     """
-    sizes = members.groupBy("component").agg(F.count("*").alias("size")).where("size > 1").select(
-        "component", F.ceil(F.col("size") / BLOCK).alias("blocks"))
-    placed = members.join(sizes, "component").withColumn("block", F.pmod("node", "blocks"))
-    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    columns = ["component", "left", "right", "side", "node", "copies", "unit"]
-    lefts = placed.withColumn("right", others).withColumns({"left": F.col("block"), "side": F.lit(0)}).select(columns)
-    rights = placed.withColumn("left", others).withColumns({"right": F.col("block"), "side": F.lit(1)}).select(columns)
-
-    def count(_, group):
-        sides = ([], [])
+    large = saved(members.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1"), "large")
+    placed = members.join(large, "part", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long"))).withColumn(
+        "block", F.pmod("node", "blocks"))
+    work = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "part", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+        "block", "node", "copies", "unit")
+
+    def compare(key, group):
+        blocks = {}
         for row in group:
-            sides[row[3]].append(row)
-        if sides[0] and sides[1]:
-            near = _matrix([r[6] for r in sides[0]]) @ _matrix([r[6] for r in sides[1]]).T >= threshold
-            for row, linked in zip(sides[0], near @ np.array([r[5] for r in sides[1]]), strict=True):
-                yield row[4], int(linked)
-
-    work = lefts.union(rights).repartition("component", "left", "right").sortWithinPartitions("component", "left", "right")
-    return _by_group(work, 3, count, "node BIGINT, linked BIGINT").groupBy("node").agg(F.sum("linked").alias("linked"))
+            blocks.setdefault(row[3], []).append(row[4:])
+        left, right = (blocks.get(block) for block in key[1:])
+        if left and right:
+            near = _matrix([r[2] for r in left]) @ _matrix([r[2] for r in right]).T >= threshold
+            yield from report(left, right, near, key[1] == key[2])
+
+    keys = ["part", "left", "right"]
+    return _by_group(work.repartition(*keys).sortWithinPartitions(*keys), 3, compare, schema)
+
+
+def _forest(left: list[tuple], right: list[tuple], near: np.ndarray, same: bool) -> Iterator[tuple[int, int]]:
+    """Links that join the same vectors as all links between the two blocks do, fewer than there are vectors."""
+    new_left, new_right = np.ones(len(left), bool), np.ones(len(right), bool)
+    for start in np.flatnonzero(np.count_nonzero(near, axis=1) > same):
+        reached = [start] if new_left[start] else []
+        new_left[start] = False
+        while reached:
+            i = reached.pop()
+            for j in np.flatnonzero(near[i] & new_right):
+                more = np.flatnonzero(near[:, j] & new_left)
+                new_right[j] = new_left[more] = False
+                reached.extend(more)
+                for k in (i, *more):
+                    if left[k][0] != right[j][0]:
+                        yield left[k][0], right[j][0]
+
+
+def _link_counts(left: list[tuple], right: list[tuple], near: np.ndarray, same: bool) -> Iterator[tuple[int, int]]:
+    """(node, linked): vectors of the other block within the threshold, copies included."""
+    for ours, others, linked in ((left, right, near),) if same else ((left, right, near), (right, left, near.T)):
+        for row, n in zip(ours, linked @ np.array([r[1] for r in others]), strict=True):
+            yield row[0], int(n)
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -194,22 +167,14 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     units = saved(_unit_vectors(vectors), "units")
     nodes = saved(units.where("node IS NOT NULL").groupBy("node").agg(F.min("label").alias("label"), F.min("unit").alias("unit"),
                                             F.count("*").alias("copies")), "nodes")
-    least = 2 * threshold ** 2 - 1  # cosine at twice the angle: neighbours further off share no link
-    audited = saved(_audited_links(nodes, threshold), "audited")
-    total, graph = audited.count(), None
-    for seed in range(MAX_ROUNDS):
-        found = _projected_neighbours(nodes, seed, least)
-        found = saved((found if graph is None else found.union(graph)).dropDuplicates(["a", "b"]), "graph")
-        graph = saved(found.union(_neighbours_of_neighbours(found, nodes, least)).dropDuplicates(["a", "b"]), "graph")
-        groups = connected_components(graph.where(F.col("cosine") >= threshold))
-        a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-        recall = audited.join(a, "a").join(b, "b").where("of_a = of_b").count() / total if total else 1.0
-        logger.info("round %d: %.4f of the audited links are within a group", seed + 1, recall)
-        if recall >= RECALL:
-            break
-    groups = saved(nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "groups")
-    names = units.join(groups.select("node", "component"), "node").groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    known = groups.join(_count_links(groups, threshold), "node", "left").join(names, "component").select(
+    found = _compare_parts(_cells(nodes, threshold), threshold, _forest, "a BIGINT, b BIGINT")
+    groups = saved(nodes.join(connected_components(found), "node", "left"), "groups")
+    linked = groups.where("component IS NOT NULL").select(F.col("component").alias("part"), "node", "copies", "unit")
+    counts = _compare_parts(linked, threshold, _link_counts, "node BIGINT, linked BIGINT").groupBy("node").agg(
+        F.sum("linked").alias("linked"))
+    groups = groups.select("node", "copies", F.coalesce("component", "node").alias("component"))
+    names = units.join(groups, "node").groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    known = groups.join(counts, "node", "left").join(names, "component").select(
         "node", (F.coalesce("linked", "copies") - 1).alias("n_links"), "component_id")
     return units.join(known, "node", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),

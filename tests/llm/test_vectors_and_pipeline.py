@@ -32,6 +32,30 @@ def test_vector_groups_equal_all_pairs_comparison(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i and got[i]["kept"] for i, _, _ in odd)
 
 
+def turned(rng, x, cosine):
+    """Unit vectors at the given cosine to the rows of ``x``, in random directions."""
+    away = rng.normal(size=x.shape)
+    away -= (away * x).sum(1, keepdims=True) * x
+    return cosine * x + np.sqrt(1 - cosine ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+
+
+def linked_vectors(spark, x):
+    rows = [(i, v, 0) for i, v in enumerate(x.tolist())]
+    return {r["vec_id"]: r for r in near_vectors.link_vectors(
+        spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT").repartition(8), 0.93).collect()}
+
+
+def test_pairs_without_other_neighbours_are_found_beside_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK", 64)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    group = turned(rng, np.repeat(x[:1], 600, 0), 0.99)
+    got = linked_vectors(spark, np.concatenate([x, turned(rng, x, 0.935), group]))
+    assert sum(got[6000 + i]["component_id"] == i for i in range(6000)) >= 0.99 * 6000
+    assert all(got[12000 + i]["component_id"] == 0 and got[12000 + i]["n_links"] >= 599 for i in range(600))
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id BIGINT, text STRING")
     ranks = tokenizer_file(RANKS)
