@@ -56,6 +56,14 @@ def test_pairs_without_other_neighbours_are_found_beside_a_large_group(spark, mo
     assert all(got[12000 + i]["component_id"] == 0 and got[12000 + i]["n_links"] >= 599 for i in range(600))
 
 
+def test_links_between_groups_of_closer_vectors_join_them(spark):
+    rng = np.random.default_rng(9)
+    centre = np.eye(64)[:1]
+    centres = np.repeat(np.concatenate([centre, turned(rng, centre, 0.945)]), 40, 0)
+    got = linked_vectors(spark, turned(rng, centres, 0.9995))
+    assert {(r["component_id"], r["n_links"]) for r in got.values()} == {(0, 79)}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id BIGINT, text STRING")
     ranks = tokenizer_file(RANKS)
