@@ -1,8 +1,9 @@
 """Extract the main text of web pages with two passes of block rules.
 
 A page is cut into blocks at block-level tags. The first pass decides blocks by themselves: menus,
-footers, forms and the like are out; blocks that are mostly links are out; long blocks with
-the little words of running text are in. Short blocks say too little for that. The second pass gives
+footers, forms and the like are out; blocks that are mostly links are out, headings of an article
+excepted; long blocks are in if they have the little words of running text or if the page's language
+has no list of these. Short blocks say too little for that. The second pass gives
 them the label of the nearest decided block, within the article element where a page has one.
 """
 
@@ -25,11 +26,16 @@ ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-#: Words of class and id names that mark the same things on pages built from plain div elements.
-ASIDE_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|"""
-    r"""contentinfo|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|"""
-    r"""related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])""", re.IGNORECASE)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+NAMES = re.compile(r"""(?<![^\s"'])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Class, id and role names that mark the same things on pages built from plain div elements. They count
+#: as a whole: "site-footer" and "cookie-notice" do, "has-sidebar", "related-work" and "share-price" do not.
+_ASIDE_WORD = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|"
+               r"menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|"
+               r"sponsored|subscribe|toolbar|widget)")
+_PLACE_WORD = (r"(?:area|articles|bar|block|bottom|box|buttons?|container|global|icons|inner|items?|left|links?|lists?|main|media|"
+               r"mobile|outer|page|posts|primary|right|secondary|section|site|slot|stories|thread|top|unit|wrap|wrapper|\d+)")
+ASIDE_NAME = re.compile(rf"(?:{_PLACE_WORD}[-_]+)*{_ASIDE_WORD}(?:[-_]+(?:{_ASIDE_WORD}|{_PLACE_WORD}))*", re.IGNORECASE)
 #: Frequent little words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a and are as at be by for from has have in is it not of on or that the this to was with "
@@ -45,6 +51,8 @@ LINK_SHARE = 0.5
 class Block:
     inside: bool  # of an article or main element
     aside: bool
+    named: bool  # aside by the name of an element around it only
+    heading: str = ""
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     good: bool | None = None
@@ -54,10 +62,20 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+def has_aside_name(element: str, attributes: str) -> bool:
+    """Whether a class, id or role says that an element is no part of the article.
+
+    Ids of headings and of elements within a line are link targets and say nothing.
+    """
+    target = element in HEADINGS or element in INLINE
+    return any(ASIDE_NAME.fullmatch(name) for kind, *values in NAMES.findall(attributes)
+               if not (target and kind.lower() == "id") for name in "".join(values).split())
+
+
 def page_blocks(page: str) -> list[Block]:
     """Blocks of text in page order; unclosed elements end with the element around them."""
-    blocks, stack, at = [Block(False, False)], [], 0
-    inside = aside = links = 0
+    blocks, stack, at = [Block(False, False, False)], [], 0
+    inside = aside = named = links = 0
     while at <= len(page):
         tag = TAG.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
@@ -78,30 +96,46 @@ def page_blocks(page: str) -> list[Block]:
             if any(name == e[0] for e in stack):
                 while stack:
                     closed, *was = stack.pop()
-                    inside, aside, links = inside - was[0], aside - was[1], links - was[2]
+                    inside, aside, named, links = inside - was[0], aside - was[1], named - was[2], links - was[3]
                     if closed == name:
                         break
         elif name not in VOID and not tag[3].endswith("/"):
+            if name == "main":  # elements around it hold the article, whatever they are called
+                stack, named = [(e[0], e[1], e[2], False, e[4]) for e in stack], 0
             marks = (name in {"article", "main"},
-                     name in ASIDE or name == "header" and not inside
-                     or name not in {"html", "body", "article", "main"} and bool(tag[3]) and bool(ASIDE_NAMES.search(tag[3])),
+                     name in ASIDE or name == "header" and not inside,
+                     name not in {"html", "body", "main"} and bool(tag[3]) and has_aside_name(name, tag[3]),
                      name == "a")
             stack.append((name, *marks))
-            inside, aside, links = inside + marks[0], aside + marks[1], links + marks[2]
+            inside, aside, named, links = (n + m for n, m in zip((inside, aside, named, links), marks, strict=True))
         if name not in INLINE:
-            blocks.append(Block(inside > 0, aside > 0))
+            blocks.append(Block(inside > 0, aside > 0, named > 0, name if name in HEADINGS and not tag[1] else ""))
     return [b for b in blocks if b.text]
 
 
-def decide(block: Block, in_article: bool) -> bool | None:
-    """First pass: True or False where the block itself says enough, else None."""
+def is_running_text(text: str) -> bool:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_WORD_SHARE * len(words)
+
+
+def is_latin(text: str) -> bool:
+    letters = [c for c in text if c.isalpha()]
+    return 2 * sum(c < "\u0250" for c in letters) >= len(letters)
+
+
+def decide(block: Block, by_words: bool, in_article: bool) -> bool | None:
+    """First pass: True or False where the block itself says enough, else None.
+
+    Long blocks are judged by their little words if ``by_words``, unless their script has no list of them.
+    """
     text = block.text
+    if in_article and block.heading:
+        return True if block.heading == "h1" else None
     if block.linked > LINK_SHARE * len(text):
         return False
     if len(text) < LONG_BLOCK:
         return None
-    words = text.lower().split()
-    return in_article or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_WORD_SHARE * len(words)
+    return not by_words or not is_latin(text) or is_running_text(text)
 
 
 def settle_short(blocks: list[Block]) -> None:
@@ -118,11 +152,16 @@ def settle_short(blocks: list[Block]) -> None:
 
 def main_text(page: str) -> str:
     """The article's blocks joined by one space, white space within them made single spaces."""
-    blocks = page_blocks(page)
+    found = [b for b in page_blocks(page) if not b.aside]
+    blocks = [b for b in found if not b.named]
+    if not any(b.inside or len(b.text) >= LONG_BLOCK and b.linked <= LINK_SHARE * len(b.text) for b in blocks):
+        blocks = found  # the name belongs to an element that holds the article
     has_article = any(b.inside for b in blocks)
-    blocks = [b for b in blocks if not b.aside and b.inside == has_article]
+    blocks = [b for b in blocks if b.inside == has_article]
+    # Where no long block reads like a language with a list of little words, length has to do.
+    by_words = not has_article and any(len(b.text) >= LONG_BLOCK and is_running_text(b.text) for b in blocks)
     for block in blocks:
-        block.good = decide(block, has_article)
+        block.good = decide(block, by_words, has_article)
     settle_short(blocks)
     return " ".join(b.text for b in blocks if b.good)
 

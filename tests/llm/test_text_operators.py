@@ -174,6 +174,14 @@ def test_page_text_leaves_out_everything_around_the_article(spark):
     assert got[2]["text"] == got[3]["text"] == "" and got[4]["text"].endswith("they are. Yes.") and got[5]["text"] == "a < b"
 
 
+LONG = "This is the text of the story, and it is long enough to be told from the menus that are around it."
+
+
+def test_article_in_plain_elements_beside_comments_in_article_elements():
+    page = f"<div class=story><h1>Title</h1><p>{LONG}</p></div><div id='comments'><article><p>First! {LONG}</p></article></div>"
+    assert main_text.main_text(page + f"<aside><article>{LONG}</article></aside>") == f"Title {LONG}"
+
+
 def test_urls_follow_the_longest_rule_then_reputation(spark):
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "a.org", "/x/")]
     urls = ["http://A.org/x/1?q", "https://b.a.org/y", "http://xa.org/x/1", "no address", None, "http://good.com/1#f", "http://bad.com"]
