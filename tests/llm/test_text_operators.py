@@ -182,6 +182,21 @@ def test_article_in_plain_elements_beside_comments_in_article_elements():
     assert main_text.main_text(page + f"<aside><article>{LONG}</article></aside>") == f"Title {LONG}"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<div class='layout has-sidebar'><article><p>{LONG}</p></article></div>", LONG),
+    (f"<div class='widget'><article><p>{LONG}</p></article></div><p>Imprint</p>", LONG),
+    (f"<div class='sidebar'><main><p>{LONG}</p></main></div><p>{LONG}</p>", LONG),
+    (f"<article><p>{LONG}</p><section id='related-work'><p>{LONG}</p></section><p class='share-price'>It fell.</p></article>",
+     f"{LONG} {LONG} It fell."),
+    (f"<article><h1><a href=/1>Linked headline</a></h1><p><a href=/a>Author</a></p><p>{LONG}</p></article>", f"Linked headline {LONG}"),
+    (f"<p>{'Это длинный рассказ о погоде. ' * 4}</p><p>{LONG}</p>", f"{'Это длинный рассказ о погоде. ' * 4}{LONG}"),
+    (f"<p>{'今天的天气很好，我们去公园散步。' * 6}</p>", "今天的天气很好，我们去公园散步。" * 6),
+    (f"<p>{'Pogoda jest dzisiaj bardzo dobra. ' * 4}</p>", ("Pogoda jest dzisiaj bardzo dobra. " * 4).strip()),
+])
+def test_article_text_is_kept_whatever_its_surroundings_and_language(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_urls_follow_the_longest_rule_then_reputation(spark):
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "a.org", "/x/")]
     urls = ["http://A.org/x/1?q", "https://b.a.org/y", "http://xa.org/x/1", "no address", None, "http://good.com/1#f", "http://bad.com"]
