@@ -31,7 +31,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 HEX_ONLY = re.compile(r"[0-9a-fA-F]+")
-LETTER_AND_DIGIT = re.compile(r"(?=.*[A-Za-z])(?=.*[0-9])")
+NUMBER = re.compile(r"[0-9+/_=-]+")
 MASK = "[secret]"
 
 
@@ -44,27 +44,38 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def is_identifier(run: str) -> bool:
-    """Digests of the usual lengths, UUIDs, and runs without both letters and digits."""
-    if HEX_ONLY.fullmatch(run) and len(run) in DIGEST_LENGTHS:
-        return True
-    return bool(UUID.search(run)) or not LETTER_AND_DIGIT.match(run)
+    """Whether all of a run is a digest of a usual length, a UUID or a number."""
+    return bool(HEX_ONLY.fullmatch(run) and len(run) in DIGEST_LENGTHS or UUID.fullmatch(run) or NUMBER.fullmatch(run))
 
 
-def random_spans(text: str, encoder: tiktoken.Encoding, min_ratio: float) -> list[tuple[int, int, str]]:
-    """Runs of key-like characters with fewer than ``min_ratio`` characters per token."""
-    found = []
+def random_spans(text: str, encoder: tiktoken.Encoding, min_ratio: float,
+                 known: list[tuple[int, int, str]] = ()) -> list[tuple[int, int, str]]:
+    """Runs of key-like characters with fewer than ``min_ratio`` characters per token.
+
+    Of a run that touches ``known`` spans, sorted by start, the parts outside them are tested.
+    """
+    found, first = [], 0
     for m in CANDIDATE.finditer(text):
-        run = m[0]
-        if not is_identifier(run) and len(run) < min_ratio * len(encoder.encode_ordinary(run)):
-            found.append((m.start(), m.end(), "random"))
+        while first < len(known) and known[first][1] <= m.start():
+            first += 1
+        at, parts = m.start(), []
+        for start, end, _ in known[first:]:
+            if start >= m.end():
+                break
+            parts.append((at, start))
+            at = max(at, end)
+        for start, end in (*parts, (at, m.end())):
+            run = text[start:end]
+            if (CANDIDATE.fullmatch(run) and not is_identifier(run)
+                    and len(run) < min_ratio * len(encoder.encode_ordinary(run))):
+                found.append((start, end, "random"))
     return found
 
 
 def find_spans(text: str, encoder: tiktoken.Encoding, min_ratio: float) -> list[tuple[int, int, str]]:
-    """All spans of a text by start; a random run that touches a pattern span is not listed again."""
+    """All spans of a text by start; random ones do not overlap those of patterns."""
     base = pattern_spans(text)
-    extra = [s for s in random_spans(text, encoder, min_ratio) if not any(a < s[1] and s[0] < b for a, b, _ in base)]
-    return sorted(base + extra, key=lambda s: (s[0], KINDS.index(s[2])))
+    return sorted(base + random_spans(text, encoder, min_ratio, base), key=lambda s: (s[0], KINDS.index(s[2])))
 
 
 def mask(text: str, spans: list[tuple[int, int, str]]) -> str:

@@ -78,6 +78,16 @@ def test_secret_spans_and_masking(spark):
     assert masked[0]["text"] is None and "hunter2" not in masked[2]["text"] and masked[6]["text"] == texts[6]
 
 
+def test_random_strings_are_found_without_digits_and_beside_identifiers(encoding):
+    letters, secret = "xKqvQzmZwpLjwRktBgnYfcJh", "wJ8rXq2UtnFk3MDz7bPxRf9iCYzK5qLm1vTg6sHe"  # made up for the test
+    key, uuid = "AKIA" + "Q7" * 8, "123e4567-e89b-42d3-a456-426614174000"
+    spans = lambda text: [(text[a:b], kind) for a, b, kind in secret_scan.find_spans(text, encoding, 2.0)]
+    assert spans(f"see {letters} now") == [(letters, "random")]
+    assert spans(f"{key}/{secret}") == [(key, "access"), ("/" + secret, "random")]
+    assert spans(f"{uuid}_{secret}") == [(f"{uuid}_{secret}", "random")]
+    assert spans(f"{uuid} 1234567890-1234567890123 internationalisation_of_everything") == []
+
+
 def plain_groups(texts, width, percent):
     sets = []
     for text in texts:
