@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jevons.llm.rows import map_rows, saved
+from jevons.llm.rows import map_rows, saved, slices
 
 COMPONENTS = 200  # random Fourier features
 KERNEL_WIDTH = 3.0  # of the Gaussian kernel, in standard deviations of the statistics
@@ -138,6 +138,13 @@ class QualityModel:
         return self
 
 
+def _fitted_model(stats: DataFrame, labels: DataFrame, training_rows=None) -> QualityModel:
+    marked = labels.where(F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("double").alias("label"))
+    if training_rows is not None:
+        marked = marked.where(training_rows)
+    return QualityModel().fit(saved(stats.join(marked, "doc_id").select("statistics", "label"), "training"))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, training_rows=None) -> DataFrame:
     """(doc_id, score) for every row of ``docs``, from 0 (poor) to 1 (good).
 
@@ -146,10 +153,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows=None) -> Dat
     like any other; repeated rows are scored each. Neither ids nor other columns enter a score.
     """
     stats = saved(document_statistics(docs), "statistics")
-    marked = labels.where(F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("double").alias("label"))
-    if training_rows is not None:
-        marked = marked.where(training_rows)
-    model = QualityModel().fit(saved(stats.join(marked, "doc_id").select("statistics", "label"), "training"))
+    model = _fitted_model(stats, labels, training_rows)
 
     def score(batches):
         for batch in batches:
@@ -163,7 +167,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows=None) -> Dat
 def keep_good(docs: DataFrame, labels: DataFrame, keep_at: float = KEEP_AT) -> DataFrame:
     """The rows of ``docs`` whose quality score reaches ``keep_at``, with all their columns.
 
-    Rows sharing a doc_id stand or fall together, by their best text; a null doc_id is rejected.
+    Every row is judged by its own text, whether or not it has a doc_id.
     """
-    good = score_quality(docs, labels).where(F.col("score") >= keep_at).select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    model = _fitted_model(document_statistics(docs), labels)
+    at = docs.columns.index("text")
+
+    def keep(batches):
+        for batch in batches:
+            for part in slices(batch):
+                x = np.array([text_statistics(text or "") for text in part.column(at).to_pylist()])
+                yield part.filter(pa.array(model.score(x) >= keep_at))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -375,6 +375,17 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
 
 
 def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without near copies: of each group of linked documents the smallest doc_id stays."""
-    kept = link_similar(docs, width, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` without near copies: of each group of linked rows one with the smallest doc_id stays.
+
+    Repeated rows are copies like any other. Rows without a doc_id take part by their text and stay
+    if no row of their group has one. Texts without words are only copies of those with the same doc_id.
+    """
+    rows = saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    linked = link_similar(rows.select(F.col("row_key").alias("doc_id"), "text"), width, percent).select(
+        F.col("doc_id").alias("row_key"), "component_id", (F.col("n_shingles") == 0).alias("blank"))
+    named = linked.join(rows.select("row_key", "doc_id"), "row_key").select(
+        "row_key", "doc_id", F.when(F.col("blank") & F.col("doc_id").isNotNull(), F.col("doc_id")).alias("blank_id"),
+        F.when(~F.col("blank") | F.col("doc_id").isNull(), F.col("component_id")).alias("component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = named.groupBy("component_id", "blank_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)

@@ -4,7 +4,7 @@ import os
 
 import corpus_pipeline
 import numpy as np
-from jevons.llm import byte_bpe, chat_format, main_text, near_vectors, packing, secret_scan, set_join
+from jevons.llm import byte_bpe, chat_format, main_text, near_vectors, packing, quality, secret_scan, set_join
 from jevons.llm.jobs import RANKS, TOKENIZER, tokenizer_file
 
 
@@ -78,6 +78,16 @@ def test_empty_tables_give_empty_results(spark):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_repeated_rows_and_rows_without_id_are_judged_by_their_text(spark):
+    story, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("a", "b"))
+    rows = [(1, story)] * 5 + [(2, story), (None, story), (None, other), (None, other), (3, ""), (3, ""), (4, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(3)
+    kept = sorted(map(tuple, set_join.one_per_group(docs).collect()), key=str)
+    assert kept == sorted([(1, story), (None, other), (3, ""), (4, None), (None, "")], key=str)
+    labels = spark.createDataFrame([], "doc_id BIGINT, quality INT")
+    assert quality.keep_good(docs, labels, 0.5).count() == len(rows) and quality.keep_good(docs, labels, 0.6).count() == 0
+
+
 def test_pipeline_stages_keep_columns_and_pack_what_is_left(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
