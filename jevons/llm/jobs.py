@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from jevons.llm import (
     byte_bpe,
+    centroids,
     chat_format,
+    infill,
     main_text,
     merkle,
+    mixing,
     near_vectors,
     packing,
     quality,
@@ -108,3 +111,23 @@ def compared_fingerprints(texts: DataFrame) -> DataFrame:
     return prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                          merkle.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                          merkle.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2 and 3 in turn."""
+    docs = table(spark, root, "documents")
+    mix = mixing.mix_sources(docs, mixing.repeated_weights(docs, (1, 2, 3)), most=3)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document as a fill-in-middle text and of the text restored from it."""
+    cut = infill.fill_in_middle(table(spark, root, "documents"))
+    digest = lambda text: F.sha2(text, 256)
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                      digest(infill.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of 64 components in eight clusters."""
+    return centroids.cluster_vectors(table(spark, root, "embeddings"))
