@@ -107,6 +107,14 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def first_lines(cleaned: DataFrame) -> DataFrame:
+    """One price per day and product from cleaned lines with integer ids: that of the first line in reading order."""
+    first = F.struct("file_name", "line_no", integer_id("category_id").alias("category_id"), "name", "price")
+    keyed = cleaned.select("date", integer_id("product_id").alias("product_id"), first.alias("line"))
+    best = keyed.where("product_id IS NOT NULL AND line.category_id IS NOT NULL").groupBy("date", "product_id").agg(F.min("line").alias("line"))
+    return best.select("date", "product_id", F.col("line.line_no").alias("seq"), "line.category_id", "line.name", "line.price")
+
+
 def merge_price_batches(prices: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Upsert cleaned file lines into the price table on (date, product_id); table rows win.
 

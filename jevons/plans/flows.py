@@ -20,8 +20,9 @@ from jevons.operators import cleaning, quality, taxonomy
 from jevons.operators.basket import leaves_by_level, product_basket
 from jevons.operators.index import fixed_base_leaf_days, rounded_index, running_product, weighted_total
 from jevons.plans import indexes
-from jevons.sources import files, versions
-from jevons.sources.tables import prices_between
+from jevons.plans.releases import price_relative_outliers
+from jevons.sources import files, price_table, versions
+from jevons.sources.tables import prices_between, stored
 
 SERIES_SCHEMA = "date DATE, cpi DOUBLE"
 
@@ -179,43 +180,52 @@ def _register_table(spark: SparkSession, name: str, path: str, partitioned: bool
 
 
 def merge_into_price_table(table_root: str, source: DataFrame) -> DataFrame:
-    """Upsert cleaned file lines into the versioned price table at ``table_root``.
+    """Add cleaned file lines to the price table at ``table_root`` where it has no price for their day and product.
 
-    The table is a set of write-once version folders; the committed one with the highest number
-    is current. The merge reads it, writes the merged rows to a new folder and commits that
-    folder only after the write has finished, so a failure midway leaves the table unchanged.
+    Returns the merged table with one row per day and product. Files of earlier merges stay as they are, and
+    a merge that fails midway leaves the table unchanged.
     """
-    spark = source.sparkSession
-    current = versions.latest(spark, table_root, order="number")
-    existing = spark.read.parquet(os.path.join(table_root, current["key"]))
-    merged = cleaning.merge_price_batches(_as_price_rows(existing), source)
-    number = int(current["number"]) + 1
-    key = f"v{number:06d}-{versions.new_id()}"
-    merged.write.mode("errorifexists").parquet(os.path.join(table_root, key))
-    versions.commit(spark, table_root, key, number=f"{number:06d}")
-    return spark.read.parquet(os.path.join(table_root, key))
-
-
-def _as_price_rows(existing: DataFrame) -> DataFrame:
-    """Rows of a merged table as price rows: table rows keep their seq, merged ones order after."""
-    if "seq" in existing.columns:
-        return existing
-    return existing.select(
-        F.lit(0).cast("bigint").alias("seq"), "date", "product_id", "category_id", "name", "price"
-    )
+    price_table.add_missing(table_root, cleaning.first_lines(source), "file")
+    rows = price_table.read(source.sparkSession, table_root).where("price IS NOT NULL")
+    first = F.min(F.struct("seq", "price", "category_id", "name", "origin")).alias("first")
+    return rows.groupBy("date", "product_id").agg(first).select(
+        "date", "product_id", "first.category_id", "first.name", "first.price", "first.origin")
 
 
 def init_price_table(table_root: str, prices: DataFrame) -> str:
-    """Create the versioned price table with ``prices`` as its first committed version."""
-    key = f"v{0:06d}-{versions.new_id()}"
-    prices.write.mode("errorifexists").parquet(os.path.join(table_root, key))
-    versions.commit(prices.sparkSession, table_root, key, number=f"{0:06d}")
+    """Create the price table with ``prices`` as its first batch."""
+    price_table.add(table_root, prices, "table")
     return table_root
 
 
-def current_version(spark: SparkSession, table_root: str) -> str:
-    """Folder name of the current (latest committed) version."""
-    return versions.latest(spark, table_root, order="number")["key"]
+def current_version(spark: SparkSession, table_root: str) -> str | None:
+    """Name of the batch that was added last."""
+    return price_table.current_batch(spark, table_root)
+
+
+def publish_scraped_prices(scraped: DataFrame, goods: DataFrame, categories: DataFrame, table_root: str, review_root: str,
+                           start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Take scraped prices into the price table and show per day what that does to the day-over-day index.
+
+    Prices that jump implausibly are held: they go to the table at ``review_root`` instead. The others are
+    added where the price table has none for their day and product. Running it again adds nothing.
+    """
+    spark = scraped.sparkSession
+    before = price_table.read(spark, table_root)
+    jumps = price_relative_outliers(scraped, goods, categories, start, end).select("date", "product_id", F.lit(True).alias("held")).distinct()
+    daily = prices_between(scraped, start, end).where("price >= 0").groupBy("date", "product_id").agg(
+        F.min_by("price", "seq").alias("price"), F.min("seq").alias("seq"))
+    daily = stored(daily.join(jumps, ["date", "product_id"], "left").withColumn("loaded_at", F.current_timestamp()), "scraped")
+    held = daily.where("held")
+    price_table.add_missing(review_root, held, "scraped")
+    added = price_table.add_missing(table_root, daily.where("held IS NULL"), "scraped")
+
+    count = lambda rows, name: rows.groupBy("date").agg(F.count("*").alias(name))
+    index = lambda prices, name: indexes.daily_link_index(prices, goods, categories, start, end).withColumnRenamed("cpi", name)
+    days = index(before, "cpi_before").join(index(price_table.read(spark, table_root), "cpi_after"), "date")
+    days = days.join(count(added, "accepted"), "date", "left").join(count(held, "held"), "date", "left")
+    none = F.lit(0).cast("bigint")
+    return days.select("date", F.coalesce("accepted", none).alias("accepted"), F.coalesce("held", none).alias("held"), "cpi_before", "cpi_after")
 
 
 def file_prices(cleaned: DataFrame) -> DataFrame:

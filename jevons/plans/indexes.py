@@ -27,6 +27,7 @@ from jevons.operators.index import (
     running_product,
     weighted_total,
 )
+from jevons.operators.multilateral import month_number, time_product_index
 from jevons.operators.prices import daily_prices, date_spine, observations, two_date_prices
 from jevons.sources.tables import as_date, prices_between
 
@@ -164,6 +165,22 @@ def two_date_index(prices, goods, categories, start_date=DEFAULT_START, end_date
     )
 
 
+def multilateral_leaf_index(prices, goods, categories, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per leaf and month: index that compares every product over exactly the months in which it is sold.
+
+    A product's monthly price is the geometric mean of its daily prices above 0 in [start, end]; nothing
+    is carried forward. See ``operators.multilateral`` for the fit.
+    """
+    _, basket = _basket(goods, categories)
+    listed = basket.groupBy("product_id", "category_id").agg(F.count("*").alias("times"))
+    # One shuffle by product serves the months, the products and the join.
+    daily = daily_prices(prices, start, end).where("price > 0").repartition("product_id")
+    monthly = daily.groupBy("product_id", month_number("date").alias("month")).agg(F.avg(F.ln(F.col("price").cast("double"))).alias("log"))
+    products = monthly.groupBy("product_id").agg(F.collect_list(F.struct("month", "log")).alias("seen"))
+    number = lambda day: as_date_value(day).year * 12 + as_date_value(day).month - 1
+    return time_product_index(products.join(listed, "product_id"), number(start), number(end))
+
+
 def as_date_value(day) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
 

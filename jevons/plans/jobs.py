@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jevons import DEFAULT_END, DEFAULT_START
-from jevons.operators import archive, cleaning, quality, taxonomy
+from jevons.operators import archive, cleaning, listings, quality, taxonomy, title_categories
 from jevons.operators import basket as basket_ops
 from jevons.operators import prices as prices_ops
 from jevons.operators import tree as tree_ops
@@ -402,3 +402,18 @@ def resolve_product_categories(spark: SparkSession, root: str) -> DataFrame:
 def query_taxonomy_csv(spark: SparkSession, root: str, out=None) -> DataFrame:
     """The parsed catalogue stored as CSV and read back by SQL from the table ``catalogue_csv``."""
     return flows.query_taxonomy_csv(t.taxonomy_docs(spark, root), _out(spark, "query_taxonomy_csv", out))
+
+
+def multilateral_leaf_index(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Monthly index per leaf that uses every product while it is sold."""
+    return indexes.multilateral_leaf_index(*_inputs(spark, root), start, end)
+
+
+def link_relisted_products(spark: SparkSession, root: str, max_gap: int = 30, min_similarity: float = 0.6) -> DataFrame:
+    """Listings taken down with the same shop's next listing of the product."""
+    return listings.link_relisted_products(t.shop_listings(spark, root), max_gap, min_similarity)
+
+
+def classify_shop_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The category that each shop listing's title suggests."""
+    return title_categories.classify_shop_listings(t.shop_listings(spark, root))

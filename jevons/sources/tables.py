@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jevons.session import work_path
+
 TABLES = ("category_tree", "goods", "price_records", "raw_price_lines", "taxonomy_docs", "index_archive",
-          "scraped_prices")
+          "scraped_prices", "shop_listings")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,6 +57,21 @@ def scraped_prices(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "scraped_prices")
 
 
+def shop_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings of many shops with their titles, days online and first and last price."""
+    return table(spark, root, "shop_listings")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    Steps that read it several times do not repeat the work before it, also if executors are lost.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def prices_between(prices: DataFrame, start, end) -> DataFrame:
     """Rows dated in [start, end]; the predicate reaches the Parquet scan."""
     return prices.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
