@@ -21,7 +21,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jevons.llm.components import connected_components
@@ -184,32 +184,32 @@ def _similarity(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: in
 
     ``differing`` holds the shingles that only one of the two has, where they have much in common.
 
-    Only the texts that stand for a class in ``pairs`` are read into sets. They are picked by a bit
-    map while the texts are scanned, so that texts are not shuffled; what it lets through in excess
-    finds no pair.
+    Only texts that stand for a class in ``pairs`` are compared. They are picked by a bit map while all
+    texts are scanned; what it lets through in excess finds no pair. Pairs meet as texts, which take
+    less room than their shingles.
     """
     needed = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     bits = np.unpackbits(_marked(needed.join(classes, "set_key"))).view(bool)
 
-    def pack(texts):
-        for slot, text in texts:
+    def pick(rows):
+        for slot, text in rows:
             if bits[slot]:
-                found = shingles(text or "", width)
-                yield _set_key(found), found.tobytes()
+                yield _set_key(shingles(text or "", width)), text
 
     def overlap(rows):
+        known = lru_cache(maxsize=16)(lambda text: shingles(text, width))  # pairs come sorted by one side
         for a, b, left, right in rows:
-            x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+            x, y = known(left), known(right)
             differing = np.setxor1d(x, y, assume_unique=True)
             shared = (len(x) + len(y) - len(differing)) // 2
             close = shared * 2 >= CLOSE * (len(x) + len(y))
             yield a, b, shared, shared + len(differing), differing.tobytes() if close else None
 
-    sets = saved(map_rows(docs.select(_slot("doc_id"), "text"), pack, "id BIGINT, shingles BINARY"), "sets")
-    both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a"))
+    texts = saved(map_rows(docs.select(_slot("doc_id"), "text"), pick, "id BIGINT, text STRING"), "texts").dropDuplicates(["id"])
+    both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
+            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a"))
     schema = "a BIGINT, b BIGINT, shared BIGINT, total BIGINT, differing BINARY"
-    return saved(map_rows(both.select("a", "b", "left", "right"), overlap, schema), "compared").distinct()
+    return saved(map_rows(both.select("a", "b", "left", "right"), overlap, schema), "compared")
 
 
 def _can_link(a: str, b: str, percent: int) -> Column:
@@ -224,12 +224,12 @@ def _linked_classes(index: DataFrame, similarity: Callable[[DataFrame], DataFram
     reach = F.least(F.floor(size * 100 / percent), F.floor((100 + percent) * left / percent) - size)
     lowest = _band(F.ceil(size * percent / 100), percent)
     highest = _band(F.greatest(reach, F.lit(1)), percent)
-    blocks = index.withColumn("band", _band(size, percent))
-    probes = index.where(reach * 100 >= size * percent).withColumn(
-        "band", F.explode(F.sequence(lowest, F.greatest(lowest, highest))))
+    probes = index.where(reach * 100 >= size * percent).select(
+        "shingle", "id", "size", "position", F.explode(F.sequence(lowest, F.greatest(lowest, highest))).alias("band"))
+    leaders = index.where("id = leader.id").select("shingle", "band", "leader")
+    probes = saved(probes.join(leaders, ["shingle", "band"]), "probes")
 
-    leaders = blocks.groupBy("shingle", "band").agg(F.min(F.struct("id", "size", "position")).alias("l"))
-    led = probes.alias("p").join(leaders.select("shingle", "band", "l.*").alias("l"), ["shingle", "band"])
+    led = probes.select(F.struct("id", "size", "position").alias("p"), F.col("leader").alias("l"))
     first = led.where((F.col("p.id") != F.col("l.id")) & _can_link("p", "l", percent)).select(
         F.least("p.id", "l.id").alias("a"), F.greatest("p.id", "l.id").alias("b")).distinct()
     compared = similarity(saved(first, "pairs"))
@@ -238,12 +238,12 @@ def _linked_classes(index: DataFrame, similarity: Callable[[DataFrame], DataFram
     groups = connected_components(links)
 
     own = groups.select(F.col("node").alias("id"), F.col("component").alias("own"))
-    led_links, open_pairs = _undecided(blocks, probes, leaders, compared, own, percent)
+    led_links, open_pairs = _undecided(index, probes, compared, own, percent)
     more = similarity(saved(open_pairs, "pairs")).where(is_link).select("a", "b")
     return connected_components(links.union(led_links).union(more))
 
 
-def _undecided(blocks: DataFrame, probes: DataFrame, leaders: DataFrame, compared: DataFrame, own: DataFrame,
+def _undecided(blocks: DataFrame, probes: DataFrame, compared: DataFrame, own: DataFrame,
                percent: int) -> tuple[DataFrame, DataFrame]:
     """What the comparisons with leaders leave undecided: further links, and pairs still to compare.
 
@@ -253,12 +253,11 @@ def _undecided(blocks: DataFrame, probes: DataFrame, leaders: DataFrame, compare
     """
     close = F.col("differing").isNotNull()
     sides = compared.select("a", "b", close.alias("close")).union(compared.select("b", "a", close))
-    lead = leaders.select("shingle", "band", F.col("l.id").alias("leader"))
     group = own.select(F.col("id").alias("leader"), F.col("own").alias("led"))
 
     def placed(entries: DataFrame) -> DataFrame:
         """Entries with their group, the leader's group, and whether they are close to the leader."""
-        return (entries.join(lead, ["shingle", "band"]).join(own, "id", "left").join(group, "leader", "left")
+        return (entries.withColumn("leader", F.col("leader.id")).join(own, "id", "left").join(group, "leader", "left")
                 .join(sides.select(F.col("a").alias("id"), F.col("b").alias("leader"), "close"),
                       ["id", "leader"], "left").where("id <> leader")
                 .withColumns({"own": F.coalesce("own", "id"), "led": F.coalesce("led", "leader"),
@@ -266,13 +265,14 @@ def _undecided(blocks: DataFrame, probes: DataFrame, leaders: DataFrame, compare
 
     all_blocks, all_probes = saved(placed(blocks), "blocks"), saved(placed(probes), "probes")
     pairs = None
-    for p, q in ((all_probes.where("own <> led"), all_blocks), (all_probes.where("own = led"), all_blocks.where("own <> led"))):
-        met = p.alias("p").join(q.alias("q"), ["shingle", "band"]).where(
-            (F.col("p.own") != F.col("q.own")) & _can_link("p", "q", percent) & ~(F.col("p.close") & F.col("q.close")))
+    for ours, others in (("NOT close AND own <> led", "true"), ("NOT close AND own = led", "own <> led"),
+                         ("close AND own <> led", "NOT close"), ("close AND own = led", "NOT close AND own <> led")):
+        met = all_probes.where(ours).alias("p").join(all_blocks.where(others).alias("q"), ["shingle", "band"]).where(
+            (F.col("p.own") != F.col("q.own")) & _can_link("p", "q", percent))
         met = met.select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b"))
         pairs = met if pairs is None else pairs.union(met)
 
-    members = all_blocks.union(all_probes).where("close").select("leader", "id", "own", "led", "size").distinct()
+    members = all_blocks.unionByName(all_probes).where("close").select("leader", "id", "own", "led", "size").distinct()
     differing = compared.where(close).select(F.col("a").alias("leader"), F.col("b").alias("id"), "differing")
     differing = differing.union(differing.select("id", "leader", "differing"))
     return _links_under_leaders(members, differing, percent), pairs.distinct()
@@ -360,10 +360,12 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
         frequent, counts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
     classes = profiles.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
 
-    entries = _index(docs, width, percent, frequent, counts).repartition("shingle")
-    keys = F.expr("min(set_key) OVER (PARTITION BY shingle)"), F.expr("max(set_key) OVER (PARTITION BY shingle)")
-    shared = entries.withColumns({"least": keys[0], "most": keys[1]}).where("least <> most").distinct()
-    index = saved(shared.select("shingle", F.col("set_key").alias("id"), "size", "position"), "index")
+    entries = _index(docs, width, percent, frequent, counts).repartition("shingle").withColumnRenamed("set_key", "id")
+    keys = F.expr("min(id) OVER (PARTITION BY shingle)"), F.expr("max(id) OVER (PARTITION BY shingle)")
+    shared = entries.withColumns({"least": keys[0], "most": keys[1]}).where("least <> most").drop("least", "most").distinct()
+    # The set in which the shingle comes first leaves the most room for what others share with it.
+    leader = F.min(F.struct("position", "id", "size")).over(Window.partitionBy("shingle", "band"))
+    index = saved(shared.withColumn("band", _band(F.col("size"), percent)).withColumn("leader", leader), "index")
 
     groups = _linked_classes(index, partial(_similarity, docs=docs, classes=classes, width=width), percent)
     grouped = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
@@ -380,12 +382,14 @@ def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     Repeated rows are copies like any other. Rows without a doc_id take part by their text and stay
     if no row of their group has one. Texts without words are only copies of those with the same doc_id.
     """
-    rows = saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
-    linked = link_similar(rows.select(F.col("row_key").alias("doc_id"), "text"), width, percent).select(
+    numbered = docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_key"))
+    rows = saved(numbered, "rows")
+    ids = rows.select("row_key", F.col("row.doc_id").alias("doc_id"))
+    linked = link_similar(rows.select(F.col("row_key").alias("doc_id"), F.col("row.text").alias("text")), width, percent).select(
         F.col("doc_id").alias("row_key"), "component_id", (F.col("n_shingles") == 0).alias("blank"))
-    named = linked.join(rows.select("row_key", "doc_id"), "row_key").select(
+    named = linked.join(ids, "row_key").select(
         "row_key", "doc_id", F.when(F.col("blank") & F.col("doc_id").isNotNull(), F.col("doc_id")).alias("blank_id"),
         F.when(~F.col("blank") | F.col("doc_id").isNull(), F.col("component_id")).alias("component_id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
     kept = named.groupBy("component_id", "blank_id").agg(first.alias("first")).select("first.row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    return rows.join(kept, "row_key", "left_semi").select("row.*")

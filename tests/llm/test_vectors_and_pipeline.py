@@ -82,7 +82,9 @@ def test_repeated_rows_and_rows_without_id_are_judged_by_their_text(spark):
     story, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("a", "b"))
     rows = [(1, story)] * 5 + [(2, story), (None, story), (None, other), (None, other), (3, ""), (3, ""), (4, None), (None, "")]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(3)
-    kept = sorted(map(tuple, set_join.one_per_group(docs).collect()), key=str)
+    own_key = set_join.one_per_group(docs.selectExpr("doc_id", "text", "'own' AS row_key")).collect()
+    assert {r["row_key"] for r in own_key} == {"own"}
+    kept = sorted(((r["doc_id"], r["text"]) for r in own_key), key=str)
     assert kept == sorted([(1, story), (None, other), (3, ""), (4, None), (None, "")], key=str)
     labels = spark.createDataFrame([], "doc_id BIGINT, quality INT")
     assert quality.keep_good(docs, labels, 0.5).count() == len(rows) and quality.keep_good(docs, labels, 0.6).count() == 0
