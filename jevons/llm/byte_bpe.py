@@ -4,9 +4,10 @@ Merging pairs by rank looks at a whole word before it settles on any token. Read
 same tokens come out of a finite-state transducer: every prefix of a word has exactly one possible
 last token, and which one follows from the token before it. A state keeps the bytes at the end that
 may still be part of a longer token, with the token that ended at each place where one could
-begin. After each byte the transducer puts out the length of the last token there; a boundary is
-final once no open token spans it, which is at most the longest token's length later. States and
-transitions are made when a text first needs them.
+begin. After each byte the transducer puts out the length of the last token there. All that can still
+follow continues from one of the open places, so tokens are final up to where the ways back from these
+meet: they leave while a long word is still being read. States and transitions are made when a text
+first needs them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import islice
+from itertools import chain, islice
 
 import regex
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ from jevons.llm.rows import map_rows
 #: How the vocabulary's texts are split before merging; merges never cross these matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(SPLIT_PATTERN)
+BLOCK = 4096  # bytes of a long match after which final tokens are put out
 #: A match never spans the place before a blank that a visible character follows.
 WORD_START = re.compile(r"(?= \S)")
 
@@ -45,10 +47,10 @@ class MergeTransducer:
     None where no token can begin. The empty token stands for the beginning of the match.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 400_000):
         self.ranks, self.max_states = ranks, max_states
         self.open = {t[:i] for t in ranks for i in range(1, len(t))}
-        self.edges: dict[bytes, tuple[list, list]] = {}
+        self.edges: dict[bytes, tuple[tuple, tuple]] = {}
         self.neighbours: dict[tuple[bytes, bytes], bool] = {}
         self.alike: dict[bytes, bytes] = {b"": b""}
         self.first_alike: dict[tuple, bytes] = {}
@@ -57,10 +59,10 @@ class MergeTransducer:
     def reset(self) -> None:
         start = (b"", (b"",))
         self.states, self.numbers = [start], {start: 0}
-        self.steps: dict[int, tuple[int, int]] = {}
+        self.steps: dict[int, int] = {}  # state and byte to next state and length of the last token
         self.neighbours.clear()
 
-    def edge_pieces(self, token: bytes) -> tuple[list, list]:
+    def edge_pieces(self, token: bytes) -> tuple[tuple, tuple]:
         """First and last piece of a token while its bytes merge, each with the rank that ends it."""
         known = self.edges.get(token)
         if known is None:
@@ -73,7 +75,7 @@ class MergeTransducer:
                 if at == len(parts) - 2:
                     last.append((parts[-1], rank))
                 parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            known = self.edges[token] = ([*first, (parts[0], never)], [*last, (parts[-1], never)])
+            known = self.edges[token] = ((*first, (parts[0], never)), (*last, (parts[-1], never)))
         return known
 
     def may_follow(self, left: bytes, right: bytes) -> bool:
@@ -113,8 +115,8 @@ class MergeTransducer:
             known = self.alike[token] = self.first_alike.setdefault(tuple(effect), token)
         return known
 
-    def grow(self, number: int, byte: int) -> tuple[int, int]:
-        """Make the transition of a state on a byte: the next state and the length of the last token."""
+    def grow(self, number: int, byte: int) -> int:
+        """Make the transition of a state on a byte: the next state, times 65536, plus the length of the last token."""
         text, before = self.states[number]
         text += bytes((byte,))
         last, kept = b"", []
@@ -130,24 +132,58 @@ class MergeTransducer:
         target = self.numbers.setdefault(key, len(self.states))
         if target == len(self.states):
             self.states.append(key)
-        step = self.steps[number << 8 | byte] = (target, len(last))
+        step = self.steps[number << 8 | byte] = target << 16 | len(last)
         return step
 
+    def settled(self, state: int, lengths: list[int]) -> int:
+        """Up to which byte the tokens are final: where the ways back from all open places meet."""
+        text, before = self.states[state]
+        first = len(lengths) - len(text)
+        places = {first + i for i, left in enumerate(before) if left is not None}
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - lengths[last - 1])
+        return places.pop()
+
+    def tokens(self, word: bytes, lengths: list[int], end: int) -> list[int]:
+        """Ids of the tokens up to ``end``, read back from there."""
+        out = []
+        while end:
+            start = end - lengths[end - 1]
+            out.append(self.ranks[word[start:end]])
+            end = start
+        return out[::-1]
+
+    def stream(self, blocks: Iterable[bytes]) -> Iterator[list[int]]:
+        """Ids of one match that comes in blocks; each block brings the tokens that have become final."""
+        if len(self.states) > self.max_states:
+            self.reset()
+        state, steps, word, lengths = 0, self.steps, b"", []
+        for block in blocks:
+            word += block
+            for byte in block:
+                step = steps.get(state << 8 | byte) or self.grow(state, byte)
+                state = step >> 16
+                lengths.append(step & 0xFFFF)
+            final = self.settled(state, lengths)
+            yield self.tokens(word, lengths, final)
+            word, lengths = word[final:], lengths[final:]
+        yield self.tokens(word, lengths, len(word))
+
     def encode(self, word: bytes) -> list[int]:
         if word in self.ranks:
             return [self.ranks[word]]
+        if len(word) > BLOCK:
+            return list(chain.from_iterable(self.stream(word[i:i + BLOCK] for i in range(0, len(word), BLOCK))))
         if len(self.states) > self.max_states:
             self.reset()
         state, steps, lengths = 0, self.steps, []
         for byte in word:
-            state, length = steps.get(state << 8 | byte) or self.grow(state, byte)
-            lengths.append(length)
-        out, end = [], len(word)
-        while end:
-            start = end - lengths[end - 1]
-            out.append(self.ranks[word[start:end]])
-            end = start
-        return out[::-1]
+            step = steps.get(state << 8 | byte) or self.grow(state, byte)
+            state = step >> 16
+            lengths.append(step & 0xFFFF)
+        return self.tokens(word, lengths, len(word))
 
 
 class WordMemo:
@@ -165,11 +201,15 @@ class WordMemo:
         try:  # every known word begins with a visible character, so the cuts are right
             rest = b"".join(map(self.known.__getitem__, words[1:]))
         except KeyError:
-            words = WORD_START.split(text)
-            words[1:] = [w[1:] for w in words[1:]]
+            new = set(words[1:]).difference(self.known)
+            if any(not w or w[0].isspace() for w in new):
+                words = WORD_START.split(text)
+                words[1:] = [w[1:] for w in words[1:]]
+                new = set(words[1:]).difference(self.known)
             if len(self.known) > self.size:
                 self.known.clear()
-            new = list(set(words[1:]).difference(self.known))
+                new = set(words[1:])
+            new = list(new)
             self.known.update(zip(new, self.packed([" " + w for w in new]), strict=True))
             rest = b"".join(map(self.known.__getitem__, words[1:]))
         return next(self.packed(words[:1])) + rest
@@ -185,7 +225,8 @@ def text_encoder(ranks_path: str) -> WordMemo:
     What it has learnt is kept for the later tasks of the same Python process.
     """
     machine = MergeTransducer(read_ranks(ranks_path))
-    return WordMemo(lambda words: [[i for m in SPLIT.findall(w) for i in machine.encode(m.encode())] for w in words])
+    match_ids = lru_cache(maxsize=400_000)(lambda match: tuple(machine.encode(match.encode())))
+    return WordMemo(lambda words: [[i for m in SPLIT.findall(w) for i in match_ids(m)] for w in words])
 
 
 def decode_stream(ids: Iterable[int], tokens: list[bytes], block: int = 4096) -> Iterator[str]:

@@ -36,6 +36,18 @@ def test_ids_equal_the_rank_merges_and_decode_to_the_text(spark, encoding):
         assert r["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_tokens_leave_before_a_long_match_ends(encoding):
+    machine = byte_bpe.MergeTransducer(byte_bpe.read_ranks(tokenizer_file(RANKS)))
+    rng = random.Random(8)
+    for word in ("=" * 9000, "".join(rng.choices("aeinrst", k=9000)), "ab" * 4500):
+        blocks, read, put_out = [word[i:i + 100].encode() for i in range(0, 9000, 100)], 0, []
+        for ids in machine.stream(blocks):
+            read = min(read + 100, 9000)
+            put_out += ids
+            assert read - sum(len(encoding.decode_single_token_bytes(i)) for i in put_out) <= 400
+        assert put_out == encoding.encode_ordinary(word) == machine.encode(word.encode())
+
+
 def test_streaming_decoder_waits_for_whole_characters():
     tokens = [bytes([b]) for b in range(256)]
     parts = list(byte_bpe.decode_stream("é🙂".encode(), tokens, block=1))
