@@ -15,6 +15,7 @@ first few, so only those are indexed. Two relations between sets then save work:
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import chain, groupby
@@ -185,8 +186,8 @@ def _similarity(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: in
     ``differing`` holds the shingles that only one of the two has, where they have much in common.
 
     Only texts that stand for a class in ``pairs`` are compared. They are picked by a bit map while all
-    texts are scanned; what it lets through in excess finds no pair. Pairs meet as texts, which take
-    less room than their shingles.
+    texts are scanned; what it lets through in excess finds no pair. Pairs meet as packed texts, which
+    take far less room than their shingles.
     """
     needed = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     bits = np.unpackbits(_marked(needed.join(classes, "set_key"))).view(bool)
@@ -194,10 +195,10 @@ def _similarity(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: in
     def pick(rows):
         for slot, text in rows:
             if bits[slot]:
-                yield _set_key(shingles(text or "", width)), text
+                yield _set_key(shingles(text or "", width)), zlib.compress((text or "").encode(), 3)
 
     def overlap(rows):
-        known = lru_cache(maxsize=16)(lambda text: shingles(text, width))  # pairs come sorted by one side
+        known = lru_cache(maxsize=16)(lambda packed: shingles(zlib.decompress(packed).decode(), width))  # pairs come sorted by one side
         for a, b, left, right in rows:
             x, y = known(left), known(right)
             differing = np.setxor1d(x, y, assume_unique=True)
@@ -205,7 +206,7 @@ def _similarity(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: in
             close = shared * 2 >= CLOSE * (len(x) + len(y))
             yield a, b, shared, shared + len(differing), differing.tobytes() if close else None
 
-    texts = saved(map_rows(docs.select(_slot("doc_id"), "text"), pick, "id BIGINT, text STRING"), "texts").dropDuplicates(["id"])
+    texts = saved(map_rows(docs.select(_slot("doc_id"), "text"), pick, "id BIGINT, text BINARY"), "texts").dropDuplicates(["id"])
     both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a"))
     schema = "a BIGINT, b BIGINT, shared BIGINT, total BIGINT, differing BINARY"
