@@ -17,7 +17,12 @@ from pyspark.sql import DataFrame
 
 from jevons.llm.rows import map_rows
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+NAME = r"[a-zA-Z][a-zA-Z0-9:-]*"
+OTHER = r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+#: Quotes open a value only after an equals sign. A tag that does not end outside of them matches without its last group.
+TAG = re.compile(rf"""{OTHER}|<(/?)({NAME})(?:((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')|=)*+)>)?""", re.DOTALL)
+#: For pages with such a tag: every tag ends at the next bracket.
+LOOSE_TAG = re.compile(rf"{OTHER}|<(/?)({NAME})([^>]*)>", re.DOTALL)
 #: Elements whose content is not text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title"}
 #: Elements that hold everything but the article.
@@ -53,6 +58,7 @@ class Block:
     aside: bool
     named: bool  # aside by the name of an element around it only
     heading: str = ""
+    listed: bool = False  # an item of a list
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     good: bool | None = None
@@ -75,10 +81,14 @@ def has_aside_name(element: str, attributes: str) -> bool:
 def page_blocks(page: str) -> list[Block]:
     """Blocks of text in page order; unclosed elements end with the element around them."""
     blocks, stack, at = [Block(False, False, False)], [], 0
-    inside = aside = named = links = 0
+    inside = aside = named = links = items = 0
+    pattern, last = TAG, page.rfind(">") + 1
     while at <= len(page):
-        tag = TAG.search(page, at)
-        text = page[at:tag.start() if tag else len(page)]
+        tag = pattern.search(page, at, last)
+        if tag and tag[2] and tag[3] is None:
+            pattern = LOOSE_TAG
+            continue
+        text = page[at:tag.start()] if tag else page[at:].partition("<!--")[0]
         if text:
             text = html.unescape(text)
             blocks[-1].parts.append(text)
@@ -86,6 +96,8 @@ def page_blocks(page: str) -> list[Block]:
         if not tag:
             break
         at, name = tag.end(), (tag[2] or "").lower()
+        if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            break
         if not name:
             continue
         if name in RAW and not tag[1]:
@@ -96,20 +108,20 @@ def page_blocks(page: str) -> list[Block]:
             if any(name == e[0] for e in stack):
                 while stack:
                     closed, *was = stack.pop()
-                    inside, aside, named, links = inside - was[0], aside - was[1], named - was[2], links - was[3]
+                    inside, aside, named, links, items = (n - w for n, w in zip((inside, aside, named, links, items), was, strict=True))
                     if closed == name:
                         break
         elif name not in VOID and not tag[3].endswith("/"):
             if name == "main":  # elements around it hold the article, whatever they are called
-                stack, named = [(e[0], e[1], e[2], False, e[4]) for e in stack], 0
+                stack, named = [(*e[:3], False, *e[4:]) for e in stack], 0
             marks = (name in {"article", "main"},
                      name in ASIDE or name == "header" and not inside,
                      name not in {"html", "body", "main"} and bool(tag[3]) and has_aside_name(name, tag[3]),
-                     name == "a")
+                     name == "a", name == "li")
             stack.append((name, *marks))
-            inside, aside, named, links = (n + m for n, m in zip((inside, aside, named, links), marks, strict=True))
+            inside, aside, named, links, items = (n + m for n, m in zip((inside, aside, named, links, items), marks, strict=True))
         if name not in INLINE:
-            blocks.append(Block(inside > 0, aside > 0, named > 0, name if name in HEADINGS and not tag[1] else ""))
+            blocks.append(Block(inside > 0, aside > 0, named > 0, name if name in HEADINGS and not tag[1] else "", items > 0))
     return [b for b in blocks if b.text]
 
 
@@ -131,7 +143,7 @@ def decide(block: Block, by_words: bool, in_article: bool) -> bool | None:
     text = block.text
     if in_article and block.heading:
         return True if block.heading == "h1" else None
-    if block.linked > LINK_SHARE * len(text):
+    if block.linked > LINK_SHARE * len(text) and not (in_article and not block.listed and len(text) >= LONG_BLOCK):
         return False
     if len(text) < LONG_BLOCK:
         return None

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 import tiktoken
@@ -213,12 +214,23 @@ def test_article_in_plain_elements_beside_comments_in_article_elements():
     (f"<article><h1><a href=/1>Linked headline</a></h1><p><a href=/a>Author</a></p><p>{LONG}</p></article>", f"Linked headline {LONG}"),
     (f"<p>{'Это длинный рассказ о погоде. ' * 4}</p><p>{LONG}</p>", f"{'Это длинный рассказ о погоде. ' * 4}{LONG}"),
     (f"<p>{'今天的天气很好，我们去公园散步。' * 6}</p>", "今天的天气很好，我们去公园散步。" * 6),
+    (f"<article><p title=it's>{LONG}</p><p class=\"a\"\">{LONG}</p><p title='a > b'>{LONG}</p></article>", f"{LONG} {LONG} {LONG}"),
+    (f"<article><p>{LONG}</p><p title=\"open>{LONG}</p></article>", f"{LONG} {LONG}"),
+    (f"<article><p><a href=/x>{LONG}</a></p><ul><li><a href=/y>{LONG}</a></li></ul><p>{LONG}</p></article>", f"{LONG} {LONG}"),
+    (f"<p>{LONG}</p><!-- never closed <p>{LONG}</p> and more", LONG),
     (f"<p>{'Pogoda jest dzisiaj bardzo dobra. ' * 4}</p>", ("Pogoda jest dzisiaj bardzo dobra. " * 4).strip()),
 ])
 def test_article_text_is_kept_whatever_its_surroundings_and_language(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("piece", ["<p ", "<p a=\">\" ", "<p a='", "<!", "<a href=", "<p a=\"b>"])
+def test_untidy_pages_take_time_in_proportion(piece):
+    start = time.process_time()
+    main_text.main_text(f"<p>{LONG}</p>" + piece * 60_000)
+    assert time.process_time() - start < 5
+
+
 def test_urls_follow_the_longest_rule_then_reputation(spark):
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "a.org", "/x/")]
     urls = ["http://A.org/x/1?q", "https://b.a.org/y", "http://xa.org/x/1", "no address", None, "http://good.com/1#f", "http://bad.com"]
