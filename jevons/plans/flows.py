@@ -84,7 +84,7 @@ def query_taxonomy_csv(docs: DataFrame, path: str, name: str = "catalogue_csv")
     """
     rows = taxonomy.parse_taxonomy(docs).select("code", "name", "unit", "required", "level", "parent_code")
     files.write_taxonomy_csv(rows, path, taxonomy.EXPORT_HEADERS, encoding="UTF-8")
-    files.register_csv_table(docs.sparkSession, name, path, rows.schema, null_text="\0")
+    files.register_csv_table(docs.sparkSession, name, path, rows.schema)
     return docs.sparkSession.table(name)
 
 
@@ -170,6 +170,7 @@ def publish_tables(tables: dict[str, DataFrame], root: str, partition_by: dict[s
 
 def _register_table(spark: SparkSession, name: str, path: str, partitioned: bool) -> None:
     """Create an external Parquet table ``name`` over ``path``, or point the existing one there."""
+    name = f"{spark.catalog.currentDatabase()}.{name}"  # never a session view of that name
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)

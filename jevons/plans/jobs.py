@@ -18,7 +18,7 @@ from jevons.operators import basket as basket_ops
 from jevons.operators import prices as prices_ops
 from jevons.operators import tree as tree_ops
 from jevons.plans import flows, indexes, releases
-from jevons.session import work_path
+from jevons.session import checkpoint_root, work_path
 from jevons.sources import files
 from jevons.sources import tables as t
 
@@ -351,10 +351,14 @@ def export_taxonomy_csv(spark: SparkSession, root: str, out=None) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, root: str, out=None) -> DataFrame:
-    """Products, categories and prices published as Parquet tables (prices by date) and registered."""
+    """Products, categories and prices published as Parquet tables (prices by date) in the catalog.
+
+    Each run writes new copies under the same folder and points the catalog's tables to them.
+    """
     tables = {"products": t.goods(spark, root), "categories": t.categories(spark, root),
               "prices": t.price_records(spark, root)}
-    return flows.publish_tables(tables, _out(spark, "publish_tables", out), partition_by={"prices": "date"})
+    root = out if out is not None else f"{checkpoint_root(spark)}/published"
+    return flows.publish_tables(tables, root, partition_by={"prices": "date"}, persistent=True)
 
 
 def clean_category_file(spark: SparkSession, root: str, out=None) -> DataFrame:

@@ -22,6 +22,8 @@ BOM = "﻿"
 PRICE_FILE_COLUMNS = ("product_id", "category_id", "name", "price", "change_date", "shop")
 # Quotes inside a quoted field are doubled, as other CSV tools write and read them.
 QUOTING = {"quote": '"', "escape": '"'}
+# Stands for NULL while reading: a text that no file holds, so that quoted empty fields stay texts.
+NO_TEXT = "\0"
 
 
 def _charset(spark: SparkSession, encoding: str) -> str:
@@ -53,11 +55,11 @@ def write_csv(df: DataFrame, path: str, *, bom: bool = False, encoding: str = "U
 
 
 def read_csv(spark: SparkSession, path: str, schema, *, encoding: str = "UTF-8", header: bool = True,
-             null_text: str = "") -> DataFrame:
+             null_text: str = NO_TEXT) -> DataFrame:
     """Read CSV with an explicit schema (no inference); a leading byte-order mark is dropped.
 
     Quoted fields may hold commas, doubled quotes and line breaks. Empty fields are NULL; quoted empty
-    ones too, unless ``null_text`` names another text that stands for NULL.
+    ones are empty texts.
     """
     return (
         spark.read.schema(schema)
@@ -100,6 +102,7 @@ def read_price_files(spark: SparkSession, paths: str | list[str], encoding: str
         .option("encoding", _charset(spark, encoding))
         .option("mode", "PERMISSIVE")
         .option("multiLine", True)
+        .option("nullValue", NO_TEXT)
         .options(**QUOTING)
         .csv(paths)
     )
@@ -203,7 +206,7 @@ def transcode_table_file(spark: SparkSession, src: str, dest_folder: str, schema
     return dest
 
 
-def register_csv_table(spark: SparkSession, name: str, path: str, schema, encoding: str = "UTF-8", null_text: str = "") -> DataFrame:
+def register_csv_table(spark: SparkSession, name: str, path: str, schema, encoding: str = "UTF-8", null_text: str = NO_TEXT) -> DataFrame:
     """Make stored CSV files queryable by SQL under ``name`` (a session view with an explicit schema)."""
     df = read_csv(spark, path, schema, encoding=encoding, null_text=null_text)
     df.createOrReplaceTempView(name)

@@ -66,6 +66,15 @@ def test_gbk_files_clean_like_the_rules_say(spark, tmp_path):
     }
 
 
+def test_empty_names_stay_apart_from_missing_ones(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "daily_20250517_000.csv").write_text(
+        ",".join(HEADER) + '\n1,111,"",1.00,2025-05-17\n2,111,,1.00,2025-05-17\n3,111,"a ""b""",1.00,2025-05-17\n', encoding="utf-8")
+    back, _ = flows.clean_landed_files(spark, str(landing), str(tmp_path / "clean"))
+    assert {r["product_id"]: r["name"] for r in back.collect()} == {"1": "", "2": None, "3": 'a "b"'}
+
+
 def test_clean_job_writes_bom_csv_and_counts(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "clean")
     _land(landing, encoding="utf-8")

@@ -6,6 +6,14 @@ from fixtures import frames
 from jevons.plans import flows
 
 
+def test_a_second_publication_replaces_the_catalog_table(spark, tmp_path):
+    goods = frames(spark)[1]
+    for copy in (goods, goods.limit(2)):
+        flows.publish_tables({"published_goods": copy}, str(tmp_path / "pub"), persistent=True)
+        assert spark.table("published_goods").count() == copy.count()
+    spark.sql("DROP TABLE published_goods")
+
+
 def test_published_copies_are_exact_and_partitioned(spark, tmp_path):
     prices, goods, cats = frames(spark)
     prices = prices.unionByName(prices.limit(3))  # repeated rows stay
