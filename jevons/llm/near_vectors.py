@@ -1,10 +1,12 @@
-"""Group embedding vectors that nearly point the same way, by cells between random planes.
+"""Group embedding vectors that nearly point the same way, by cells between random cuts.
 
-Random planes through the origin divide the vectors of a label into cells, and all vectors of a cell
-are compared with each other. The chance that a plane separates two vectors depends on their angle
-alone. The number of divisions that finds nearly every link therefore follows from the label's size,
-and a link between two vectors without other neighbours is found as surely as one in a large group.
-Labels that fit into one cell are compared completely.
+Vectors are projected onto random directions, each direction is cut into equal stretches, and all
+vectors of a cell are compared with each other. The chance that a cut separates two vectors depends
+on their distance alone, wherever the vectors of a label lie, so vectors that all lean one way are
+divided as well as others. The number of divisions that finds nearly every link therefore follows from
+the label's size and spread, and a link between two vectors without other neighbours is found as surely
+as one in a large group. Labels that fit into one cell are compared completely.
+``link_recall`` measures on the data themselves how many links were found.
 
 Cells are compared block by block. The links of two blocks leave them as a forest, which joins the
 same vectors: so no list of neighbours can be too short for a link between groups, and the output
@@ -19,6 +21,7 @@ from functools import lru_cache
 from itertools import chain, groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,33 +79,67 @@ def _by_group(df: DataFrame, keys: int, fn: Callable[[tuple, list], Iterator[tup
     return df.mapInArrow(run, schema)
 
 
-def _divisions(size: int, threshold: float) -> tuple[int, int]:
-    """How often to divide a label of ``size`` vectors into cells, and by how many planes each time."""
-    planes = max(0, math.ceil(math.log2(size / BLOCK)))
-    together = (1 - math.acos(threshold) / math.pi) ** planes
-    return (math.ceil(math.log(1 - RECALL) / math.log(1 - together)) if together < 1 else 1), planes
+def _together(distance: float, width: float) -> float:
+    """Chance that two vectors at ``distance`` fall into the same stretch of ``width`` in a random direction."""
+    c = width / distance
+    return math.erf(c / math.sqrt(2)) - math.sqrt(2 / math.pi) / c * (1 - math.exp(-c * c / 2))
+
+
+@lru_cache(maxsize=1024)
+def _divisions(size: int, spread: float, threshold: float, block: int) -> tuple[int, int, float]:
+    """How often to divide a label into cells, by how many directions each time, and the width of a stretch.
+
+    ``spread`` is the mean squared distance of its vectors from their centre. Stretches of two standard
+    deviations about halve a label; they are never so short that they part most links. Cells hold about ``block`` vectors.
+    """
+    linked = math.sqrt(max(2 - 2 * threshold, 1e-12))
+    width = 2 * max(math.sqrt(max(spread, 0.0)), linked)
+    directions = math.ceil(math.log2(size / block))
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - _together(linked, width) ** directions)), directions, width
 
 
 @lru_cache(maxsize=64)
-def _planes(divisions: int, planes: int, width: int) -> np.ndarray:
-    return np.random.default_rng(7).normal(size=(divisions, planes, width))
+def _directions(divisions: int, directions: int, components: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(7)
+    return rng.normal(size=(divisions, directions, components)), rng.random((divisions, directions))
+
+
+def _large_labels(nodes: DataFrame) -> DataFrame:
+    """(label, bytes, size, spread) of the labels that do not fit into one cell."""
+    def totals(rows):
+        found = {}
+        for label, size, unit in rows:
+            found[label, len(unit), size] = found.get((label, len(unit), size), 0) + np.frombuffer(unit)
+        for key, total in found.items():
+            yield *key, total.tolist()
+
+    sizes = nodes.groupBy("label", "bytes").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK)
+    sums = map_rows(nodes.join(sizes, ["label", "bytes"]).select("label", "size", "unit"), totals,
+                    "label BIGINT, bytes INT, size BIGINT, total ARRAY<DOUBLE>")
+    centres = sums.select("label", "bytes", "size", F.posexplode("total")).groupBy("label", "bytes", "size", "pos").agg(
+        (F.sum("col") / F.col("size")).alias("mean"))
+    return centres.groupBy("label", "bytes", "size").agg((1 - F.sum(F.col("mean") ** 2)).alias("spread"))
 
 
 def _cells(nodes: DataFrame, threshold: float) -> DataFrame:
     """(part, node, copies, unit): every vector once per division of its label, with its cell."""
-    sizes = nodes.groupBy("label", F.octet_length("unit").alias("bytes")).count().where(F.col("count") > BLOCK)
-    large = {(r["label"], r["bytes"]): _divisions(r["count"], threshold) for r in sizes.collect()}  # one per BLOCK vectors at most
+    block = BLOCK
 
     def place(rows):
-        for node, label, copies, unit in rows:
+        for node, label, copies, unit, size, spread in rows:
+            if size is None:
+                yield label, len(unit), 0, b"", node, copies, unit
+                continue
             x = np.frombuffer(unit)
-            divisions, planes = large.get((label, len(unit)), (1, 0))
-            sides = _planes(divisions, planes, len(x)) @ x > 0
-            for division, cell in enumerate((sides @ (1 << np.arange(planes))).tolist()):
-                yield label, len(unit), division, int(cell), node, copies, unit
-
-    placed = map_rows(nodes.select("node", "label", "copies", "unit"), place,
-                      "label BIGINT, bytes INT, division INT, cell BIGINT, node BIGINT, copies BIGINT, unit BINARY")
+            divisions, directions, width = _divisions(size, spread, threshold, block)
+            towards, offsets = _directions(divisions, directions, len(x))
+            for division, cell in enumerate(np.floor(towards @ x / width + offsets).astype(np.int32)):
+                yield label, len(unit), division, cell.tobytes(), node, copies, unit
+
+    nodes = nodes.withColumn("bytes", F.octet_length("unit"))
+    sized = nodes.join(saved(_large_labels(nodes), "labels"), ["label", "bytes"], "left")
+    placed = map_rows(sized.select("node", "label", "copies", "unit", "size", "spread"), place,
+                      "label BIGINT, bytes INT, division INT, cell BINARY, node BIGINT, copies BIGINT, unit BINARY")
     return placed.select(F.xxhash64("label", "bytes", "division", "cell").alias("part"), "node", "copies", "unit")
 
 
@@ -180,3 +217,34 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
         "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
     ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def link_recall(vectors: DataFrame, groups: DataFrame, threshold: float = 0.93, every: int = 100) -> DataFrame:
+    """(links, found) in one row: how many links full comparison finds, and how many of them ``groups`` joins.
+
+    Every vector whose vec_id is divisible by ``every`` is compared with all vectors of its label, in
+    blocks. ``groups`` is the result of ``link_vectors``; vec_id must be unique. Both are 0 without links.
+    """
+    rows = saved(_unit_vectors(vectors).where("node IS NOT NULL").join(groups.select("vec_id", "component_id"), "vec_id"), "audited")
+    asked = F.col("vec_id") % every == 0
+    blocks = rows.groupBy("label", F.octet_length("unit").alias("bytes")).agg(
+        F.ceil(F.count_if(asked) / BLOCK).alias("queries"), F.ceil(F.count("*") / BLOCK).alias("others")).where("queries > 0")
+    placed = rows.withColumn("bytes", F.octet_length("unit")).join(blocks, ["label", "bytes"])
+    numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    keys = ["label", "bytes", "query", "other"]
+    queries = placed.where(asked).withColumn("query", F.pmod("node", "queries")).withColumn("other", numbers("others"))
+    others = placed.withColumn("other", F.pmod("node", "others")).withColumn("query", numbers("queries"))
+
+    def compare(left, right):
+        if left.empty or right.empty:
+            return pd.DataFrame({"links": [0], "found": [0]})
+        links = _matrix(left["unit"].tolist()) @ _matrix(right["unit"].tolist()).T >= threshold
+        links &= left["vec_id"].to_numpy()[:, None] != right["vec_id"].to_numpy()
+        joined = left["component_id"].to_numpy()[:, None] == right["component_id"].to_numpy()
+        return pd.DataFrame({"links": [links.sum()], "found": [(links & joined).sum()]})
+
+    columns = [*keys, "vec_id", "component_id", "unit"]
+    left, right = (side.select(columns).toDF(*columns) for side in (queries, others))
+    counts = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(
+        compare, "links BIGINT, found BIGINT")
+    return counts.agg(F.coalesce(F.sum("links"), F.lit(0)).alias("links"), F.coalesce(F.sum("found"), F.lit(0)).alias("found"))

@@ -171,6 +171,25 @@ def test_fingerprints_locate_edits(spark):
     assert got[2]["like"] == 0 and got[3]["same"] and not got[4]["same"]
 
 
+def test_likeness_survives_a_shift(spark):
+    words = [f"{w}{i}" for i, w in enumerate(["data", "of", "weather,", "stations", "and"] * 100)]
+    text, changed = " ".join(words), " ".join(words[:250] + ["new"] + words[250:])
+    rows = [(text, "x" + text), (text, changed), (text, text[:-1]), (text, " ".join(reversed(words)))]
+    a, b = merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))
+    got = spark.createDataFrame(rows, "a STRING, b STRING").select(merkle.likeness(a, b).alias("like"), (a == b).alias("same")).collect()
+    assert all(0.95 < r["like"] < 1 for r in got[:3]) and got[3]["like"] < 0.1 and not any(r["same"] for r in got)
+
+
+def test_fingerprints_differ_exactly_where_texts_do(spark):
+    texts = ODD_TEXTS + ["\n", "\n\n\n", "a\n", "a\n\n", "a ", "S", "P", "L0000002a"]
+    prints = {}
+    for r in documents(spark, texts).select("doc_id", merkle.fingerprint(F.col("text")).alias("print")).collect():
+        prints.setdefault(r["print"], set()).add(texts[r["doc_id"]] or "")
+    assert all(len(same) == 1 for same in prints.values()) and len(prints) == len({t or "" for t in texts})
+    empty = spark.createDataFrame([], DOCS)
+    assert empty.select(merkle.fingerprint(F.col("text"))).count() == 0
+
+
 def test_quality_scores_hold_on_held_out_documents(spark, data_dir):
     read = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.01", f"{name}.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -242,3 +261,48 @@ def test_urls_follow_the_longest_rule_then_reputation(spark):
     assert [(got[i]["rule"], got[i]["verdict"]) for i in range(3)] == [("a.org/x/", "block"), ("org/", "allow"), ("org/", "allow")]
     assert (got[4]["host"], got[4]["path"], got[0]["host"]) == ("", "", "a.org")
     assert (got[5]["verdict"], got[6]["verdict"], got[6]["path"]) == ("allow", "block", "")
+
+
+def plain_reputation(hosts, parents):
+    """(mean, weight) by host from {host: (pages, good)}; ``parents`` gives a host's domain and suffix."""
+    total = [sum(v[i] for v in hosts.values()) for i in (0, 1)]
+    above, levels = {"": (*total, 0.5, 2.0)}, [lambda h: "", lambda h: parents[h][1], lambda h: parents[h][0], lambda h: h]
+    for up, own in zip(levels, levels[1:], strict=False):
+        groups = {}
+        for host, (pages, good) in hosts.items():
+            n, g, _ = groups.get(own(host), (0, 0, None))
+            groups[own(host)] = (n + pages, g + good, up(host))
+        found = {}
+        for name, (n, g, parent) in groups.items():
+            pages, good, prior, pull = above[parent]
+            found[name] = (n, g, (good - g + pull * prior) / (pages - n + pull))
+        spread = sum(n * (g / n - p) ** 2 - p * (1 - p) for n, g, p in found.values())
+        room = sum(p * (1 - p) * (n - 1) for n, g, p in found.values())
+        pull = min(max(room / spread - 1, 1.0), 1000.0) if room and spread > 0 else 1000.0
+        above = {name: (*v, pull) for name, v in found.items()}
+    return {h: ((g + pull * p) / (n + pull), n + pull) for h, (n, g, p, pull) in above.items()}
+
+
+def test_reputation_blocks_bad_hosts_and_shrinks_small_ones(spark):
+    rng = random.Random(3)
+    parents = {f"h{h}.d{d}.{s}": (f"d{d}.{s}", s) for s in ("com", "co.uk", "net") for d in range(5) for h in range(4)}
+    hosts = {}
+    for host, (domain, _) in parents.items():
+        pages = rng.choice([1, 2, 30, 60])
+        hosts[host] = (pages, sum(rng.random() < (0.15 if domain.startswith("d0") else 0.9) for _ in range(pages)))
+    marks = [(host, int(i < good)) for host, (pages, good) in hosts.items() for i in range(pages)]
+    got = url_filter.host_reputation(spark.createDataFrame(marks, "host STRING, good INT"))[0].collect()
+    expected = plain_reputation(hosts, parents)
+    assert {r["host"]: (r["mean"], r["weight"]) for r in got} == {h: pytest.approx(v) for h, v in expected.items()}
+    pages = [(i, f"https://{host}/p", "own") for i, (host, _) in enumerate(marks)] + [(-1, "https://new.d0.com/", "own"), (-2, "https://new.d1.com/", "own")]
+    verdicts = {r["host"]: r["verdict"] for r in url_filter.judge_urls(
+        spark.createDataFrame(pages, "page_id BIGINT, url STRING, host STRING"),
+        spark.createDataFrame([(i, good) for i, (_, good) in enumerate(marks)], "page_id BIGINT, good INT"), []).collect()}
+    assert all(verdicts[h] == ("block" if h.split(".")[1] == "d0" else "allow") for h, (n, _) in hosts.items() if n >= 30)
+    assert (verdicts["new.d0.com"], verdicts["new.d1.com"]) == ("block", "allow")
+
+
+def test_addresses_without_labels_or_rows(spark):
+    none = spark.createDataFrame([], "page_id BIGINT, good INT")
+    pages = spark.createDataFrame([(1, "http://a.com/")], "page_id BIGINT, url STRING")
+    assert url_filter.judge_urls(pages, none, []).count() == 1 and url_filter.judge_urls(pages.limit(0), none, []).count() == 0

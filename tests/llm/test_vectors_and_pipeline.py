@@ -6,6 +6,7 @@ import corpus_pipeline
 import numpy as np
 from jevons.llm import byte_bpe, chat_format, main_text, near_vectors, packing, quality, secret_scan, set_join
 from jevons.llm.jobs import RANKS, TOKENIZER, tokenizer_file
+from pyspark.sql import functions as F
 
 
 def test_vector_groups_equal_all_pairs_comparison(spark):
@@ -28,7 +29,7 @@ def test_vector_groups_equal_all_pairs_comparison(spark):
         group = new
     found = sum(got[i]["component_id"] == ids[g] and got[i]["n_links"] == near[k].sum() - 1
                 for k, (i, g) in enumerate(zip(ids.tolist(), group, strict=True)))
-    assert found >= 0.98 * len(rows)
+    assert found == len(rows)
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i and got[i]["kept"] for i, _, _ in odd)
 
 
@@ -64,6 +65,23 @@ def test_links_between_groups_of_closer_vectors_join_them(spark):
     assert {(r["component_id"], r["n_links"]) for r in got.values()} == {(0, 79)}
 
 
+def test_recall_is_measured_and_high_for_vectors_that_lean_one_way(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK", 128)
+    rng = np.random.default_rng(10)
+    x = rng.normal(size=(2000, 64)) / 8 + 1.5 * np.eye(64)[0]  # mean cosine of about 0.7
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = [(i, v, 0) for i, v in enumerate(np.concatenate([x, turned(rng, x, 0.935)]).tolist())]
+    vectors = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT").repartition(8)
+    groups = near_vectors.link_vectors(vectors, 0.93)
+    links, found = near_vectors.link_recall(vectors, groups, 0.93, every=10).first()
+    assert links >= 400 and found >= 0.99 * links
+    alone = groups.withColumn("component_id", F.col("vec_id"))
+    assert tuple(near_vectors.link_recall(vectors, alone, 0.93, every=10).first()) == (links, 0)
+    cells = near_vectors._cells(near_vectors._unit_vectors(vectors).withColumn("copies", F.lit(1).cast("long")), 0.93)
+    compared = cells.groupBy("part").count().agg(F.sum(F.col("count") ** 2) / F.sum("count")).first()[0]
+    assert compared < 0.1 * len(rows)  # vectors that each one meets per division
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id BIGINT, text STRING")
     ranks = tokenizer_file(RANKS)
