@@ -4,9 +4,11 @@ import datetime as dt
 import time
 from decimal import Decimal
 
+import duckdb
 import pytest
 
 from jevons.operators import cleaning
+from jevons.operators.prices import daily_prices
 from jevons.sources import database, files
 from jevons.streaming import cleaning as stream_cleaning
 from jevons.streaming import index as stream_index
@@ -71,3 +73,13 @@ def test_late_row_is_picked_up_when_the_process_is_in_another_zone(spark, tmp_pa
 def test_database_slices_give_date_bounds_as_text():
     assert database.price_slices(dt.date(2025, 5, 17), "2025-06-01", 4) == {
         "partitionColumn": "date", "lowerBound": "2025-05-17", "upperBound": "2025-06-01", "numPartitions": "4"}
+
+
+def test_database_reduces_prices_as_the_library_does(spark, data_dir):
+    prices = data_dir / "sf0.001" / "price_records.parquet"
+    start, end = dt.date(2025, 6, 1), "2025-09-30"
+    query = database.daily_price_query(f"read_parquet('{prices}')", start, end)
+    expected = daily_prices(spark.read.parquet(str(prices)), start, end).collect()
+    assert expected and sorted(duckdb.sql(query).fetchall()) == sorted(tuple(r) for r in expected)
+    with pytest.raises(ValueError):
+        database.daily_price_query("prices", "2025-06-01' OR '1'='1", end)
