@@ -33,10 +33,7 @@ from jevons.plans import indexes
 from jevons.sources import versions
 from jevons.streaming.cleaning import committed_batches, write_batch
 
-PRICE_SCHEMA = (
-    "seq BIGINT, date DATE, product_id BIGINT, category_id BIGINT, name STRING, price DECIMAL(12,2), "
-    "loaded_at TIMESTAMP"
-)
+PRICE_SCHEMA = "seq BIGINT, date DATE, product_id BIGINT, price DECIMAL(12,2)"  # what the index needs of a price row
 
 
 def _revise(goods: DataFrame, categories: DataFrame, state: str, out: str, start, end, lateness_days: int):
@@ -83,7 +80,10 @@ def link_after_fence(prices: DataFrame, snapshot: DataFrame, fence, fence_seen:
 
 
 def _advance_fence(prices, snap, snapshot, fence, start, end, last, lateness_days, state) -> None:
-    """Move the fence to ``last - lateness_days`` and store the per-product snapshot at it.
+    """Move the fence to the day before ``last - lateness_days`` and store the per-product snapshot at it.
+
+    Rows are loaded the day after their date. One that comes ``lateness_days`` late, just after the
+    batch that ended with ``last``, is thus dated ``last - lateness_days`` and still lies after the fence.
 
     ``snapshot`` is the current snapshot when it is still valid, or None after rows dated at or
     before the fence arrived; then the snapshot is rebuilt from all rows (or withdrawn when the
@@ -93,7 +93,7 @@ def _advance_fence(prices, snap, snapshot, fence, start, end, last, lateness_day
     spark = prices.sparkSession
     root = os.path.join(state, "snapshot")
     stale = snap is not None and snapshot is None and fence is not None
-    target = min(last - dt.timedelta(days=lateness_days), _as_date(end))
+    target = min(last - dt.timedelta(days=lateness_days + 1), _as_date(end))
     if stale:
         target = max(target, fence)
     elif fence is not None and target <= fence:
@@ -130,18 +130,21 @@ def _current_snapshot(spark, state):
 
 
 def run_link_stream(spark: SparkSession, landing: str, goods: DataFrame, categories: DataFrame, state: str,
-                    out: str, checkpoint: str, start, end, max_files_per_trigger: int = 1,
+                    out: str, checkpoint: str, start, end, max_files_per_trigger: int | None = None,
                     lateness_days: int = 45) -> DataFrame:
-    """Process every price file landed so far (in arrival order) and return the current series.
+    """Process every price file landed since the last run and return the current series.
+
+    All of them form one batch, however many files there are, since each batch revises the series
+    once; ``max_files_per_trigger`` cuts them into several, in arrival order.
 
     ``lateness_days`` is how late rows normally arrive; days further back are summarised in a
     per-product snapshot so that a batch of recent rows only recomputes the days after it.
     """
-    stream = (
-        spark.readStream.schema(PRICE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
-    )
+    reader = spark.readStream.schema(PRICE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(_revise(goods, categories, state, out, start, end, lateness_days))
+        reader.parquet(landing).writeStream.foreachBatch(_revise(goods, categories, state, out, start, end, lateness_days))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -7,7 +7,7 @@ from decimal import Decimal
 from fixtures import END, START, frames
 from jevons.operators import cleaning
 from jevons.plans import indexes
-from jevons.sources import files
+from jevons.sources import files, versions
 from jevons.streaming import cleaning as stream_cleaning
 from jevons.streaming import index as stream_index
 
@@ -54,11 +54,22 @@ def test_link_stream_matches_batch_index(spark, tmp_path):
     for day in range(16, 23):
         prices.where(prices.date == dt.date(2025, 5, day)).write.mode("append").parquet(landing)
     got = stream_index.run_link_stream(spark, landing, goods, cats, str(tmp_path / "state"), str(tmp_path / "out"),
-                                       str(tmp_path / "ckpt"), START, END)
+                                       str(tmp_path / "ckpt"), START, END, max_files_per_trigger=1)
     want = indexes.daily_link_index(prices, goods, cats, START, END)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_one_run_revises_the_series_once_and_keeps_late_days_after_the_fence(spark, tmp_path):
+    prices, goods, cats = frames(spark)
+    landing, state, out = (str(tmp_path / p) for p in ("landing", "state", "out"))
+    for day in range(16, 23):
+        prices.where(prices.date == dt.date(2025, 5, day)).write.mode("append").parquet(landing)
+    stream_index.run_link_stream(spark, landing, goods, cats, state, out, str(tmp_path / "ckpt"), START, END, lateness_days=1)
+    assert [n for n in os.listdir(out) if n.startswith("batch_id=")] == ["batch_id=0"]
+    # The next load may still bring rows for 05-21, a day late.
+    assert versions.latest(spark, os.path.join(state, "snapshot"), order="number")["fence"] == "2025-05-20"
+
+
 def test_chain_extension_with_late_rows(spark, tmp_path):
     prices, goods, cats = frames(spark)
     # One row for 05-18 arrives late, after the run for 05-19.
@@ -87,7 +98,7 @@ def test_link_stream_fence_path_and_late_fallback(spark, tmp_path):
         prices.where(prices.date == dt.date(2025, 5, day)).write.mode("append").parquet(landing)
     late.write.mode("append").parquet(landing)
     got = stream_index.run_link_stream(spark, landing, goods, cats, str(tmp_path / "state"), str(tmp_path / "out"),
-                                       str(tmp_path / "ckpt"), START, END, lateness_days=1)
+                                       str(tmp_path / "ckpt"), START, END, max_files_per_trigger=1, lateness_days=1)
     want = indexes.daily_link_index(prices.unionByName(late), goods, cats, START, END)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     # The fence moved forward while the days landed in order.
