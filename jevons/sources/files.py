@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-
+from pyspark.sql.pandas.types import to_arrow_schema
 
 BOM = "﻿"
 # Columns of a landed daily price file, looked up by header name.
@@ -106,48 +108,39 @@ def read_price_files(spark: SparkSession, paths: str | list[str], encoding: str
         .options(**QUOTING)
         .csv(paths)
     )
-    return number_lines(raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.array(*names).alias("fields"),
-    ))
+    return number_lines(raw.select(F.col("_metadata.file_name").alias("file_name"), *names))
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Number the rows of each file and map fields to columns by the file's header line.
-
-    ``line_no`` counts the file's lines from the header (line 1). A split of a file is read by one
-    task in order, and ``monotonically_increasing_id`` increases by one per row within a task, so a
-    row's place in its split is its id minus the split's smallest id. Only the per-split minimum
-    and row count (one row per split) are aggregated and broadcast back, so the lines themselves
-    are never shuffled (with adaptive execution on, which turns these joins into broadcasts).
-    ``raw`` must come straight from a file scan.
+    """Number the rows of each file and name their fields by the file's header line.
+
+    ``line_no`` counts the file's lines from the header (line 1). ``raw`` (file_name, then the fields
+    in file order) must come straight from a scan that does not split files: a task then sees each
+    file whole and in order, so the lines are read once and never shuffled.
     """
-    rows = raw.withColumn("_id", F.monotonically_increasing_id())
-    blocks = rows.groupBy("file_name", "block").agg(
-        F.min("_id").alias("first_id"), F.count(F.lit(1)).alias("n")
-    )
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        "file_name", "block", "first_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
-    )
-    # One row per split: adaptive execution broadcasts it once its size is known, without the
-    # extra pass over the lines that counting it up front would cost.
-    numbered = rows.join(offsets, ["file_name", "block"]).select(
-        "file_name",
-        (F.col("offset") + F.col("_id") - F.col("first_id") + 1).cast("bigint").alias("line_no"),
-        "fields",
-    )
-    headers = numbered.where(F.col("line_no") == 1).select(
-        "file_name",
-        F.transform("fields", lambda h: F.lower(F.trim(F.regexp_replace(h, BOM, "")))).alias("header"),
-    )
-    body = numbered.where(F.col("line_no") > 1).join(headers, "file_name")
-    cols = []
-    for name in PRICE_FILE_COLUMNS:
-        pos = F.array_position("header", name)
-        cols.append(F.when(pos > 0, F.try_element_at("fields", pos.cast("int"))).alias(name))
-    return body.select("file_name", "line_no", *cols)
+    text = [T.StructField(name, T.StringType()) for name in PRICE_FILE_COLUMNS]
+    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), *text])
+
+    def number(batches):
+        arrow = to_arrow_schema(schema)
+        current, header, line = None, [], 0
+        for batch in batches:
+            ends = pc.run_end_encode(batch.column(0)).run_ends.to_pylist()
+            parts = []
+            for start, end in zip([0, *ends], ends):
+                rows = batch.slice(start, end - start)
+                name = rows.column(0)[0].as_py()
+                if name != current:
+                    header = [(c[0].as_py() or "").replace(BOM, "").strip(" ").lower() for c in rows.columns[1:]]
+                    current, line, rows = name, 1, rows.slice(1)
+                fields = [rows.column(1 + header.index(c)).cast(pa.string()) if c in header else pa.nulls(rows.num_rows, pa.string())
+                          for c in PRICE_FILE_COLUMNS]
+                numbers = pa.array(range(line + 1, line + 1 + rows.num_rows), pa.int64())
+                parts.append(pa.RecordBatch.from_arrays([rows.column(0).cast(pa.string()), numbers, *fields], schema=arrow))
+                line += rows.num_rows
+            yield from pa.Table.from_batches(parts, arrow).combine_chunks().to_batches()
+
+    return raw.mapInArrow(number, schema)
 
 
 def write_index_series(series: DataFrame, path: str, value: str = "cpi", order: str = "date") -> None:

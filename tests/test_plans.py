@@ -1,6 +1,8 @@
 """Plan shape: no Python in the hot path, date filters reach the scan, no pivot inside an index."""
 
 from jevons.plans import jobs
+from jevons.sources import files
+
 
 
 def _plan(df) -> str:
@@ -22,3 +24,9 @@ def test_index_scan_reads_only_needed_columns(spark, data_dir):
 def test_daily_price_aggregation_is_hash_based(spark, data_dir):
     plan = _plan(jobs.first_daily_price(spark, str(data_dir / "sf0.001")))
     assert "SortAggregate" not in plan
+
+
+def test_landed_lines_are_read_once_and_not_shuffled(spark, tmp_path):
+    (tmp_path / "daily_20250517_000.csv").write_text("product_id,category_id,name,price,change_date\n1,111,a,1.00,2025-05-17\n")
+    plan = _plan(files.read_price_folder(spark, str(tmp_path)))
+    assert plan.count("FileScan csv") == 1 and "Exchange" not in plan
