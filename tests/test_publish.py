@@ -28,3 +28,16 @@ def test_published_copies_are_exact_and_partitioned(spark, tmp_path):
     back = spark.sql("SELECT seq, date, product_id, category_id, name, price, loaded_at FROM prices")
     assert back.exceptAll(prices).count() == 0 and prices.exceptAll(back).count() == 0
     assert spark.sql("SELECT count(*) FROM prices WHERE date = DATE '2025-05-18'").first()[0] == 4
+
+
+def test_rows_are_made_once_while_they_are_published(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("id", "date_add(DATE'2025-05-17', CAST(id % 3 AS INT)) AS date").mapInArrow(count, "id BIGINT, date DATE")
+    flows.publish_tables({"counted": rows}, str(tmp_path), partition_by={"counted": "date"})
+    assert made.value == 100
