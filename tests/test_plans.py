@@ -1,8 +1,13 @@
 """Plan shape: no Python in the hot path, date filters reach the scan, no pivot inside an index."""
 
-from jevons.plans import jobs
+import datetime as dt
+from decimal import Decimal
+
+from fixtures import frames
+from jevons.plans import flows, jobs
 from jevons.sources import files
 
+CLEAN_LINES = "file_name STRING, line_no BIGINT, product_id STRING, category_id STRING, name STRING, price DECIMAL(12,2), date DATE"
 
 
 def _plan(df) -> str:
@@ -30,3 +35,11 @@ def test_landed_lines_are_read_once_and_not_shuffled(spark, tmp_path):
     (tmp_path / "daily_20250517_000.csv").write_text("product_id,category_id,name,price,change_date\n1,111,a,1.00,2025-05-17\n")
     plan = _plan(files.read_price_folder(spark, str(tmp_path)))
     assert plan.count("FileScan csv") == 1 and "Exchange" not in plan
+
+
+def test_merged_table_is_dealt_out_before_it_is_reduced(spark, tmp_path):
+    prices = frames(spark)[0]
+    root = flows.init_price_table(str(tmp_path / "prices"), prices)
+    lines = spark.createDataFrame([("f.csv", 2, "8", "111", "b", Decimal("2.00"), dt.date(2025, 5, 17))], CLEAN_LINES)
+    plan = _plan(flows.merge_into_price_table(root, lines))
+    assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
