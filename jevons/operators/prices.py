@@ -139,8 +139,12 @@ def price_matrix(prices: DataFrame, dates=("2025-05-17", "2025-05-18", "2025-05-
 
 
 def product_lifespans(prices: DataFrame) -> DataFrame:
-    """Per product: first and last priced day, number of priced days, distinct prices, last price."""
-    daily = first_daily_price(prices.select("seq", "date", "product_id", "price"))
+    """Per product: first and last priced day, number of priced days, distinct prices, last price.
+
+    The daily prices are dealt out by product before they are summed up, so that no task holds the
+    table of daily prices and that of distinct prices at once.
+    """
+    daily = first_daily_price(prices.select("seq", "date", "product_id", "price")).drop("n_prices").repartition("product_id")
     return daily.groupBy("product_id").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from fixtures import frames
+from jevons.operators.prices import product_lifespans
 from jevons.plans import flows, jobs
 from jevons.sources import files
 
@@ -43,3 +44,9 @@ def test_merged_table_is_dealt_out_before_it_is_reduced(spark, tmp_path):
     lines = spark.createDataFrame([("f.csv", 2, "8", "111", "b", Decimal("2.00"), dt.date(2025, 5, 17))], CLEAN_LINES)
     plan = _plan(flows.merge_into_price_table(root, lines))
     assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+
+
+def test_lifespans_sum_up_daily_prices_in_a_stage_of_their_own(spark):
+    plan = _plan(product_lifespans(frames(spark)[0]))
+    after, daily = plan.split("REPARTITION_BY_COL")
+    assert "partial_min_by" in daily and "partial_count" in after
