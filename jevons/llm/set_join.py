@@ -32,7 +32,7 @@ from jevons.llm.rows import SLICE, map_rows, saved, slices
 FREQUENT = 1 << 18
 FREQUENT_PER_TASK = 1 << 16
 SLOTS = 1 << 24  # of the bit map that picks texts to compare
-FOLD_AT = 1 << 21  # shingles a task holds before it sums them up
+FOLD_AT = 1 << 19  # shingles a task holds before it sums them up
 TILE_SETS, TILE_SHINGLES = 256, 1 << 21  # about what one side of a block of comparisons holds
 CLOSE = 0.6  # share in common with a leader from which the differences from it are kept
 
@@ -190,11 +190,11 @@ def _similarity(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: in
     take far less room than their shingles.
     """
     needed = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    bits = np.unpackbits(_marked(needed.join(classes, "set_key"))).view(bool)
+    bits = _marked(needed.join(classes, "set_key"))  # kept packed: every Python worker holds a copy
 
     def pick(rows):
         for slot, text in rows:
-            if bits[slot]:
+            if bits[slot >> 3] >> (7 - (slot & 7)) & 1:
                 yield _set_key(shingles(text or "", width)), zlib.compress((text or "").encode(), 3)
 
     def overlap(rows):

@@ -1,6 +1,7 @@
 """Vector groups against all-pairs comparison, empty tables, and the pipeline from end to end."""
 
 import os
+import tracemalloc
 
 import corpus_pipeline
 import numpy as np
@@ -118,3 +119,14 @@ def test_pipeline_stages_keep_columns_and_pack_what_is_left(spark, data_dir):
         kept = after
     packed = corpus_pipeline.run(spark, folder)
     assert packed.select("doc_id").distinct().count() == kept.select("doc_id").distinct().count()
+
+
+def test_counting_frequent_shingles_takes_little_memory():
+    frequent = set_join.FrequentItems(1 << 16)
+    tracemalloc.start()
+    try:
+        for start in range(0, 1 << 22, 1 << 16):
+            frequent.add(np.arange(start, start + (1 << 16), dtype=np.uint64))
+        assert tracemalloc.get_traced_memory()[1] < 48 << 20
+    finally:
+        tracemalloc.stop()
