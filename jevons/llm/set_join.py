@@ -10,11 +10,16 @@ first few, so only those are indexed. Two relations between sets then save work:
   together and are not compared with each other. The others share much with the leader too, so what
   they share with the rest follows from how each differs from the leader: only these few shingles
   are kept and compared, block by block, and only links that join groups leave a block.
+
+More and more pairs share a rare shingle by chance as the documents grow in number. Every pair is
+therefore first judged by sketches, small bit maps that show when two sets differ too much for a
+link, and texts are moved only for the pairs that remain.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
@@ -34,7 +39,7 @@ FREQUENT_PER_TASK = 1 << 16
 SLOTS = 1 << 24  # of the bit map that picks texts to compare
 FOLD_AT = 1 << 19  # shingles a task holds before it sums them up
 TILE_SETS, TILE_SHINGLES = 256, 1 << 21  # about what one side of a block of comparisons holds
-CLOSE = 0.6  # share in common with a leader from which the differences from it are kept
+CLOSE = 0.6  # share in common with a leader from which sets are compared by their differences from it
 
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.zeros(256, bool)
@@ -83,6 +88,22 @@ def _set_key(found: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """A bit map in which every shingle of a set flips one bit; larger sets have longer maps.
+
+    Two sets differ in at least as many shingles as their maps differ in bits.
+    """
+    size = 1 << max(8, len(found).bit_length())
+    flips = np.bincount((found % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits((flips & 1).astype(bool)).tobytes()
+
+
+def _folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of the shortest one's length; the parts of longer ones are laid over each other."""
+    width = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, width)) for s in sketches]).view(np.uint64)
+
+
 class FrequentItems:
     """Misra-Gries summary: counts of the most frequent items, in memory of fixed size."""
 
@@ -107,10 +128,10 @@ class FrequentItems:
 
 
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
-    """A row per document (doc_id, n_shingles, set_key), and each task's frequent shingles with counts."""
+    """A row per document (doc_id, n_shingles, set_key, sketch), and each task's frequent shingles with counts."""
     def profile(batches):
         frequent = FrequentItems(FREQUENT_PER_TASK)
-        names = ["doc_id", "n_shingles", "set_key", "shingle", "count"]
+        names = ["doc_id", "n_shingles", "set_key", "sketch", "shingle", "count"]
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
@@ -120,14 +141,16 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
                 none = pa.nulls(len(sets), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([_set_key(s) for s in sets], pa.int64()), none, none], names)
+                     pa.array([_set_key(s) for s in sets], pa.int64()),
+                     pa.array([sketch(s) for s in sets], pa.binary()), none, none], names)
         frequent.fold()
         none = pa.nulls(len(frequent.items), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(frequent.items.view(np.int64)), pa.array(frequent.counts)], names)
+            [none, none, none, pa.nulls(len(none), pa.binary()), pa.array(frequent.items.view(np.int64)),
+             pa.array(frequent.counts)], names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        profile, "doc_id BIGINT, n_shingles BIGINT, set_key BIGINT, shingle BIGINT, count BIGINT")
+        profile, "doc_id BIGINT, n_shingles BIGINT, set_key BIGINT, sketch BINARY, shingle BIGINT, count BIGINT")
 
 
 def _index(docs: DataFrame, width: int, percent: int, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
@@ -180,10 +203,30 @@ def _slot(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(SLOTS))
 
 
+def _judged(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` that may be linked (``may_link``) or look ``close``, by their sketches.
+
+    No link is lost: sets whose sketches differ too much for a link differ at least as much themselves.
+    """
+    def judge(rows):
+        for a, b, m, n, left, right in rows:
+            x, y = _folded([left, right])
+            apart, bits = int(np.bitwise_count(x ^ y).sum()), 64 * len(x)
+            may_link = (m + n - apart) * 100 >= (m + n + apart) * percent
+            close = apart <= bits / 2 * (1 - math.exp(-2 * (1 - CLOSE) * (m + n) / bits))
+            if may_link or close:
+                yield a, b, may_link, close
+
+    side = lambda key, size, bits: sketches.select(F.col("id").alias(key), F.col("n_shingles").alias(size), F.col("sketch").alias(bits))
+    both = pairs.join(side("b", "n", "right"), "b").join(side("a", "m", "left"), "a")
+    return saved(map_rows(both.select("a", "b", "m", "n", "left", "right"), judge,
+                          "a BIGINT, b BIGINT, may_link BOOLEAN, close BOOLEAN"), "judged")
+
+
 def _similarity(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     """Exact (a, b, shared, total, differing) of pairs of classes: sizes of intersection and union.
 
-    ``differing`` holds the shingles that only one of the two has, where they have much in common.
+    ``differing`` holds the shingles that only one of the two has.
 
     Only texts that stand for a class in ``pairs`` are compared. They are picked by a bit map while all
     texts are scanned; what it lets through in excess finds no pair. Pairs meet as packed texts, which
@@ -203,8 +246,7 @@ def _similarity(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: in
             x, y = known(left), known(right)
             differing = np.setxor1d(x, y, assume_unique=True)
             shared = (len(x) + len(y) - len(differing)) // 2
-            close = shared * 2 >= CLOSE * (len(x) + len(y))
-            yield a, b, shared, shared + len(differing), differing.tobytes() if close else None
+            yield a, b, shared, shared + len(differing), differing.tobytes()
 
     texts = saved(map_rows(docs.select(_slot("doc_id"), "text"), pick, "id BIGINT, text BINARY"), "texts").dropDuplicates(["id"])
     both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
@@ -219,7 +261,8 @@ def _can_link(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * left >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def _linked_classes(index: DataFrame, similarity: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def _linked_classes(index: DataFrame, sketches: DataFrame, similarity: Callable[[DataFrame], DataFrame],
+                    percent: int) -> DataFrame:
     """(node, component) of the classes that are linked to others; ``similarity`` compares pairs."""
     size, left = F.col("size"), F.col("size") - F.col("position")
     reach = F.least(F.floor(size * 100 / percent), F.floor((100 + percent) * left / percent) - size)
@@ -233,27 +276,35 @@ def _linked_classes(index: DataFrame, similarity: Callable[[DataFrame], DataFram
     led = probes.select(F.struct("id", "size", "position").alias("p"), F.col("leader").alias("l"))
     first = led.where((F.col("p.id") != F.col("l.id")) & _can_link("p", "l", percent)).select(
         F.least("p.id", "l.id").alias("a"), F.greatest("p.id", "l.id").alias("b")).distinct()
-    compared = similarity(saved(first, "pairs"))
+    judged = _judged(first, sketches, percent)
     is_link = F.col("shared") * 100 >= F.col("total") * percent
-    links = compared.where(is_link).select("a", "b")
+    links = similarity(judged.where("may_link").select("a", "b")).where(is_link).select("a", "b")
     groups = connected_components(links)
 
     own = groups.select(F.col("node").alias("id"), F.col("component").alias("own"))
-    led_links, open_pairs = _undecided(index, probes, compared, own, percent)
-    more = similarity(saved(open_pairs, "pairs")).where(is_link).select("a", "b")
-    return connected_components(links.union(led_links).union(more))
-
-
-def _undecided(blocks: DataFrame, probes: DataFrame, compared: DataFrame, own: DataFrame,
+    members, open_pairs = _undecided(index, probes, judged.where("close"), own, percent)
+    members = saved(members, "members")
+    partners = _under_leaders(members.join(sketches.select("id", F.col("sketch").alias("bits")), "id"),
+                              partial(_possible_partners, percent=percent)).distinct()
+    partners = members.join(partners.select(F.col("a").alias("leader"), F.col("b").alias("id")), ["leader", "id"]).withColumns(
+        {"a": F.least("leader", "id"), "b": F.greatest("leader", "id")})
+    partners = saved(partners, "partners")
+    open_pairs = _judged(open_pairs, sketches, percent).where("may_link").select("a", "b")
+    compared = similarity(saved(open_pairs.union(partners.select("a", "b")).distinct(), "pairs"))
+    led_links = _under_leaders(partners.join(compared.select("a", "b", F.col("differing").alias("bits")), ["a", "b"]),
+                               partial(_joining_links, percent=percent))
+    return connected_components(links.union(led_links).union(compared.where(is_link).select("a", "b")))
+
+
+def _undecided(blocks: DataFrame, probes: DataFrame, close: DataFrame, own: DataFrame,
                percent: int) -> tuple[DataFrame, DataFrame]:
-    """What the comparisons with leaders leave undecided: further links, and pairs still to compare.
+    """What the comparisons with leaders leave undecided: sets to compare under a leader, and single pairs.
 
     Undecided pairs of a block lie in different groups, so at least one of the two is not in the
-    leader's group. If both have much in common with the leader, they meet once under that leader
-    and their differences from it decide. All other pairs are returned for comparison.
+    leader's group. If both are ``close`` to the leader, they meet once under that leader and their
+    differences from it decide. All other pairs are returned for comparison.
     """
-    close = F.col("differing").isNotNull()
-    sides = compared.select("a", "b", close.alias("close")).union(compared.select("b", "a", close))
+    sides = close.select("a", "b", "close").union(close.select("b", "a", "close"))
     group = own.select(F.col("id").alias("leader"), F.col("own").alias("led"))
 
     def placed(entries: DataFrame) -> DataFrame:
@@ -274,59 +325,76 @@ def _undecided(blocks: DataFrame, probes: DataFrame, compared: DataFrame, own: D
         pairs = met if pairs is None else pairs.union(met)
 
     members = all_blocks.unionByName(all_probes).where("close").select("leader", "id", "own", "led", "size").distinct()
-    differing = compared.where(close).select(F.col("a").alias("leader"), F.col("b").alias("id"), "differing")
-    differing = differing.union(differing.select("id", "leader", "differing"))
-    return _links_under_leaders(members, differing, percent), pairs.distinct()
+    return members, pairs.distinct()
 
 
-def _links_under_leaders(members: DataFrame, differing: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join different groups among the sets that are close to the same leader.
+def _under_leaders(members: DataFrame, compare: Callable[[int, list[tuple], list[tuple]], Iterator[tuple[int, int]]]) -> DataFrame:
+    """Pairs (a, b) that ``compare`` finds among the sets that are close to the same leader.
 
-    Two sets differ in exactly those shingles in which one of them, but not both, differs from the
-    leader. The members of a leader are dealt to tiles; each pair of tiles is one piece of work, and
-    its links form a forest, so it puts out fewer links than it has sets.
+    ``compare`` gets the leader, sets outside the leader's group and sets to compare them with, each as
+    (side, outside, id, group, size, bits). The members of a leader are dealt to tiles; each pair of
+    tiles is one piece of work.
     """
     outside = F.col("own") != F.col("led")
     tiles = members.groupBy("leader").agg(
-        F.count_if(outside).alias("open"),
-        F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("size") / TILE_SHINGLES)).alias("tiles")).where("open > 0")
-    dealt = saved(members.join(tiles, "leader").join(differing, ["leader", "id"])
-                  .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles")), "members")
+        F.count_if(outside).alias("open"), F.count("*").alias("members"),
+        F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("size") / TILE_SHINGLES)).alias("tiles")).where("open > 0 AND members > 1")
+    dealt = saved(members.join(tiles, "leader").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+                  .withColumn("outside", outside), "dealt")
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    columns = ["leader", "left", "right", "side", "id", "own", "size", "differing"]
-    lefts = dealt.where(outside).withColumn("right", every).withColumns({"left": F.col("tile"), "side": F.lit(0)})
+    columns = ["leader", "left", "right", "side", "outside", "id", "own", "size", "bits"]
+    lefts = dealt.where("outside").withColumn("right", every).withColumns({"left": F.col("tile"), "side": F.lit(0)})
     rights = dealt.withColumn("left", every).withColumns({"right": F.col("tile"), "side": F.lit(1)})
 
     def join(batches):
         rows = chain.from_iterable(zip(*(c.to_pylist() for c in part.columns), strict=True)
                                    for batch in batches for part in slices(batch))
-        for _, work in groupby(rows, key=lambda r: r[:3]):
-            found = list(_joining_links([r[3:] for r in work], percent))
+        for (leader, i, j), work in groupby(rows, key=lambda r: r[:3]):
+            work = [r[3:] for r in work]
+            right = [r for r in work if r[0] == 1]
+            left = [r for r in right if r[1]] if i == j else [r for r in work if r[0] == 0]
+            found = list(compare(leader, left, right)) if left and right else None
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
 
-    work = lefts.select(columns).union(rights.select(columns)).repartition("leader", "left", "right")
-    return saved(work.sortWithinPartitions("leader", "left", "right").mapInArrow(join, "a BIGINT, b BIGINT"), "led_links")
+    # A tile meets itself too; its sets are then sent once.
+    work = lefts.where("left <> right").select(columns).union(rights.select(columns)).repartition("leader", "left", "right")
+    return saved(work.sortWithinPartitions("leader", "left", "right").mapInArrow(join, "a BIGINT, b BIGINT"), "under_leaders")
+
 
+def _possible_partners(leader: int, left: list[tuple], right: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
+    """(leader, id) of every set that, by the sketches in ``bits``, may be linked to one of another group."""
+    rows, n = left + right, len(left)
+    maps = _folded([r[5] for r in rows])
+    group, sizes = (np.array([r[k] for r in rows]) for k in (3, 4))
+    found = np.zeros(len(rows), bool)
+    for i in range(n):
+        apart = np.bitwise_count(maps[n:] ^ maps[i]).sum(axis=1, dtype=np.int64)
+        both = sizes[i] + sizes[n:]
+        linked = ((both - apart) * 100 >= (both + apart) * percent) & (group[n:] != group[i])
+        found[n:] |= linked
+        found[i] |= linked.any()
+    for key in {rows[i][2] for i in np.flatnonzero(found)}:
+        yield leader, key
 
-def _joining_links(rows: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
-    """Links between sets of side 0 and side 1, given as (side, id, group, size, differing).
 
-    Once a link joins two groups, they count as one and no second link between them is put out.
+def _joining_links(leader: int, left: list[tuple], right: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join different groups; ``bits`` are the shingles in which a set differs from the leader.
+
+    Two sets differ in exactly those shingles in which one of them, but not both, differs from the
+    leader. Once a link joins two groups, they count as one and no second link between them is put
+    out, so there are fewer links than sets.
     """
-    left, right = ([r for r in rows if r[0] == side] for side in (0, 1))
-    if not left or not right:
-        return
-    differing = [np.frombuffer(r[4], np.uint64) for r in left + right]
+    differing = [np.frombuffer(r[5], np.uint64) for r in left + right]
     lengths = np.array([len(d) for d in differing])
     codes = np.unique(np.concatenate(differing), return_inverse=True)[1]
     ends = np.cumsum(lengths)
     right_codes = codes[ends[len(left) - 1]:]
     owners = np.repeat(np.arange(len(right)), lengths[len(left):])
-    group = np.array([r[2] for r in left + right])
-    sizes = np.array([r[3] for r in left + right])
+    group = np.array([r[3] for r in left + right])
+    sizes = np.array([r[4] for r in left + right])
     marked = np.zeros(codes.max(initial=0) + 1, bool)
-    for i, (_, a, *_) in enumerate(left):
+    for i, row in enumerate(left):
         own = codes[ends[i] - lengths[i]:ends[i]]
         marked[own] = True
         common = np.bincount(owners[marked[right_codes]], minlength=len(right))
@@ -337,7 +405,7 @@ def _joining_links(rows: list[tuple], percent: int) -> Iterator[tuple[int, int]]
         for j in linked[np.unique(group[len(left) + linked], return_index=True)[1]]:
             other = group[len(left) + j]
             if other != group[i]:
-                yield a, right[j][1]
+                yield row[2], right[j][2]
                 group[group == other] = group[i]
 
 
@@ -351,7 +419,7 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     doc_id and text are ignored.
     """
     rows = saved(_profiles(docs, width), "profiles")
-    profiles = rows.where("n_shingles IS NOT NULL").select("doc_id", "n_shingles", "set_key")
+    profiles = rows.where("n_shingles IS NOT NULL").select("doc_id", "n_shingles", "set_key", "sketch")
     top = rows.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("count").alias("count")).orderBy(
         F.desc("count"), "shingle").limit(FREQUENT).toPandas()  # bounded by FREQUENT
     frequent = top["shingle"].to_numpy(np.int64).view(np.uint64)
@@ -368,7 +436,8 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     leader = F.min(F.struct("position", "id", "size")).over(Window.partitionBy("shingle", "band"))
     index = saved(shared.withColumn("band", _band(F.col("size"), percent)).withColumn("leader", leader), "index")
 
-    groups = _linked_classes(index, partial(_similarity, docs=docs, classes=classes, width=width), percent)
+    sketches = profiles.where("n_shingles > 0").select(F.col("set_key").alias("id"), "n_shingles", "sketch").dropDuplicates(["id"])
+    groups = _linked_classes(index, sketches, partial(_similarity, docs=docs, classes=classes, width=width), percent)
     grouped = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -5,6 +5,7 @@ import os
 import random
 import time
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -145,6 +146,34 @@ def test_near_copies_around_the_threshold_are_told_apart(spark, monkeypatch):
     assert len({group for _, _, group in got}) > 5
 
 
+def test_texts_that_share_only_a_phrase_are_not_moved_to_be_compared(spark, monkeypatch):
+    compared, saved = [], set_join.saved
+
+    def watched(df, name):
+        table = saved(df, name)
+        if name == "compared":
+            compared.extend((r["shared"], r["total"]) for r in table.collect())
+        return table
+
+    monkeypatch.setattr(set_join, "saved", watched)
+    rng = random.Random(5)
+    texts = [" ".join(["one rare phrase here", *(f"w{rng.randint(0, 9999)}" for _ in range(60))]) for _ in range(30)]
+    texts.append(texts[0] + " end")
+    got = {tuple(r) for r in set_join.link_similar(documents(spark, texts), 4, 85).collect()}
+    assert got == plain_groups(texts, 4, 85)
+    assert compared == [(61, 62)]
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(6)
+    for size in (1, 40, 300, 3000):
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        for changed in (0, 1, size // 10, size):
+            other = np.concatenate([base[changed:], rng.integers(0, 1 << 63, 2 * changed, dtype=np.uint64)])
+            x, y = set_join._folded([set_join.sketch(base), set_join.sketch(other)])
+            assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(base, other))
+
+
 def test_chat_text_reads_back_to_its_source(spark):
     marks = ["[INST]", "[/INST]", "<s>", "</s>", "<<SYS>>", "<</SYS>>", "[ROLE]", "[\\INST]", "<\\\\/s>", "\n", " ", "ok", "\\"]
     rng = random.Random(2)  # invented turns made of the template's own marks
