@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 # Accepted spellings of a price-file date: year-month-day with a dash, with a slash, or with a
 # time of day that is discarded. Month and day take one or two digits.
-DATE_FORMATS = (
-    (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
-    (r"^\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
-    (r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$", "yyyy-M-d H:m:s"),
-)
+DASHED_DATE = r"^\d{4}-\d{1,2}-\d{1,2}\z"
+SLASHED_DATE = r"^\d{4}/\d{1,2}/\d{1,2}\z"
+DATE_AND_TIME = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
 
-# A decimal number with optional sign and fraction, after trimming surrounding white space.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+# A decimal number with optional sign and fraction between Unicode white space, and one above 0. Each is
+# matched in one go: these run once or more for every landed line.
+DECIMAL_TEXT = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*\z"
+POSITIVE_TEXT = r"(?U)^\s*\+?(?=[0-9.]*[1-9])(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*\z"
 
 
 def _col(c) -> Column:
@@ -27,12 +27,11 @@ def _col(c) -> Column:
 def parse_date(c) -> Column:
     """Parse a landed date string; NULL unless it is a real date in one of the accepted forms."""
     c = _col(c)
-    expr = None
-    for pattern, fmt in DATE_FORMATS:
-        parsed = F.to_date(F.try_to_timestamp(c, F.lit(fmt)))
-        branch = F.when(c.rlike(pattern), parsed)
-        expr = branch if expr is None else expr.when(c.rlike(pattern), parsed)
-    return expr
+    return (
+        F.when(c.rlike(DASHED_DATE), c.try_cast("date"))
+        .when(c.rlike(SLASHED_DATE), F.replace(c, F.lit("/"), F.lit("-")).try_cast("date"))
+        .when(c.rlike(DATE_AND_TIME), c.try_cast("timestamp_ntz").cast("date"))
+    )
 
 
 def trim_ws(c) -> Column:
@@ -42,16 +41,13 @@ def trim_ws(c) -> Column:
 
 def parse_price(c, precision: int = 12, scale: int = 2) -> Column:
     """The price written in ``c`` as a decimal, NULL when it is not a plain decimal number."""
-    t = trim_ws(c)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)")).try_cast(
-        f"decimal({precision},{scale})"
-    )
+    number = F.regexp_extract(_col(c), DECIMAL_TEXT, 1)  # empty, and so no decimal, for any other text
+    return number.try_cast("decimal(38,10)").try_cast(f"decimal({precision},{scale})")
 
 
 def is_positive_number(c) -> Column:
     """Whether ``c`` is written as a plain decimal number above 0, however small or large."""
-    t = trim_ws(c)
-    return F.coalesce(t.rlike(DECIMAL_TEXT) & ~t.startswith("-") & t.rlike("[1-9]"), F.lit(False))
+    return F.coalesce(_col(c).rlike(POSITIVE_TEXT), F.lit(False))
 
 
 def round4(c) -> Column:

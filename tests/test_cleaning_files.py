@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from jevons.functions.columns import is_positive_number, parse_date, parse_price
 from jevons.operators import cleaning
 from jevons.plans import flows
 from jevons.sources import files
@@ -87,6 +88,22 @@ def test_clean_job_writes_bom_csv_and_counts(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "q")).count() == 6
 
 
+@pytest.mark.parametrize("text, price, positive", [
+    ("\u3000 5.5\u00a0\n", "5.50", True), ("+.5", "0.50", True), ("0.004", "0.00", True), ("-5", "-5.00", False), ("0.00", "0.00", False),
+    ("12345678901.5", None, True), ("1e5", None, False), ("\u0665", None, False), ("1 2", None, False), (".", None, False), (None, None, False)])
+def test_prices_as_written(spark, text, price, positive):
+    got = spark.createDataFrame([(text,)], "t STRING").select(parse_price("t"), is_positive_number("t")).first()
+    assert tuple(got) == (price and Decimal(price), positive)
+
+
+@pytest.mark.parametrize("text, date", [
+    ("2025-5-7", "2025-05-07"), ("2025/05/7", "2025-05-07"), ("2025-5-7 1:2:3", "2025-05-07"), ("2025-5-7 24:0:0", None), ("2025-2-29", None),
+    ("2025-05-17\n", None), (" 2025-05-17", None), ("2025-05-17T01:02:03", None), ("2025-05", None)])
+def test_dates_as_written(spark, text, date):
+    got = spark.createDataFrame([(text,)], "t STRING").select(parse_date("t")).first()[0]
+    assert got == (date and dt.date.fromisoformat(date))
+
+
 def test_every_csv_line_is_kept_or_rejected_once(spark, data_dir):
     lines = spark.read.parquet(str(data_dir / "odd" / "raw_price_lines.parquet"))
     kept = cleaning.clean_price_lines(lines).select("file_name", "line_no")

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from fixtures import frames
+from jevons.operators import cleaning
 from jevons.operators.prices import product_lifespans
 from jevons.plans import flows, jobs
 from jevons.sources import files
@@ -38,6 +39,12 @@ def test_landed_lines_are_read_once_and_not_shuffled(spark, tmp_path):
     assert plan.count("FileScan csv") == 1 and "Exchange" not in plan
 
 
+def test_cleaning_matches_each_price_three_times(spark, data_dir):
+    lines = spark.read.parquet(str(data_dir / "sf0.001" / "raw_price_lines.parquet"))
+    plan = _plan(cleaning.clean_price_lines(lines))
+    assert plan.count("(price#") == 3  # is it above 0, does it fit the column, and its value
+
+
 def test_merged_table_is_dealt_out_before_it_is_reduced(spark, tmp_path):
     prices = frames(spark)[0]
     root = flows.init_price_table(str(tmp_path / "prices"), prices)
