@@ -78,7 +78,8 @@ def read_csv(spark: SparkSession, path: str, schema, *, encoding: str = "UTF-8",
 def header_width(spark: SparkSession, paths: str | list[str]) -> int:
     """Columns of the widest header line, a line that names a price-file column, among the files."""
     line = F.lower(F.col("value"))
-    is_header = line.contains(PRICE_FILE_COLUMNS[0]) & line.contains(PRICE_FILE_COLUMNS[3])
+    # Looking for the underscore first spares nearly all lines the change of case, which is slow for Chinese text.
+    is_header = F.col("value").contains("_") & line.contains(PRICE_FILE_COLUMNS[0]) & line.contains(PRICE_FILE_COLUMNS[3])
     widest = spark.read.text(paths).where(is_header).agg(F.max(F.size(F.split("value", ",")))).first()[0]
     return widest or len(PRICE_FILE_COLUMNS)
 
